@@ -7,10 +7,16 @@ combine) and joins only aggregated rows or lookups of checked size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.operators.steps import split_window
+from kerbside.functions.bands import speed_bands
+from kerbside.functions.sites import UNCLASSIFIED, bare_site, recode_class
+from kerbside.functions.time import day_start, iso_weekday, parse_utc_time
+from kerbside.operators.latest import rows_at_latest
+from kerbside.operators.lookup import lookup_join
+from kerbside.operators.quantiles import DEFAULT_ACCURACY, approx_percentiles
+from kerbside.operators.steps import aggregate, split_window, window_aggregate
 from kerbside.plans import recipes, workflow
 from kerbside.session import use_utc
 from kerbside.sources.tables import read_table
@@ -30,3 +36,137 @@ def vehicle_traffic_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Mean speed and vehicle count per minute, site, direction and class over all passages."""
     use_utc(spark)
     return traffic_per_minute(read_table(spark, folder, "passages"))
+
+
+def classified_passages(passages: DataFrame) -> DataFrame:
+    """Classified passages with a readable time: ``site_id`` stripped, ``class_name`` recoded, ``ts`` in UTC.
+
+    Rows with a null or unclassified class, or an unreadable time, are removed.
+    """
+    return (passages
+            .filter(F.col("class_name").isNotNull() & (F.col("class_name") != F.lit(UNCLASSIFIED)))
+            .select(bare_site("site_id").alias("site_id"), "direction_name",
+                    recode_class("class_name").alias("class_name"), "speed",
+                    parse_utc_time("date").alias("ts"))
+            .filter(F.col("ts").isNotNull()))
+
+
+def hourly_site_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly vehicle count and mean speed per site and direction."""
+    use_utc(spark)
+    rows = classified_passages(read_table(spark, folder, "passages"))
+    out = window_aggregate(rows, "ts", "1 hour", ["site_id", "direction_name"],
+                           [F.avg("speed").alias("avg_speed"), F.count(F.lit(1)).alias("count_vol")])
+    return split_window(out)
+
+
+def daily_class_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles per site, UTC day and reported class, with each class's share of the site's day.
+
+    The share's denominator is a window over the already aggregated rows (a
+    handful of classes per site and day), not over passages.
+    """
+    use_utc(spark)
+    rows = classified_passages(read_table(spark, folder, "passages"))
+    counted = (rows.groupBy("site_id", day_start("ts").alias("dt"), "class_name")
+                   .agg(F.count(F.lit(1)).alias("vehicles")))
+    day = Window.partitionBy("site_id", "dt")
+    return counted.withColumn("share", F.col("vehicles") / F.sum("vehicles").over(day))
+
+
+def site_speed_quantiles(spark: SparkSession, folder: str, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """Approximate median and 85th-percentile speed per site and direction, with the exact row count."""
+    use_utc(spark)
+    rows = (read_table(spark, folder, "passages").filter(F.col("speed").isNotNull())
+            .select(bare_site("site_id").alias("site_id"), "direction_name", "speed"))
+    return approx_percentiles(rows, ["site_id", "direction_name"], "speed", [0.5, 0.85], ["p50", "p85"],
+                              accuracy=accuracy, extra=[F.count(F.lit(1)).alias("rows")])
+
+
+def latest_day_site_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site, the per-minute traffic rows of its latest UTC day."""
+    use_utc(spark)
+    minutes = vehicle_traffic_per_minute(spark, folder)
+    return rows_at_latest(minutes, ["site_id"], "window_start", by_day=True)
+
+
+def weekday_hour_speed_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical traffic per site, ISO weekday and hour: vehicles, days seen, vehicles per day, mean speed.
+
+    Aggregates per site, date and hour first, so counting distinct days needs
+    no distinct aggregate and the second shuffle moves only hourly rows.
+    """
+    use_utc(spark)
+    rows = classified_passages(read_table(spark, folder, "passages"))
+    hourly = (rows.groupBy("site_id", day_start("ts").alias("dt"), F.hour("ts").alias("hour"))
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum("speed").alias("speed_sum"),
+                       F.count("speed").alias("speed_n")))
+    profile = (hourly.groupBy("site_id", iso_weekday("dt").alias("dow"), "hour")
+                     .agg(F.sum("n").alias("vehicles"), F.count(F.lit(1)).alias("days"),
+                          F.try_divide(F.sum("speed_sum"), F.sum("speed_n")).alias("avg_speed")))
+    return profile.select("site_id", "dow", "hour", "vehicles", "days",
+                          F.try_divide(F.col("vehicles"), F.col("days")).alias("per_hour"), "avg_speed")
+
+
+def sliding_speeds(passages: DataFrame) -> DataFrame:
+    """Mean speed per upper-cased class and direction, 10-minute windows every 5 minutes."""
+    doc = recipes.sliding_class_speed()
+    return split_window(workflow.apply_steps(passages, workflow.ordered_steps(doc)))
+
+
+def sliding_class_speed(spark: SparkSession, folder: str) -> DataFrame:
+    """Sliding 10-minute mean speed per class and direction for passages with a known headway."""
+    use_utc(spark)
+    return sliding_speeds(read_table(spark, folder, "passages"))
+
+
+def class_direction_speed_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean speed per upper-cased class and direction over all passages with a known headway."""
+    use_utc(spark)
+    rows = read_table(spark, folder, "passages").filter(F.col("headway") >= 0)
+    return aggregate(rows, ["upper(class_name) as class_name_up", "direction_name as compass_bearing"],
+                     ["avg(speed) as avg_speed"])
+
+
+def _site_counts(passages: DataFrame, with_times: bool = False) -> DataFrame:
+    site = passages.select(bare_site("site_id").alias("site"),
+                           *([parse_utc_time("date").alias("ts")] if with_times else []))
+    measures = [F.count(F.lit(1)).alias("passage_count")]
+    if with_times:
+        measures += [F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen")]
+    return site.groupBy("site").agg(*measures)
+
+
+def passages_at_known_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages per site for sites listed in the sensor lookup.
+
+    Passages are counted per site before the lookup is consulted, so the
+    semi-join sees one row per site; a site listed twice still counts once.
+    """
+    use_utc(spark)
+    counts = _site_counts(read_table(spark, folder, "passages"))
+    sensors = read_table(spark, folder, "sensors").select("siteident")
+    return lookup_join(counts, sensors, counts["site"] == sensors["siteident"], "left_semi")
+
+
+def passages_at_unknown_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages per site, with first and last time seen, for sites missing from the sensor lookup."""
+    use_utc(spark)
+    counts = _site_counts(read_table(spark, folder, "passages"), with_times=True)
+    sensors = read_table(spark, folder, "sensors").select("siteident")
+    return lookup_join(counts, sensors, counts["site"] == sensors["siteident"], "left_anti")
+
+
+def speed_band_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages per site and speed band, by a range join to the speed band table.
+
+    The band table is built, six rows, so it is always broadcast: the range
+    join runs beside the scan without shuffling passages.
+    """
+    use_utc(spark)
+    rows = (read_table(spark, folder, "passages").filter(F.col("speed").isNotNull())
+            .select(bare_site("site_id").alias("site"), F.col("speed").cast("double").alias("speed")))
+    bands = F.broadcast(speed_bands(spark))
+    in_band = (rows["speed"] >= bands["lo"]) & (bands["hi"].isNull() | (rows["speed"] < bands["hi"]))
+    joined = rows.join(bands, in_band, "inner")
+    return joined.groupBy("site", "band").agg(F.count(F.lit(1)).alias("passages"))
