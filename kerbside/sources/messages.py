@@ -19,18 +19,19 @@ DECODE_OPTIONS = {"mode": "PERMISSIVE"}
 
 
 def decode_json(df: DataFrame, fields: list[tuple[str, str]], value_col: str = "msg_value",
-                headers: dict[str, str] | None = None) -> DataFrame:
+                headers: dict[str, str] | None = None, keep: list[str] | None = None) -> DataFrame:
     """Parse ``value_col`` as one JSON object per row and flatten it to typed columns.
 
     ``fields`` are the payload's ``(name, type)`` pairs.  With ``headers`` (display
     name to column name) the payload carries display names and every field is
-    renamed at once, so the mapping does not chain.
+    renamed at once, so the mapping does not chain.  ``keep`` names message
+    columns (such as ``broker_ts``) carried along after the payload's.
     """
+    carried = list(keep or [])
     parsed = F.from_json(F.col(value_col), ddl(fields), DECODE_OPTIONS).alias("_payload")
-    out = df.select(parsed)
-    if headers is None:
-        return out.select([F.col("_payload").getField(n).alias(n) for n, _ in fields])
-    return out.select([F.col("_payload").getField(n).alias(headers.get(n, n)) for n, _ in fields])
+    out = df.select(parsed, *carried)
+    names = headers or {}
+    return out.select([F.col("_payload").getField(n).alias(names.get(n, n)) for n, _ in fields] + carried)
 
 
 def encode_json(columns: list[str | Column], keep_nulls: bool = False) -> Column:

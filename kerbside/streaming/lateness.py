@@ -1,0 +1,81 @@
+"""Which live messages the streaming traffic job drops for lateness, per minute window.
+
+A streaming window aggregate drops a row when its window had closed before
+the micro-batch reading it began: Spark filters late rows with the watermark
+the previous micro-batch evicted with (the greatest event time seen before
+that batch, minus the delay).  With one micro-batch per trigger interval
+(empty intervals run a batch without data when the watermark moves), a row
+arriving in interval ``k`` is late when its window's end is at or before the
+greatest event time of all rows that arrived in intervals ``k - 2`` or
+earlier, minus the delay.  This job computes that rule as a batch plan over
+the message log:
+
+1. decode and clean the messages exactly as the traffic job does;
+2. aggregate the greatest event time per arrival interval (one row per
+   interval: bounded by the time span covered, not by the message count);
+3. turn it into each interval's late-row watermark with a running maximum
+   over the intervals, and join it back with a size-checked broadcast;
+4. count rows whose window end is at or before their interval's watermark.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from kerbside.operators.lookup import sized_broadcast
+from kerbside.plans import feeds, recipes, workflow
+from kerbside.session import use_utc
+from kerbside.sources import messages
+from kerbside.sources.schemas import PASSAGE_FIELDS
+from kerbside.sources.tables import read_table
+
+
+def cleaned_live_rows(log: DataFrame, topic: str = feeds.LIVE_TOPIC) -> DataFrame:
+    """Live messages decoded and cleaned by the traffic workflow's steps before its aggregate.
+
+    Output: ``ts`` (the parsed event time, non-null) and ``broker_ts`` (arrival).
+    """
+    live = log.filter(F.col("topic") == topic)
+    rows = messages.decode_json(live, PASSAGE_FIELDS, keep=["broker_ts"])
+    steps = [s for s in workflow.ordered_steps(recipes.vehicle_traffic()) if s.kind != "Agg"]
+    cleaned = workflow.apply_steps(rows, steps)
+    return cleaned.filter(F.col("date").isNotNull()).select(F.col("date").alias("ts"), "broker_ts")
+
+
+def batch_watermarks(rows: DataFrame, trigger_seconds: int, delay_seconds: float) -> DataFrame:
+    """``batch, watermark``: the late-row watermark of each arrival interval holding rows.
+
+    It is the greatest event time of intervals at least two before, minus the
+    delay (null when there are none).  The window runs over one row per
+    interval, a table bounded by the span of time covered.
+    """
+    per_batch = rows.groupBy("batch").agg(F.max("ts").alias("batch_max"))
+    earlier = Window.orderBy("batch").rangeBetween(Window.unboundedPreceding, -2)
+    delay = F.make_dt_interval(secs=F.lit(delay_seconds))
+    return per_batch.select("batch", (F.max("batch_max").over(earlier) - delay).alias("watermark"))
+
+
+def late_drops(log: DataFrame, trigger_seconds: int = 60, delay_seconds: float = 1.0,
+               window: str = "1 minute", topic: str = feeds.LIVE_TOPIC) -> DataFrame:
+    """Per event-time window: messages dropped as late, and all messages that reached it.
+
+    Output: ``window_start, window_end, late_messages, messages`` for windows
+    with at least one late message.
+    """
+    rows = cleaned_live_rows(log, topic).withColumn(
+        "batch", F.floor(F.unix_micros("broker_ts") / F.lit(trigger_seconds * 1_000_000)))
+    marks = sized_broadcast(batch_watermarks(rows, trigger_seconds, delay_seconds))
+    judged = rows.join(marks, "batch", "inner").withColumn("window", F.window("ts", window))
+    late = F.col("window.end") <= F.col("watermark")
+    out = judged.groupBy("window").agg(
+        F.count(F.when(late, 1)).alias("late_messages"), F.count(F.lit(1)).alias("messages"))
+    return (out.filter(F.col("late_messages") > 0)
+               .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                       "late_messages", "messages"))
+
+
+def watermark_late_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Late live passage messages per minute window, for one-minute triggers and a 1-second watermark."""
+    use_utc(spark)
+    return late_drops(read_table(spark, folder, "feed_messages"))
