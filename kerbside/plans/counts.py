@@ -17,7 +17,7 @@ from kerbside.operators.latest import rows_at_latest, same_weekday_days
 from kerbside.operators.lookup import lookup_join
 from kerbside.operators.steps import split_window, union_all, window_aggregate
 from kerbside.plans import recipes, workflow
-from kerbside.session import use_utc
+from kerbside.session import materialize, use_utc
 from kerbside.sources import messages
 from kerbside.sources.schemas import COUNTER_COUNT_FIELDS, DEVICE_COUNT_FIELDS
 from kerbside.sources.tables import read_table
@@ -122,8 +122,12 @@ def hourly_location_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_day_volume(spark: SparkSession, folder: str) -> DataFrame:
-    """All located rows from each location's own latest UTC day, for the volume map."""
-    located = _located_with_place(spark, folder)
+    """All located rows from each location's own latest UTC day, for the volume map.
+
+    The located rows feed both the per-location latest day and the rows kept,
+    so they are materialized once in the shared checkpoint folder.
+    """
+    located = materialize(_located_with_place(spark, folder))
     latest = rows_at_latest(located, ["locname"], "date", by_day=True)
     return latest.select(F.col("date").alias("time"), "locname", "lon", "lat", "volume")
 

@@ -135,7 +135,7 @@ def same_weekday_journeys(enriched: DataFrame) -> DataFrame:
     daily = timed.groupBy("route", day_start("datetime").alias("dt")).agg(
         F.avg(F.when(F.col("jt_secs") > 0, F.col("jt_secs"))).alias("avg_jt_secs"),
         F.count(F.when(F.col("jt_secs") > 0, 1)).alias("_positive"))
-    kept = same_weekday_days(daily.filter(F.col("_positive") > 0), "dt", ["route"], latest_from=daily)
+    kept = same_weekday_days(daily, "dt", ["route"], keep=F.col("_positive") > 0)
     return kept.select("dt", day_label("dt").alias("dt_str"), "avg_jt_secs", "route")
 
 

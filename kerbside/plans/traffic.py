@@ -18,7 +18,7 @@ from kerbside.operators.lookup import lookup_join
 from kerbside.operators.quantiles import DEFAULT_ACCURACY, approx_percentiles
 from kerbside.operators.steps import aggregate, split_window, window_aggregate
 from kerbside.plans import recipes, workflow
-from kerbside.session import use_utc
+from kerbside.session import materialize, use_utc
 from kerbside.sources.tables import read_table
 
 
@@ -84,9 +84,13 @@ def site_speed_quantiles(spark: SparkSession, folder: str, accuracy: int = DEFAU
 
 
 def latest_day_site_traffic(spark: SparkSession, folder: str) -> DataFrame:
-    """Per site, the per-minute traffic rows of its latest UTC day."""
+    """Per site, the per-minute traffic rows of its latest UTC day.
+
+    The per-minute rows feed both the per-site latest day and the rows kept,
+    so they are materialized once in the shared checkpoint folder.
+    """
     use_utc(spark)
-    minutes = vehicle_traffic_per_minute(spark, folder)
+    minutes = materialize(vehicle_traffic_per_minute(spark, folder))
     return rows_at_latest(minutes, ["site_id"], "window_start", by_day=True)
 
 

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a production session should carry; tests use the same ones.
 RECOMMENDED_CONF = {
@@ -70,3 +70,17 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the shared folder for one run of ``job``."""
     return os.path.join(shared_dir(spark), "kerbside-runs", job, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back, cutting its lineage.
+
+    Used where one expensive intermediate feeds two branches of a plan: it is
+    computed once, and a lost executor re-reads the files instead of
+    recomputing the whole lineage.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)
