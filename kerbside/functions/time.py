@@ -23,18 +23,17 @@ CLOCK_TEXT_PATTERN = "^([0-9]{2}):([0-9]{2})(:([0-9]{2}))?$"
 def parse_utc_time_sql(col: str) -> str:
     """SQL text reading time text in ``col`` as a UTC timestamp (null if unreadable).
 
-    The text is rebuilt as ``yyyy-MM-ddTHH:mm:ss[.f]Z`` before the cast, so the
-    result does not depend on the session time zone.
+    The pattern check fixes the text's shape, so the text is rebuilt as
+    ``yyyy-MM-ddTHH:mm:ss[.f]Z`` with plain substrings (no regex extraction)
+    before the cast; the explicit ``Z`` makes the result independent of the
+    session time zone.
     """
     p = TIME_TEXT_PATTERN
-    return (
-        f"CASE WHEN {col} RLIKE '{p}' THEN try_cast(concat("
-        f"regexp_extract({col}, '{p}', 1), 'T', "
-        f"CASE WHEN regexp_extract({col}, '{p}', 3) = '' THEN '00:00' "
-        f"ELSE regexp_extract({col}, '{p}', 3) END, "
-        f"CASE WHEN regexp_extract({col}, '{p}', 4) = '' THEN ':00' "
-        f"ELSE regexp_extract({col}, '{p}', 4) END, 'Z') AS TIMESTAMP) END"
-    )
+    n = f"(length({col}) - CASE WHEN endswith({col}, 'Z') THEN 1 ELSE 0 END)"
+    clock = (f"CASE {n} WHEN 10 THEN '00:00:00' WHEN 16 THEN concat(substr({col}, 12, 5), ':00') "
+             f"ELSE substr({col}, 12, {n} - 11) END")
+    return (f"CASE WHEN {col} RLIKE '{p}' THEN "
+            f"try_cast(concat(substr({col}, 1, 10), 'T', {clock}, 'Z') AS TIMESTAMP) END")
 
 
 def parse_utc_time(col: str) -> Column:
