@@ -95,3 +95,13 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     for other in frames[1:]:
         out = out.unionByName(other)
     return out
+
+
+def query_view(df: DataFrame, view: str, sql: str) -> DataFrame:
+    """Name ``df`` (a table or a stream) as a temporary view and run ``sql`` over it.
+
+    The statement may use every Spark SQL feature the input supports; on a
+    stream, aggregates follow the usual output-mode rules.
+    """
+    df.createOrReplaceTempView(view)
+    return df.sparkSession.sql(sql)
