@@ -213,3 +213,29 @@ def start(spark: SparkSession, document: dict | str, lookups: dict[str, DataFram
         writer = writer.queryName(app_name)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def run_batch(spark: SparkSession, document: dict | str, lookups: dict[str, DataFrame] | None = None,
+              source: DataFrame | None = None, mode: str = "append") -> DataFrame:
+    """Run the workflow once as a batch job and write its result to the target; returns the result plan.
+
+    Targets: ``parquet`` (rows, optionally ``partitionBy``), ``messages`` (JSON
+    messages appended to a message log) or ``kafka``.
+    """
+    doc = load_workflow(document)
+    df = build(spark, doc, lookups=lookups, source=source)
+    target = doc["workflow"].get("target") or {}
+    kind = target.get("target_type", "kafka")
+    if kind == "parquet":
+        writer = df.write.mode(mode)
+        if target.get("partitionBy"):
+            writer = writer.partitionBy(*target["partitionBy"])
+        writer.parquet(target["path"])
+    elif kind == "messages":
+        topics.append_message_log(messages.to_messages(df), target["path"], target["topic"])
+    elif kind == "kafka":
+        (messages.to_messages(df).select("msg_key", "msg_value").withColumnsRenamed({"msg_key": "key", "msg_value": "value"})
+         .write.format("kafka").options(**topics.kafka_write_options(target["broker"], target["topic"])).save())
+    else:
+        raise ValueError(f"unknown target_type {kind!r}")
+    return df

@@ -19,14 +19,13 @@ from kerbside.plans import counts, feeds, journeys, recipes, workflow
 from kerbside.operators.steps import split_window, union_all
 from kerbside.session import use_utc
 from kerbside.sources import files, messages, topics
-from kerbside.sources.schemas import PASSAGE_FIELDS
+from kerbside.sources.schemas import COUNTER_COUNT_FIELDS, DEVICE_COUNT_FIELDS, PASSAGE_FIELDS, ddl
 
 
-def _stream_table(spark: SparkSession, folder: str, name_filter: str,
+def _stream_table(spark: SparkSession, folder: str, name_filter: str, fields: list[tuple[str, str]],
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder of Parquet feed files as a stream (each file read once)."""
-    schema = spark.read.option("pathGlobFilter", name_filter).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", name_filter)
+    """A folder of Parquet feed files as a stream under the feed's declared schema (each file read once)."""
+    reader = spark.readStream.schema(ddl(fields)).option("pathGlobFilter", name_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
@@ -89,12 +88,26 @@ def normalised_counts(spark: SparkSession, table_folder: str, target_folder: str
     intermediate topic.
     """
     use_utc(spark)
-    counter = counts.normalise_counter(_stream_table(spark, table_folder, counter_filter, max_files_per_trigger))
-    device = counts.normalise_device(_stream_table(spark, table_folder, device_filter, max_files_per_trigger))
+    counter = counts.normalise_counter(
+        _stream_table(spark, table_folder, counter_filter, COUNTER_COUNT_FIELDS, max_files_per_trigger))
+    device = counts.normalise_device(
+        _stream_table(spark, table_folder, device_filter, DEVICE_COUNT_FIELDS, max_files_per_trigger))
     merged = union_all([counter, device])
     return topics.message_log_writer(messages.to_messages(merged), target_folder, target_topic, checkpoint)
 
 
+def normalised_count_topics(spark: SparkSession, log_folder: str, target_folder: str, checkpoint: str,
+                            counter_topic: str = "counts.counter", device_topic: str = "counts.device",
+                            target_topic: str = "counts.normalised", name_filter: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataStreamWriter:
+    """Both raw count topics, read from their earliest messages, decoded and normalised into the intermediate topic."""
+    use_utc(spark)
+    log = topics.read_message_log(spark, log_folder, [counter_topic, device_topic], name_filter=name_filter,
+                                  stream=True, max_files_per_trigger=max_files_per_trigger)
+    merged = counts.count_messages_normalised(log, counter_topic, device_topic)
+    return topics.message_log_writer(messages.to_messages(merged), target_folder, target_topic, checkpoint)
+
+
 def located_counts(spark: SparkSession, log_folder: str, sensors: DataFrame, target_folder: str,
                    checkpoint: str, source_topic: str = "counts.normalised",
                    target_topic: str = "counts.located") -> DataStreamWriter:
@@ -130,7 +143,7 @@ def publish_passages(spark: SparkSession, feed_folder: str, target_folder: str,
                      max_files_per_trigger: int | None = None) -> DataStreamWriter:
     """Publish passage feed files as JSON messages; the checkpoint records which files are done."""
     use_utc(spark)
-    rows = _stream_table(spark, feed_folder, name_filter, max_files_per_trigger)
+    rows = _stream_table(spark, feed_folder, name_filter, PASSAGE_FIELDS, max_files_per_trigger)
     return topics.message_log_writer(feeds.passage_messages(rows), target_folder, topic, checkpoint)
 
 
