@@ -41,9 +41,14 @@ def normalise_device(rows: DataFrame) -> DataFrame:
 
 
 def locate(counts: DataFrame, sensors: DataFrame, how: str = "left_outer") -> DataFrame:
-    """Attach ``locname, lat, lon`` to count rows by site number (a null site matches nothing)."""
-    return _run(recipes.located_counts(), counts, {"sensors": sensors}) if how == "left_outer" else (
-        lookup_join(counts, sensors, "cosit = siteident", how).drop("siteident"))
+    """Attach ``locname, lat, lon`` to count rows by site number (a null site matches nothing).
+
+    A left outer join keeps unknown sites with null location (the located-counts
+    workflow); an inner join keeps located sites only.
+    """
+    if how == "left_outer":
+        return _run(recipes.located_counts(), counts, {"sensors": sensors})
+    return lookup_join(counts, sensors, "cosit = siteident", how).drop("siteident")
 
 
 def counter_counts_normalise(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,7 +43,7 @@ def cleaned_live_rows(log: DataFrame, topic: str = feeds.LIVE_TOPIC) -> DataFram
     return cleaned.filter(F.col("date").isNotNull()).select(F.col("date").alias("ts"), "broker_ts")
 
 
-def batch_watermarks(rows: DataFrame, trigger_seconds: int, delay_seconds: float) -> DataFrame:
+def batch_watermarks(rows: DataFrame, delay_seconds: float) -> DataFrame:
     """``batch, watermark``: the late-row watermark of each arrival interval holding rows.
 
     It is the greatest event time of intervals at least two before, minus the
@@ -65,7 +65,7 @@ def late_drops(log: DataFrame, trigger_seconds: int = 60, delay_seconds: float =
     """
     rows = cleaned_live_rows(log, topic).withColumn(
         "batch", F.floor(F.unix_micros("broker_ts") / F.lit(trigger_seconds * 1_000_000)))
-    marks = sized_broadcast(batch_watermarks(rows, trigger_seconds, delay_seconds))
+    marks = sized_broadcast(batch_watermarks(rows, delay_seconds))
     judged = rows.join(marks, "batch", "inner").withColumn("window", F.window("ts", window))
     late = F.col("window.end") <= F.col("watermark")
     out = judged.groupBy("window").agg(

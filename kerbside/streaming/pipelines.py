@@ -12,7 +12,6 @@ size-checked broadcast.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbside.plans import counts, feeds, journeys, recipes, workflow
