@@ -9,10 +9,11 @@ merged counts never shuffle for the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.time import day_label, day_start, iso_weekday
+from kerbside.functions.sites import counter_site
+from kerbside.functions.time import day_label, day_start, iso_weekday, parse_utc_time
 from kerbside.operators.latest import rows_at_latest, same_weekday_days
 from kerbside.operators.lookup import lookup_join
 from kerbside.operators.steps import split_window, union_all, window_aggregate
@@ -159,3 +160,43 @@ def count_topics_normalise(spark: SparkSession, folder: str) -> DataFrame:
     """Both raw count topics of the feed log, decoded and normalised, one row per message."""
     use_utc(spark)
     return count_messages_normalised(read_table(spark, folder, "feed_messages"))
+
+
+# Intervals a counter reports per day: one every five minutes
+INTERVALS_PER_DAY = 24 * 12
+
+
+def counter_class_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily volume of each of the six counter vehicle classes per site, with its share of the site's day.
+
+    The six class columns are unpivoted into rows, summed per site, day and
+    class (partial aggregation before the shuffle), and the share's
+    denominator is a window over those few rows per site and day.  Rows
+    without a readable time are left out; a day whose classes sum to zero has
+    a null share.
+    """
+    use_utc(spark)
+    rows = read_table(spark, folder, "counter_counts").select(
+        counter_site("cosit").alias("site"), day_start(parse_utc_time("date")).alias("dt"),
+        *[F.col(f"class{i}vol") for i in range(1, 7)])
+    long = rows.filter(F.col("dt").isNotNull()).unpivot(
+        ["site", "dt"], [f"class{i}vol" for i in range(1, 7)], "class_col", "vol")
+    daily = long.groupBy("site", "dt", F.substring("class_col", 6, 1).cast("int").alias("class_no")).agg(
+        F.sum("vol").alias("volume"))
+    day = Window.partitionBy("site", "dt")
+    return daily.withColumn("share", F.try_divide(F.col("volume"), F.sum("volume").over(day)))
+
+
+def site_feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site and UTC day of both count feeds: five-minute intervals reported and missing.
+
+    An interval counts as reported when any row (any lane) carries its start
+    time; duplicates count once.  Distinct intervals are found by grouping on
+    site and interval first, so no distinct aggregate holds a day's values.
+    """
+    merged = merged_counts(spark, folder).filter(F.col("date").isNotNull())
+    intervals = merged.groupBy("cosit", "date").agg(F.count(F.lit(1)).alias("_rows"))
+    per_day = intervals.groupBy("cosit", day_start("date").alias("dt")).agg(
+        F.count(F.lit(1)).alias("intervals_reported"), F.sum("_rows").alias("rows"))
+    return per_day.select("cosit", "dt", "intervals_reported",
+                          (F.lit(INTERVALS_PER_DAY) - F.col("intervals_reported")).alias("intervals_missing"), "rows")
