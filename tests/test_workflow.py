@@ -188,3 +188,18 @@ def test_run_until_caught_up_reports_a_failed_stream(spark, scratch):
     bad = spark.readStream.schema("v int").parquet(os.path.join(scratch, "in")).selectExpr("assert_true(v < 0) AS x")
     with pytest.raises(Exception):
         run_until_caught_up(bad.writeStream.format("noop").option("checkpointLocation", os.path.join(scratch, "c")))
+
+
+def test_command_line_runs_a_job_and_a_workflow(spark, small, scratch):
+    from kerbside.__main__ import main
+    out = os.path.join(scratch, "hourly")
+    assert main(["job", "hourly_site_traffic", small, out]) == 0
+    assert spark.read.parquet(out).count() == traffic.hourly_site_traffic(spark, small).count()
+    source = {"source_type": "messages", "path": small, "name_filter": "feed_messages.parquet", "topic": "kv.demo"}
+    target = {"target_type": "messages", "path": os.path.join(scratch, "kv"), "topic": "kv.reshaped"}
+    path = os.path.join(scratch, "kv.json")
+    with open(path, "w") as handle:
+        json.dump(recipes.key_value(source=source, target=target), handle)
+    assert main(["workflow", path]) == 0
+    sent = topics.read_message_log(spark, os.path.join(scratch, "kv"), "kv.reshaped").collect()
+    assert sent and all(set(json.loads(m.msg_value)) <= {"k1", "k2new", "k4", "k5", "k1added"} for m in sent)
