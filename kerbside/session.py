@@ -24,16 +24,27 @@ RECOMMENDED_CONF = {
 }
 
 
+# State store kept in RocksDB on executor disk instead of the JVM heap, for streams with large state
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app_name: str = "kerbside", master: str | None = None,
-                  shuffle_partitions: int | None = None,
+                  shuffle_partitions: int | None = None, rocksdb_state: bool = False,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``shuffle_partitions`` also fixes the state partitioning of a stream at its
+    first run (it is kept in the checkpoint), so set it for the largest data
+    the stream will see.  ``rocksdb_state`` keeps stream state in RocksDB.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if rocksdb_state:
+        conf["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STATE_STORE
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

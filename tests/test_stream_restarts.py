@@ -82,3 +82,17 @@ def test_located_counts_land_in_a_day_partitioned_table(spark, small, scratch):
     assert table.count() == located.count()
     assert sorted(d for d in os.listdir(f.table("t")) if d.startswith("day="))[0] == "day=2025-02-03"
     assert {"__time", "cosit", "locname"} <= set(table.columns) and "date" not in table.columns
+
+
+def test_traffic_stream_runs_on_the_rocksdb_state_store(spark, small, scratch):
+    from kerbside.session import ROCKSDB_STATE_STORE
+    key = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(key, ROCKSDB_STATE_STORE)
+    try:
+        f = JobFolders(os.path.join(scratch, "job"))
+        run_until_caught_up(pipelines.vehicle_traffic(spark, small, f.topic("t"), f.checkpoint("t"),
+                                                      name_filter="feed_messages.parquet"))
+        emitted = pipelines.read_topic(spark, f.topic("t")).count()
+    finally:
+        spark.conf.unset(key)
+    assert emitted == jobs.vehicle_traffic_stream(spark, small).count() > 0
