@@ -69,15 +69,24 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master
+    master = spark.conf.get("spark.master", "")
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running streaming jobs")
     folder = tempfile.mkdtemp(prefix="kerbside-")
     spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    _set_context_checkpoint_dir(spark, folder)
     return folder
 
 
+def _set_context_checkpoint_dir(spark: SparkSession, folder: str) -> None:
+    try:
+        context = spark.sparkContext
+    except Exception:
+        return  # a remote session has no local context; the server uses spark.checkpoint.dir
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the shared folder for one run of ``job``."""
     return os.path.join(shared_dir(spark), "kerbside-runs", job, uuid.uuid4().hex)
@@ -91,7 +100,5 @@ def materialize(df: DataFrame) -> DataFrame:
     recomputing the whole lineage.
     """
     spark = df.sparkSession
-    shared_dir(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    _set_context_checkpoint_dir(spark, shared_dir(spark))
     return df.checkpoint(eager=True)
