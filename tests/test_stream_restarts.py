@@ -96,3 +96,35 @@ def test_traffic_stream_runs_on_the_rocksdb_state_store(spark, small, scratch):
     finally:
         spark.conf.unset(key)
     assert emitted == jobs.vehicle_traffic_stream(spark, small).count() > 0
+
+
+def test_lateness_and_restart_across_three_runs(spark, scratch):
+    from kerbside.functions.time import parse_utc_time_sql
+    from kerbside.plans import workflow
+    from kerbside.sources import topics
+
+    log = os.path.join(scratch, "log")
+    doc = {"id": "per_minute_count", "workflow": {
+        "source": {"source_type": "messages", "path": log, "topic": "events", "schema": [{"name": "t", "datatype": "string"}]},
+        "ops": [
+            {"ops_order": "1", "ops_type": "Add", "params_add": [{"new_name": "ts", "expr": parse_utc_time_sql("t")}]},
+            {"ops_order": "2", "ops_type": "Agg", "params_agg": {
+                "WatermarkColumn": "ts", "WatermarkDelayThreshold": "5 seconds", "WindowTimeColumn": "ts",
+                "WindowDuration": "1 minute", "groupByCols": [], "aggCols": ["count(*) as n"]}}],
+        "target": {"target_type": "parquet", "path": os.path.join(scratch, "out"),
+                   "checkpointLocation": os.path.join(scratch, "ckpt")}}}
+    runs = [["10:00:10", "10:00:50", "10:01:30"], ["10:00:20", "10:01:05"], ["10:05:00"]]
+    emitted, dropped = [], []
+    for i, times in enumerate(runs):
+        # made-up event messages, one file per run
+        rows = spark.createDataFrame([(None, json.dumps({"t": f"2025-02-03 {t}"})) for t in times],
+                                     "msg_key string, msg_value string")
+        topics.append_message_log(rows, log, "events")
+        query = workflow.start(spark, doc, available_now=True)
+        query.awaitTermination()
+        dropped.append(sum(p["stateOperators"][0].get("numRowsDroppedByWatermark", 0)
+                           for p in query.recentProgress if p.get("stateOperators")))
+        out = spark.read.parquet(os.path.join(scratch, "out")) if os.path.exists(os.path.join(scratch, "out")) else None
+        emitted.append(sorted((r.window.start.strftime("%H:%M"), r.n) for r in out.collect()) if out else [])
+    assert emitted == [[("10:00", 2)], [("10:00", 2)], [("10:00", 2), ("10:01", 2)]]
+    assert dropped == [0, 1, 0]
