@@ -1,7 +1,8 @@
-"""Reference SQL (DuckDB dialect) kept beside the jobs it states, one ``<job>.sql`` file each.
+"""SQL statements (DuckDB dialect) of what jobs return, one ``<job>.sql`` file beside the jobs.
 
-Each file computes what its job returns, over the input tables registered as
-views under their own names; the test suite compares the two.
+Each file computes its job's result independently of Spark, over the input
+tables registered as views under their own names; the test suite compares
+the two.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     return resources.files("kerbside.plans").joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 

@@ -1,6 +1,6 @@
 """JSON message payloads: decode against a declared schema, encode rows back to JSON.
 
-Decoding follows the feed contract: field names match exactly (case
+Decoding rules: field names match exactly (case
 included), missing fields are null, extra fields are ignored, a field whose
 JSON value does not fit its type is null while the others are kept, and an
 empty, cut-off or non-object payload gives a row of nulls.  The row itself is

@@ -1,4 +1,4 @@
-"""Compare a Spark DataFrame with rows from DuckDB reference SQL, as multisets."""
+"""Compare a Spark DataFrame with rows of a DuckDB statement of its result, as multisets."""
 
 from __future__ import annotations
 

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from kerbside.plans import counts
-from kerbside.plans.sql import reference_sql
+from kerbside.plans.sql import result_sql
 from tests.compare import assert_same
 
 WITH_SQL = [
@@ -17,16 +17,16 @@ MAY_BE_EMPTY = {"unlocated_count_sites"}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_reference_sql(spark, medium, name):
+def test_matches_result_sql(spark, medium, name):
     df = getattr(counts, name)(spark, medium)
-    n = assert_same(df, medium, reference_sql(name))
+    n = assert_same(df, medium, result_sql(name))
     assert n > 0 or name in MAY_BE_EMPTY
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_odd_rows_match_reference_sql(spark, name):
+def test_odd_rows_match_result_sql(spark, name):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    assert_same(getattr(counts, name)(spark, odd), odd, reference_sql(name))
+    assert_same(getattr(counts, name)(spark, odd), odd, result_sql(name))
 
 
 def test_device_site_keeps_inner_zeros_and_lane_codes(spark):

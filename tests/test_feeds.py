@@ -5,7 +5,7 @@ import os
 import pytest
 
 from kerbside.plans import counts, feeds, reports
-from kerbside.plans.sql import reference_sql
+from kerbside.plans.sql import result_sql
 from tests.compare import assert_same
 
 JOBS = {
@@ -21,14 +21,14 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_sql(spark, medium, name):
-    assert assert_same(JOBS[name](spark, medium), medium, reference_sql(name)) > 0
+def test_matches_result_sql(spark, medium, name):
+    assert assert_same(JOBS[name](spark, medium), medium, result_sql(name)) > 0
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_odd_rows_match_reference_sql(spark, name):
+def test_odd_rows_match_result_sql(spark, name):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    assert_same(JOBS[name](spark, odd), odd, reference_sql(name))
+    assert_same(JOBS[name](spark, odd), odd, result_sql(name))
 
 
 def test_published_passages_round_trip(spark, small):

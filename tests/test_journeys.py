@@ -3,7 +3,7 @@ import os
 import pytest
 
 from kerbside.plans import journeys
-from kerbside.plans.sql import reference_sql
+from kerbside.plans.sql import result_sql
 from tests.compare import assert_same, duck_rows
 
 WITH_SQL = [
@@ -14,19 +14,19 @@ WITH_SQL = [
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_reference_sql(spark, medium, name):
+def test_matches_result_sql(spark, medium, name):
     df = getattr(journeys, name)(spark, medium)
-    assert assert_same(df, medium, reference_sql(name)) > 0
+    assert assert_same(df, medium, result_sql(name)) > 0
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_odd_rows_match_reference_sql(spark, name):
+def test_odd_rows_match_result_sql(spark, name):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    assert_same(getattr(journeys, name)(spark, odd), odd, reference_sql(name))
+    assert_same(getattr(journeys, name)(spark, odd), odd, result_sql(name))
 
 
 def _positive_times(folder):
-    sql = reference_sql("journey_times_enrich")
+    sql = result_sql("journey_times_enrich")
     _, rows = duck_rows(folder, f"SELECT route, jt_secs FROM ({sql}) WHERE jt_secs > 0")
     groups = {}
     for route, secs in rows:

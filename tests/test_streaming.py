@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from kerbside.plans.sql import reference_sql
+from kerbside.plans.sql import result_sql
 from kerbside.sources import messages, topics
 from kerbside.sources.schemas import MESSAGE_LOG_FIELDS, ddl
 from kerbside.streaming import jobs, lateness, pipelines
@@ -25,14 +25,14 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_sql(spark, medium, name):
-    assert assert_same(JOBS[name](spark, medium), medium, reference_sql(name)) > 0
+def test_matches_result_sql(spark, medium, name):
+    assert assert_same(JOBS[name](spark, medium), medium, result_sql(name)) > 0
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_odd_rows_match_reference_sql(spark, name):
+def test_odd_rows_match_result_sql(spark, name):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    assert_same(JOBS[name](spark, odd), odd, reference_sql(name))
+    assert_same(JOBS[name](spark, odd), odd, result_sql(name))
 
 
 def _write_log_parts(log, folder, parts):

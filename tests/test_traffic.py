@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.plans import traffic
-from kerbside.plans.sql import reference_sql
+from kerbside.plans.sql import result_sql
 from tests.compare import assert_same, duck_rows
 
 WITH_SQL = [
@@ -18,17 +18,17 @@ MAY_BE_EMPTY = {"passages_at_unknown_sites"}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_reference_sql(spark, medium, name):
+def test_matches_result_sql(spark, medium, name):
     df = getattr(traffic, name)(spark, medium)
-    n = assert_same(df, medium, reference_sql(name))
+    n = assert_same(df, medium, result_sql(name))
     assert n > 0 or name in MAY_BE_EMPTY
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_odd_rows_match_reference_sql(spark, name):
+def test_odd_rows_match_result_sql(spark, name):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     df = getattr(traffic, name)(spark, odd)
-    assert_same(df, odd, reference_sql(name))
+    assert_same(df, odd, result_sql(name))
 
 
 def test_site_speed_quantiles_rank_within_tolerance(spark, medium):
