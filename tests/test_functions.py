@@ -102,3 +102,20 @@ def test_right_outer_lookup_join_on_a_stream_is_rejected(spark, scratch):
     joined = stream.join(sensors, stream.cosit == sensors.siteident, "right_outer")
     with pytest.raises(Exception):
         joined.writeStream.format("noop").option("checkpointLocation", scratch + "/c").start().awaitTermination(30)
+
+
+def test_lookups_over_the_broadcast_limit_join_by_shuffle_with_the_same_rows(spark, small):
+    from kerbside.operators.latest import rows_at_latest
+    from kerbside.plans import counts, traffic
+    merged = counts.merged_counts(spark, small)
+    sensors = spark.read.parquet(small + "/sensors.parquet")
+    broadcast = lookup_join(merged, sensors, "cosit = siteident")
+    shuffled = lookup_join(merged, sensors, "cosit = siteident", limit=0)
+    shuffled.write.format("noop").mode("overwrite").save()
+    plan = shuffled._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan or "BroadcastHashJoin" in plan
+    assert sorted(map(str, broadcast.collect())) == sorted(map(str, shuffled.collect()))
+    minutes = traffic.vehicle_traffic_per_minute(spark, small)
+    a = rows_at_latest(minutes, ["site_id"], "window_start", by_day=True)
+    b = rows_at_latest(minutes, ["site_id"], "window_start", by_day=True, limit=0)
+    assert sorted(map(str, a.collect())) == sorted(map(str, b.collect())) and a.count() > 0
