@@ -200,3 +200,17 @@ def site_feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("intervals_reported"), F.sum("_rows").alias("rows"))
     return per_day.select("cosit", "dt", "intervals_reported",
                           (F.lit(INTERVALS_PER_DAY) - F.col("intervals_reported")).alias("intervals_missing"), "rows")
+
+
+def lane_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per count site, UTC day and lane: volume and the lane's share of the site's day.
+
+    A lane whose share drops towards zero while the others carry on points at
+    a lane counter that stopped counting.  The share's denominator is a window
+    over the few lane rows of each site and day, after aggregation.
+    """
+    merged = merged_counts(spark, folder).filter(F.col("date").isNotNull())
+    daily = merged.groupBy("cosit", day_start("date").alias("dt"), "lane_description").agg(
+        F.sum("volume").alias("volume"))
+    day = Window.partitionBy("cosit", "dt")
+    return daily.withColumn("share", F.try_divide(F.col("volume"), F.sum("volume").over(day)))

@@ -191,3 +191,21 @@ def sheets_to_route_congestion(spark: SparkSession, folder: str) -> DataFrame:
     paths = read_table(spark, folder, "route_paths")
     enriched = enrich_journeys(rows, paths)
     return congestion(enriched, paths, exact_route_percentiles(enriched, [60, 80]))
+
+
+def journey_time_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """Per route and hour of day: positive readings, exact median and 95th percentile, and the buffer index.
+
+    The buffer index, ``(p95 - p50) / p50``, is the extra share of the typical
+    journey time a traveller must allow to arrive on time 19 times out of 20.
+    The percentiles count readings per value first, so an hour's cost is its
+    distinct durations.
+    """
+    enriched = journey_times_enrich(spark, folder).filter(F.col("datetime").isNotNull())
+    hourly = enriched.select("route", F.hour("datetime").alias("hour"), "jt_secs")
+    positive = hourly.filter(F.col("jt_secs") > 0)
+    stats = exact_percentiles(positive, ["route", "hour"], "jt_secs", [50, 95])
+    counted = positive.groupBy("route", "hour").agg(F.count(F.lit(1)).alias("readings"))
+    out = counted.join(stats, ["route", "hour"], "inner")
+    return out.select("route", "hour", "readings", "p50", "p95",
+                      F.try_divide(F.col("p95") - F.col("p50"), F.col("p50")).alias("buffer_index"))

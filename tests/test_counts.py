@@ -9,7 +9,7 @@ from tests.compare import assert_same
 WITH_SQL = [
     "counter_counts_normalise", "device_counts_normalise", "located_counts_merge", "inner_located_counts",
     "unlocated_count_sites", "daily_location_volume", "latest_reading_per_site", "hourly_location_counts",
-    "latest_day_volume", "same_weekday_volume", "counter_class_mix", "site_feed_gaps",
+    "latest_day_volume", "same_weekday_volume", "counter_class_mix", "site_feed_gaps", "lane_balance",
 ]
 
 # every count site of the medium tables has a sensor row
