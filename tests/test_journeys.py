@@ -55,3 +55,18 @@ def test_route_congestion_approx_differs_only_between_percentiles(spark, medium)
     approx = sorted(tuple(r) for r in journeys.route_congestion_approx(spark, medium).collect())
     assert [(r, s, c) for r, s, _, c in exact] == [(r, s, c) for r, s, _, c in approx]
     assert exact
+
+
+def test_journey_time_breakdown_pivots_the_same_weekday_rows(spark, medium):
+    wide = journeys.journey_time_breakdown(spark, medium)
+    long = journeys.same_weekday_journey_time(spark, medium).collect()
+    labels = sorted({r.dt_str for r in long})
+    assert wide.columns == ["route"] + labels
+    cells = {(r.route, r.dt_str): r.avg_jt_secs for r in long}
+    rows = wide.collect()
+    assert {r.route for r in rows} == {route for route, _ in cells}
+    for row in rows:
+        for label in labels:
+            expected = cells.get((row.route, label))
+            got = row[label]
+            assert (got is None and expected is None) or abs(got - expected) < 1e-9
