@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.session import materialize
+
 # Largest lookup, in rows, that is copied to every executor
 BROADCAST_ROW_LIMIT = 200_000
 
@@ -21,8 +23,15 @@ def fits_broadcast(lookup: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
     return lookup.limit(limit + 1).count() <= limit
 
 
-def sized_broadcast(lookup: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``lookup`` with a broadcast hint when it is proven small enough, else unchanged."""
+def sized_broadcast(lookup: DataFrame, limit: int = BROADCAST_ROW_LIMIT, derived: bool = False) -> DataFrame:
+    """``lookup`` with a broadcast hint when it is proven small enough, else unchanged.
+
+    A ``derived`` lookup (an aggregate of a large input, such as per-key maxima)
+    is first written to the shared checkpoint folder, so the size check and
+    the join read that copy instead of computing the aggregate twice.
+    """
+    if derived:
+        lookup = materialize(lookup)
     return F.broadcast(lookup) if fits_broadcast(lookup, limit) else lookup
 
 

@@ -66,7 +66,7 @@ def route_journey_quantiles_exact(spark: SparkSession, folder: str) -> DataFrame
 def band_readings(enriched: DataFrame, stats: DataFrame) -> DataFrame:
     """Colour positive, timed readings against their route's p60 and p80."""
     readings = _positive(enriched).filter(F.col("datetime").isNotNull())
-    small = sized_broadcast(stats.select(F.col("route").alias("_route"), "p60", "p80"))
+    small = sized_broadcast(stats.select(F.col("route").alias("_route"), "p60", "p80"), derived=True)
     joined = readings.join(small, readings["route"] == small["_route"], "inner")
     return joined.select("route", "datetime", "jt_secs",
                          congestion_colour(F.col("jt_secs"), F.col("p60"), F.col("p80")).alias("color"))
@@ -105,7 +105,7 @@ def congestion(enriched: DataFrame, paths: DataFrame, stats: DataFrame) -> DataF
     route with two paths gives both.
     """
     latest = latest_readings(enriched)
-    small = sized_broadcast(stats.select(F.col("route").alias("_route"), "p60", "p80"))
+    small = sized_broadcast(stats.select(F.col("route").alias("_route"), "p60", "p80"), derived=True)
     banded = latest.join(small, latest["route"] == small["_route"], "inner").select(
         "route", "jt_secs", congestion_colour(F.col("jt_secs"), F.col("p60"), F.col("p80")).alias("color"))
     located = lookup_join(banded, paths.select("routename", "coord"), "route = routename", "inner")

@@ -65,7 +65,7 @@ def late_drops(log: DataFrame, trigger_seconds: int = 60, delay_seconds: float =
     """
     rows = cleaned_live_rows(log, topic).withColumn(
         "batch", F.floor(F.unix_micros("broker_ts") / F.lit(trigger_seconds * 1_000_000)))
-    marks = sized_broadcast(batch_watermarks(rows, delay_seconds))
+    marks = sized_broadcast(batch_watermarks(rows, delay_seconds), derived=True)
     judged = rows.join(marks, "batch", "inner").withColumn("window", F.window("ts", window))
     late = F.col("window.end") <= F.col("watermark")
     out = judged.groupBy("window").agg(
