@@ -3,6 +3,7 @@
     python -m kerbside workflow DOC.json [--stream] [--available-now]
     python -m kerbside job NAME TABLE_FOLDER OUTPUT_FOLDER [--partition-by COL ...]
     python -m kerbside jobs
+    python -m kerbside recipe NAME          # print a ready-made workflow document to edit
 
 A workflow runs once as a batch job writing to its target, or with
 ``--stream`` as a streaming query (``--available-now`` processes what has
@@ -13,14 +14,27 @@ result as Parquet.
 from __future__ import annotations
 
 import argparse
+import json
 import sys
 
-from kerbside.plans import counts, feeds, journeys, reports, traffic, workflow
+from kerbside.plans import counts, feeds, journeys, recipes, reports, traffic, workflow
 from kerbside.session import build_session
 from kerbside.streaming import jobs as stream_jobs
 from kerbside.streaming import lateness
 
 
+# Ready-made workflow documents, by name
+RECIPES = {
+    "vehicle_traffic": recipes.vehicle_traffic,
+    "sliding_class_speed": recipes.sliding_class_speed,
+    "counter_counts": recipes.counter_counts,
+    "device_counts": recipes.device_counts,
+    "located_counts": recipes.located_counts,
+    "journey_times": recipes.journey_times,
+    "key_value": recipes.key_value,
+}
+
+
 def named_jobs() -> dict:
     """Every job taking ``(spark, folder)``, by name."""
     out = {}
@@ -47,8 +61,13 @@ def main(argv: list[str] | None = None) -> int:
     job.add_argument("output")
     job.add_argument("--partition-by", nargs="*", default=[])
     sub.add_parser("jobs", help="list the named jobs")
+    rec = sub.add_parser("recipe", help="print a ready-made workflow document as JSON")
+    rec.add_argument("name", choices=sorted(RECIPES))
     args = parser.parse_args(argv)
 
+    if args.command == "recipe":
+        print(json.dumps(RECIPES[args.name](), indent=2))
+        return 0
     if args.command == "jobs":
         for name, fn in sorted(named_jobs().items()):
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0]}")
