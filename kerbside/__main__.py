@@ -1,14 +1,15 @@
 """Command line: run a workflow document, or one named job over a folder of tables.
 
     python -m kerbside workflow DOC.json [--stream] [--available-now]
-    python -m kerbside job NAME TABLE_FOLDER OUTPUT_FOLDER [--partition-by COL ...]
+    python -m kerbside job NAME TABLE_FOLDER OUTPUT_FOLDER [--partition-by COL ...] [--land-time COL]
     python -m kerbside jobs
     python -m kerbside recipe NAME          # print a ready-made workflow document to edit
 
 A workflow runs once as a batch job writing to its target, or with
 ``--stream`` as a streaming query (``--available-now`` processes what has
 arrived and stops; a later run resumes from the checkpoint).  A job writes its
-result as Parquet.
+result as Parquet, or with ``--land-time`` as a reporting table indexed by
+that time column and partitioned by day.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import sys
 
 from kerbside.plans import counts, feeds, journeys, recipes, reports, traffic, workflow
 from kerbside.session import build_session
+from kerbside.sources.files import land_batch
 from kerbside.streaming import jobs as stream_jobs
 from kerbside.streaming import lateness
 
@@ -60,6 +62,7 @@ def main(argv: list[str] | None = None) -> int:
     job.add_argument("folder")
     job.add_argument("output")
     job.add_argument("--partition-by", nargs="*", default=[])
+    job.add_argument("--land-time", default=None, help="land as a day-partitioned reporting table on this column")
     sub.add_parser("jobs", help="list the named jobs")
     rec = sub.add_parser("recipe", help="print a ready-made workflow document as JSON")
     rec.add_argument("name", choices=sorted(RECIPES))
@@ -83,7 +86,11 @@ def main(argv: list[str] | None = None) -> int:
     jobs = named_jobs()
     if args.name not in jobs:
         parser.error(f"unknown job {args.name!r}; see 'python -m kerbside jobs'")
-    writer = jobs[args.name](spark, args.folder).write.mode("errorifexists")
+    result = jobs[args.name](spark, args.folder)
+    if args.land_time:
+        land_batch(result, args.land_time, args.output)
+        return 0
+    writer = result.write.mode("errorifexists")
     if args.partition_by:
         writer = writer.partitionBy(*args.partition_by)
     writer.parquet(args.output)

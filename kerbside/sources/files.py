@@ -75,6 +75,18 @@ def reporting_table_writer(df: DataFrame, folder: str, checkpoint: str) -> DataS
             .option("checkpointLocation", checkpoint).option("path", folder))
 
 
+def land_batch(df: DataFrame, time_col: str, folder: str, mode: str = "append") -> None:
+    """Land a batch result in a reporting table: ``__time`` replaces ``time_col``, partitioned by day.
+
+    Rows of one day are grouped into the same files first, so each day folder
+    gets a few large files rather than one small file per task.
+    """
+    indexed = with_time_index(df, time_col)
+    rest = [c for c in indexed.columns if c not in ("__time", "day", time_col)]
+    ordered = indexed.select("__time", "day", *rest).repartition("day")
+    ordered.write.mode(mode).partitionBy("day").parquet(folder)
+
+
 def read_reporting_table(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read a landed table; the schema keeps ``day`` as text and lets a day filter prune folders."""
     return spark.read.schema(schema).parquet(folder)

@@ -99,3 +99,17 @@ def test_scans_read_only_the_columns_used(spark, small):
 
 def test_counter_feed_fields_cover_the_header_dictionary():
     assert [COUNT_HEADERS[h] for h in COUNT_HEADERS] == [n for n, _ in COUNTER_COUNT_FIELDS]
+
+
+def test_batch_landing_prunes_day_folders(spark, small, scratch):
+    folder = os.path.join(scratch, "traffic")
+    files.land_batch(traffic.vehicle_traffic_per_minute(spark, small), "window_start", folder)
+    schema = ("__time timestamp, window_end timestamp, site_id string, direction_name string, class_name string, "
+              "avg_speed double, count_vol bigint, day string")
+    table = files.read_reporting_table(spark, folder, schema)
+    one_day = table.filter(F.col("day") == "2025-02-03")
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan and "2025-02-03" in plan
+    assert one_day.count() == traffic.vehicle_traffic_per_minute(spark, small).filter(
+        F.to_date("window_start") == "2025-02-03").count() > 0
+    assert table.count() == traffic.vehicle_traffic_per_minute(spark, small).count()
