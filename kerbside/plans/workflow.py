@@ -35,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbside.operators import steps as S
 from kerbside.session import shared_dir, use_utc
 from kerbside.sources import files, messages, topics
-from kerbside.sources.schemas import fields_from_declaration
+from kerbside.sources.schemas import ddl, fields_from_declaration
 
 STEP_TYPES = ("Filter", "Rename", "Drop", "Add", "Agg", "Join")
 
@@ -140,7 +140,7 @@ def read_source(spark: SparkSession, document: dict, stream: bool = False) -> Da
     if kind == "parquet":
         reader = spark.readStream if stream else spark.read
         if stream:
-            reader = reader.schema(_parquet_schema(spark, source))
+            reader = reader.schema(ddl(fields) if fields else _parquet_schema(spark, source))
         if source.get("name_filter"):
             reader = reader.option("pathGlobFilter", source["name_filter"])
         rows = reader.format("parquet").load(source["path"])
@@ -188,18 +188,27 @@ def start(spark: SparkSession, document: dict | str, lookups: dict[str, DataFram
           available_now: bool = False, source: DataFrame | None = None) -> StreamingQuery:
     """Start the workflow as a streaming query writing to its target.
 
-    Without an explicit output mode, aggregates emit each window once, after
-    the watermark passes its end (append mode).  ``available_now`` processes
-    what is there and stops, which suits scheduled runs; a later start resumes
-    from the checkpoint.
+    The target's ``outputMode`` defaults to append: aggregates emit each window
+    once, after the watermark passes its end.  An aggregate without a window
+    needs ``update`` (changed rows each batch) or ``complete``; a message-log
+    target then appends each batch's rows as messages, at least once, as a
+    Kafka topic would receive them.  ``trigger`` (such as ``"1 minute"``) sets a
+    processing-time trigger; ``available_now`` processes what is there and
+    stops, which suits scheduled runs.  A later start resumes from the checkpoint.
     """
     doc = load_workflow(document)
     df = build(spark, doc, stream=True, lookups=lookups, source=source)
     target = doc["workflow"].get("target") or {}
     kind = target.get("target_type", "kafka")
+    mode = target.get("outputMode", "append")
     checkpoint = checkpoint_location(spark, doc)
     if kind == "kafka":
         writer = topics.kafka_writer(messages.to_messages(df), target["broker"], target["topic"], checkpoint)
+    elif kind == "messages" and mode != "append":
+        folder, topic = target["path"], target["topic"]
+        writer = (messages.to_messages(df).writeStream
+                  .foreachBatch(lambda batch, _: topics.append_message_log(batch, folder, topic))
+                  .option("checkpointLocation", checkpoint))
     elif kind == "messages":
         writer = topics.message_log_writer(messages.to_messages(df), target["path"], target["topic"], checkpoint)
     elif kind == "parquet":
@@ -207,11 +216,14 @@ def start(spark: SparkSession, document: dict | str, lookups: dict[str, DataFram
                   .option("checkpointLocation", checkpoint))
     else:
         raise ValueError(f"unknown target_type {kind!r}")
-    writer = writer.outputMode("append")
+    writer = writer.outputMode(mode)
     app_name = (doc.get("execution") or {}).get("app_name")
     if app_name:
         writer = writer.queryName(app_name)
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif target.get("trigger"):
+        writer = writer.trigger(processingTime=target["trigger"])
     return writer.start()
 
 

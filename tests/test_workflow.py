@@ -203,3 +203,22 @@ def test_command_line_runs_a_job_and_a_workflow(spark, small, scratch):
     assert main(["workflow", path]) == 0
     sent = topics.read_message_log(spark, os.path.join(scratch, "kv"), "kv.reshaped").collect()
     assert sent and all(set(json.loads(m.msg_value)) <= {"k1", "k2new", "k4", "k5", "k1added"} for m in sent)
+
+
+def test_unwindowed_stream_aggregate_publishes_changed_rows(spark, small, scratch):
+    source = {"source_type": "messages", "path": small, "name_filter": "feed_messages.parquet", "topic": "pvr.live"}
+    target = {"target_type": "messages", "path": os.path.join(scratch, "out"), "topic": "speeds",
+              "outputMode": "update", "checkpointLocation": os.path.join(scratch, "ckpt")}
+    doc = _doc([_op("1", "Filter", [{"expr": "headway >= 0"}]),
+                _op("2", "Agg", {"groupByCols": ["upper(class_name) as class_name_up", "direction_name as compass_bearing"],
+                                 "aggCols": ["avg(speed) as avg_speed"]})],
+               schema=[{"name": n, "datatype": t} for n, t in PASSAGE_FIELDS], source=source, target=target)
+    workflow.start(spark, doc, available_now=True).awaitTermination()
+    sent = topics.read_message_log(spark, os.path.join(scratch, "out"), "speeds").collect()
+    batch = {(r.class_name_up, r.compass_bearing): r.avg_speed for r in workflow.build(spark, doc).collect()}
+    latest = {}
+    for m in sent:
+        payload = json.loads(m.msg_value)
+        latest[(payload.get("class_name_up"), payload.get("compass_bearing"))] = payload.get("avg_speed")
+    assert latest.keys() == batch.keys()
+    assert all(abs(latest[k] - batch[k]) < 1e-9 for k in batch if batch[k] is not None)
