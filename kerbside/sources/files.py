@@ -78,12 +78,13 @@ def reporting_table_writer(df: DataFrame, folder: str, checkpoint: str) -> DataS
 def land_batch(df: DataFrame, time_col: str, folder: str, mode: str = "append") -> None:
     """Land a batch result in a reporting table: ``__time`` replaces ``time_col``, partitioned by day.
 
-    Rows of one day are grouped into the same files first, so each day folder
-    gets a few large files rather than one small file per task.
+    Every task writes the days it holds, sorted within the task so it keeps
+    one file open at a time; no shuffle gathers a day into one task, however
+    large the day is.
     """
     indexed = with_time_index(df, time_col)
     rest = [c for c in indexed.columns if c not in ("__time", "day", time_col)]
-    ordered = indexed.select("__time", "day", *rest).repartition("day")
+    ordered = indexed.select("__time", "day", *rest).sortWithinPartitions("day")
     ordered.write.mode(mode).partitionBy("day").parquet(folder)
 
 
