@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbside.operators.lookup import BROADCAST_ROW_LIMIT, lookup_join
 
@@ -59,8 +60,13 @@ def window_aggregate(df: DataFrame, time_col: str, duration: str, keys: list[str
 
     Spark aggregates partially before the shuffle, so a hot key costs one
     partial row per task instead of all its rows in one task.
+
+    A time column holding an earlier step's ``window`` struct aggregates those
+    windows into larger ones; the earlier watermark carries through the
+    struct, so no second watermark is set (on a stream, one set on a derived
+    column would hold every window back).
     """
-    if watermark_col:
+    if watermark_col and not isinstance(df.schema[watermark_col].dataType, StructType):
         df = df.withWatermark(watermark_col, watermark_delay or "0 seconds")
     df = df.filter(F.col(time_col).isNotNull())
     window = F.window(F.col(time_col), duration, slide) if slide else F.window(F.col(time_col), duration)

@@ -222,3 +222,19 @@ def test_unwindowed_stream_aggregate_publishes_changed_rows(spark, small, scratc
         latest[(payload.get("class_name_up"), payload.get("compass_bearing"))] = payload.get("avg_speed")
     assert latest.keys() == batch.keys()
     assert all(abs(latest[k] - batch[k]) < 1e-9 for k in batch if batch[k] is not None)
+
+
+def test_chained_window_aggregates_on_a_stream(spark, small, scratch):
+    source = {"source_type": "messages", "path": small, "name_filter": "feed_messages.parquet", "topic": "pvr.live"}
+    target = {"target_type": "parquet", "path": os.path.join(scratch, "out"), "checkpointLocation": os.path.join(scratch, "c")}
+    doc = recipes.vehicle_traffic(source=source, target=target)
+    doc["workflow"]["ops"].append({"ops_order": "5", "ops_type": "Agg", "params_agg": {
+        "WatermarkColumn": "window", "WatermarkDelayThreshold": "1 second", "WindowTimeColumn": "window",
+        "WindowDuration": "1 hour", "groupByCols": ["site_id"], "aggCols": ["sum(count_vol) as vehicles"]}})
+    workflow.start(spark, doc, available_now=True).awaitTermination()
+    streamed = {(r.window.start, r.site_id): r.vehicles for r in spark.read.parquet(os.path.join(scratch, "out")).collect()}
+    batch = {(r.window.start, r.site_id): r.vehicles for r in workflow.build(spark, doc).collect()}
+    assert streamed and set(streamed) <= set(batch)
+    assert all(batch[k] == v for k, v in streamed.items())
+    # every hour closed by the watermark is emitted: all but the last hours of the data
+    assert len(streamed) >= len(batch) - 3 * len({s for _, s in batch})
