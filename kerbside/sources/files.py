@@ -80,12 +80,16 @@ def land_batch(df: DataFrame, time_col: str, folder: str, mode: str = "append")
 
     Every task writes the days it holds, sorted within the task so it keeps
     one file open at a time; no shuffle gathers a day into one task, however
-    large the day is.
+    large the day is.  With ``mode="overwrite"`` only the days present in the
+    result are replaced, so re-running a day's job after a failure is safe.
     """
     indexed = with_time_index(df, time_col)
     rest = [c for c in indexed.columns if c not in ("__time", "day", time_col)]
     ordered = indexed.select("__time", "day", *rest).sortWithinPartitions("day")
-    ordered.write.mode(mode).partitionBy("day").parquet(folder)
+    writer = ordered.write.mode(mode).partitionBy("day")
+    if mode == "overwrite":
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(folder)
 
 
 def read_reporting_table(spark: SparkSession, folder: str, schema: str) -> DataFrame:

@@ -113,3 +113,13 @@ def test_batch_landing_prunes_day_folders(spark, small, scratch):
     assert one_day.count() == traffic.vehicle_traffic_per_minute(spark, small).filter(
         F.to_date("window_start") == "2025-02-03").count() > 0
     assert table.count() == traffic.vehicle_traffic_per_minute(spark, small).count()
+
+
+def test_overwriting_a_landing_replaces_only_its_days(spark, small, scratch):
+    folder = os.path.join(scratch, "traffic")
+    minutes = traffic.vehicle_traffic_per_minute(spark, small)
+    files.land_batch(minutes, "window_start", folder)
+    one_day = minutes.filter(F.to_date("window_start") == "2025-02-03")
+    files.land_batch(one_day, "window_start", folder, mode="overwrite")
+    files.land_batch(one_day, "window_start", folder, mode="overwrite")
+    assert spark.read.parquet(folder).count() == minutes.count()
