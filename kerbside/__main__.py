@@ -63,6 +63,7 @@ def main(argv: list[str] | None = None) -> int:
     job.add_argument("output")
     job.add_argument("--partition-by", nargs="*", default=[])
     job.add_argument("--land-time", default=None, help="land as a day-partitioned reporting table on this column")
+    job.add_argument("--overwrite", action="store_true", help="with --land-time, replace the days the result holds")
     sub.add_parser("jobs", help="list the named jobs")
     rec = sub.add_parser("recipe", help="print a ready-made workflow document as JSON")
     rec.add_argument("name", choices=sorted(RECIPES))
@@ -88,7 +89,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.name!r}; see 'python -m kerbside jobs'")
     result = jobs[args.name](spark, args.folder)
     if args.land_time:
-        land_batch(result, args.land_time, args.output)
+        land_batch(result, args.land_time, args.output, mode="overwrite" if args.overwrite else "append")
         return 0
     writer = result.write.mode("errorifexists")
     if args.partition_by:
