@@ -12,7 +12,8 @@ A document is a dict (or a JSON file) laid out as::
                  "params_drop": [name, ...], "params_add": [{"new_name", "expr"}],
                  "params_agg": {"WatermarkColumn", "WatermarkDelayThreshold", "WindowTimeColumn",
                                 "WindowDuration", "WindowSlideDuration", "groupByCols", "aggCols"},
-                 "params_join": {"join_type", "join_to_csv_dataset", "join_expr"}}, ...],
+                 "params_join": {"join_type", "join_to_csv_dataset", "join_expr",
+                                 "lookup_schema" (optional DDL), "lookup_prefix" (optional)}}, ...],
         "target": {"target_type": "kafka" | "messages" | "parquet", "topic": ..., "broker": ...,
                    "path": ..., "checkpointLocation": ...}}}
 
@@ -79,13 +80,20 @@ def ordered_steps(document: dict) -> list[Step]:
     return sorted(out, key=lambda s: (s.order, s.position))
 
 
-def resolve_lookup(spark: SparkSession, dataset: str, lookups: dict[str, DataFrame] | None) -> DataFrame:
-    """A join's right side: a named DataFrame, a headed CSV (all text) or a Parquet table."""
+def resolve_lookup(spark: SparkSession, dataset: str, lookups: dict[str, DataFrame] | None,
+                   schema: str | None = None, prefix: str | None = None) -> DataFrame:
+    """A join's right side: a named DataFrame, a headed CSV or a Parquet table.
+
+    A CSV lookup is all text unless ``schema`` (Spark DDL) types it; ``prefix``
+    goes before every lookup column so its names cannot clash with the stream's.
+    """
     if lookups and dataset in lookups:
-        return lookups[dataset]
-    if dataset.lower().endswith(".csv"):
-        return files.read_lookup_csv(spark, dataset)
-    return spark.read.parquet(dataset)
+        lookup = lookups[dataset]
+    elif dataset.lower().endswith(".csv"):
+        return files.read_lookup_csv(spark, dataset, schema=schema, prefix=prefix)
+    else:
+        lookup = spark.read.parquet(dataset)
+    return lookup.toDF(*[prefix + c for c in lookup.columns]) if prefix else lookup
 
 
 def apply_step(df: DataFrame, step: Step, spark: SparkSession | None = None,
@@ -111,7 +119,8 @@ def apply_step(df: DataFrame, step: Step, spark: SparkSession | None = None,
             watermark_delay=p.get("WatermarkDelayThreshold"))
     if step.kind == "Join":
         session = spark or df.sparkSession
-        lookup = resolve_lookup(session, p["join_to_csv_dataset"], lookups)
+        lookup = resolve_lookup(session, p["join_to_csv_dataset"], lookups,
+                                schema=p.get("lookup_schema"), prefix=p.get("lookup_prefix"))
         return S.join_lookup(df, lookup, p["join_expr"], p.get("join_type", "left_outer"))
     raise ValueError(f"{step.label}: unknown step")
 

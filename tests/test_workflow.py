@@ -238,3 +238,18 @@ def test_chained_window_aggregates_on_a_stream(spark, small, scratch):
     assert all(batch[k] == v for k, v in streamed.items())
     # every hour closed by the watermark is emitted: all but the last hours of the data
     assert len(streamed) >= len(batch) - 3 * len({s for _, s in batch})
+
+
+def test_join_step_types_and_prefixes_a_csv_lookup(spark, scratch):
+    path = os.path.join(scratch, "sensors.csv")
+    with open(path, "w") as handle:
+        # made-up sensor lookup whose column name clashes with the stream's
+        handle.write("siteident,locname,lat,lon\n1157,Station Rd,53.09,-1.79\n")
+    rows = spark.createDataFrame([("1157", "Old name")], "cosit string, locname string")
+    doc = _doc([_op("1", "Join", {"join_type": "left_outer", "join_to_csv_dataset": path,
+                                  "join_expr": "cosit = s_siteident", "lookup_prefix": "s_",
+                                  "lookup_schema": "siteident string, locname string, lat double, lon double"})])
+    out = workflow.build(spark, doc, source=rows)
+    assert out.columns == ["cosit", "locname", "s_siteident", "s_locname", "s_lat", "s_lon"]
+    row = out.first()
+    assert (row.locname, row.s_locname, row.s_lat) == ("Old name", "Station Rd", 53.09)
