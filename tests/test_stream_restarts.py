@@ -128,3 +128,21 @@ def test_lateness_and_restart_across_three_runs(spark, scratch):
         emitted.append(sorted((r.window.start.strftime("%H:%M"), r.n) for r in out.collect()) if out else [])
     assert emitted == [[("10:00", 2)], [("10:00", 2)], [("10:00", 2), ("10:01", 2)]]
     assert dropped == [0, 1, 0]
+
+
+def test_relay_and_journey_streams_resume_without_loss_or_repeat(spark, small, scratch):
+    log = spark.read.parquet(os.path.join(small, "feed_messages.parquet"))
+    source = os.path.join(scratch, "log")
+    os.makedirs(source)
+    paths = spark.read.parquet(os.path.join(small, "route_paths.parquet"))
+    f = JobFolders(os.path.join(scratch, "job"))
+    for i, (staged, final) in enumerate(_split_copy(spark, log, scratch, source, "feed_messages", 3)):
+        os.link(staged, final)
+        os.utime(final, (1_000_000 + i, 1_000_000 + i))
+        run_until_caught_up(pipelines.relay(spark, source, "pvr.live", f.topic("copy"), "pvr.copy", f.checkpoint("relay")))
+        run_until_caught_up(pipelines.journey_enrichment(spark, source, paths, f.topic("jt"), f.checkpoint("jt")))
+    copied = sorted((m.msg_key or "", m.msg_value or "") for m in pipelines.read_topic(spark, f.topic("copy")).collect())
+    original = sorted((m.msg_key or "", m.msg_value or "") for m in log.filter(F.col("topic") == "pvr.live").collect())
+    assert copied == original
+    enriched = messages.decode_json(pipelines.read_topic(spark, f.topic("jt")), jobs.ENRICHED_JOURNEY_FIELDS)
+    assert normalise(map(tuple, enriched.collect())) == normalise(map(tuple, jobs.journey_stream_enrich(spark, small).collect()))
