@@ -2,7 +2,7 @@
 
 A document is a dict (or a JSON file) laid out as::
 
-    {"id": "...", "config": {...descriptive...}, "execution": {"app_name": "..."},
+    {"id": "...", "config": {...descriptive...}, "execution": {"app_name": "...", "sql_ansi": true},
      "workflow": {
         "source": {"source_type": "kafka" | "messages" | "parquet", "topic": "a,b",
                    "broker": ..., "path": ..., "name_filter": ..., "startingOffsets": "earliest",
@@ -181,10 +181,23 @@ def build(spark: SparkSession, document: dict | str, stream: bool = False,
     """
     use_utc(spark)
     doc = load_workflow(document)
+    apply_execution_settings(spark, doc)
     df = source if source is not None else read_source(spark, doc, stream)
     return apply_steps(df, ordered_steps(doc), spark, lookups)
 
 
+def apply_execution_settings(spark: SparkSession, document: dict) -> None:
+    """Session settings a document asks for in ``execution``.
+
+    ``sql_ansi: false`` runs the document's expressions without ANSI mode, so
+    documents written for older Spark (``to_timestamp`` or ``CAST`` on bad
+    text giving null) keep working; the setting applies to the session.
+    """
+    execution = document.get("execution") or {}
+    if "sql_ansi" in execution:
+        spark.conf.set("spark.sql.ansi.enabled", "true" if execution["sql_ansi"] else "false")
+
+
 def checkpoint_location(spark: SparkSession, document: dict) -> str:
     """The target's checkpoint folder; by default one folder per workflow id under the shared folder."""
     target = document["workflow"].get("target") or {}
