@@ -50,3 +50,15 @@ def run_until_caught_up(writer: DataStreamWriter, timeout_s: float | None = None
     if query.exception():
         raise query.exception()
     return query
+
+
+def progress_summary(query: StreamingQuery) -> dict:
+    """Totals over a query's recent progress reports: batches, input rows, and rows dropped as late.
+
+    ``late_rows`` is what the stateful operators discarded because their event
+    time window had closed (keep ``spark.sql.streaming.numRecentProgressUpdates``
+    above the number of batches to total a whole run).
+    """
+    reports = query.recentProgress
+    late = sum(op.get("numRowsDroppedByWatermark", 0) for p in reports for op in p.get("stateOperators") or [])
+    return {"batches": len(reports), "input_rows": sum(p.get("numInputRows", 0) for p in reports), "late_rows": late}

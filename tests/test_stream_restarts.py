@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbside.plans import counts
 from kerbside.sources import messages
 from kerbside.streaming import jobs, pipelines
-from kerbside.streaming.runs import JobFolders, run_until_caught_up
+from kerbside.streaming.runs import JobFolders, progress_summary, run_until_caught_up
 from tests.compare import normalise
 
 
@@ -122,8 +122,7 @@ def test_lateness_and_restart_across_three_runs(spark, scratch):
         topics.append_message_log(rows, log, "events")
         query = workflow.start(spark, doc, available_now=True)
         query.awaitTermination()
-        dropped.append(sum(p["stateOperators"][0].get("numRowsDroppedByWatermark", 0)
-                           for p in query.recentProgress if p.get("stateOperators")))
+        dropped.append(progress_summary(query)["late_rows"])
         out = spark.read.parquet(os.path.join(scratch, "out")) if os.path.exists(os.path.join(scratch, "out")) else None
         emitted.append(sorted((r.window.start.strftime("%H:%M"), r.n) for r in out.collect()) if out else [])
     assert emitted == [[("10:00", 2)], [("10:00", 2)], [("10:00", 2), ("10:01", 2)]]

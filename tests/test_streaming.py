@@ -10,7 +10,7 @@ from kerbside.plans.sql import result_sql
 from kerbside.sources import messages, topics
 from kerbside.sources.schemas import MESSAGE_LOG_FIELDS, ddl
 from kerbside.streaming import jobs, lateness, pipelines
-from kerbside.streaming.runs import JobFolders, run_until_caught_up
+from kerbside.streaming.runs import JobFolders, progress_summary, run_until_caught_up
 from tests.compare import assert_same
 
 JOBS = {
@@ -98,8 +98,7 @@ def test_late_drop_rule_matches_a_real_stream(spark, scratch):
     f = JobFolders(os.path.join(scratch, "job"))
     query = run_until_caught_up(pipelines.vehicle_traffic(spark, source, f.topic("t"), f.checkpoint("t"),
                                                           max_files_per_trigger=1))
-    dropped = sum(p["stateOperators"][0].get("numRowsDroppedByWatermark", 0)
-                  for p in query.recentProgress if p.get("stateOperators"))
+    dropped = progress_summary(query)["late_rows"]
     predicted = lateness.late_drops(spark.read.parquet(source), trigger_seconds=60).collect()
     assert dropped == 1
     assert [(r.window_start, r.late_messages, r.messages) for r in predicted] == [(datetime(2025, 2, 3, 10, 0), 1, 3)]
