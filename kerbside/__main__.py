@@ -51,6 +51,7 @@ def named_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run the command line; returns the exit status."""
     parser = argparse.ArgumentParser(prog="kerbside")
     sub = parser.add_subparsers(dest="command", required=True)
     wf = sub.add_parser("workflow", help="run a workflow document")

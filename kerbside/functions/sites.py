@@ -69,20 +69,25 @@ def recode_lane_sql(col: str) -> str:
 
 
 def bare_site(col: str) -> Column:
+    """Column: a passage site id without one leading apostrophe and its leading zeros."""
     return F.expr(bare_site_sql(col))
 
 
 def counter_site(col: str) -> Column:
+    """Column: a counter id without its spreadsheet wrapper and leading zeros."""
     return F.expr(counter_site_sql(col))
 
 
 def device_site(col: str) -> Column:
+    """Column: a device id without its spreadsheet wrapper and the device prefix."""
     return F.expr(device_site_sql(col))
 
 
 def recode_class(col: str) -> Column:
+    """Column: the reported vehicle class for a class name (exact match, else Others)."""
     return F.expr(recode_class_sql(col))
 
 
 def recode_lane(col: str) -> Column:
+    """Column: SB_1, SB_2 or Others for a device lane description (exact match)."""
     return F.expr(recode_lane_sql(col))

@@ -47,6 +47,7 @@ def _positive(enriched: DataFrame) -> DataFrame:
 
 
 def exact_route_percentiles(enriched: DataFrame, percents: list[int] = QUARTILE_PERCENTS) -> DataFrame:
+    """Exact percentiles of positive journey times per route: ``route, p<N>...``."""
     return exact_percentiles(_positive(enriched), ["route"], "jt_secs", percents)
 
 

@@ -11,8 +11,10 @@ from importlib import resources
 
 
 def result_sql(name: str) -> str:
+    """The SQL statement of what job ``name`` returns."""
     return resources.files("kerbside.plans").joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
 def available() -> list[str]:
+    """Names of the jobs that have an SQL statement."""
     return sorted(p.name[:-4] for p in resources.files("kerbside.plans").iterdir() if p.name.endswith(".sql"))

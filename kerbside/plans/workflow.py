@@ -98,6 +98,7 @@ def resolve_lookup(spark: SparkSession, dataset: str, lookups: dict[str, DataFra
 
 def apply_step(df: DataFrame, step: Step, spark: SparkSession | None = None,
                lookups: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Apply one step to a table or stream."""
     p = step.params
     if step.kind == "Filter":
         return S.filter_rows(df, [item["expr"] for item in p])
@@ -134,6 +135,7 @@ def apply_steps(df: DataFrame, steps: list[Step], spark: SparkSession | None = N
 
 
 def declared_fields(document: dict) -> list[tuple[str, str]]:
+    """The source schema a document declares, as ``(name, type)`` pairs."""
     return fields_from_declaration(document["workflow"]["source"].get("schema") or [])
 
 

@@ -99,6 +99,7 @@ MESSAGE_LOG_FIELDS = [
 
 
 def quote_name(name: str) -> str:
+    """A column name quoted for Spark SQL and DDL."""
     return "`" + name.replace("`", "``") + "`"
 
 
@@ -108,6 +109,7 @@ def ddl(fields: list[tuple[str, str]]) -> str:
 
 
 def struct_type(fields: list[tuple[str, str]]) -> StructType:
+    """The Spark struct type of ``(name, type)`` pairs."""
     return StructType.fromDDL(ddl(fields))
 
 

@@ -40,6 +40,7 @@ def kafka_read_options(broker: str, topics: str | list[str], starting_offsets: s
 
 
 def kafka_write_options(broker: str, topic: str) -> dict:
+    """Writer options for one Kafka topic."""
     return {"kafka.bootstrap.servers": broker, "topic": topic}
 
 
