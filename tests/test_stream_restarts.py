@@ -145,3 +145,18 @@ def test_relay_and_journey_streams_resume_without_loss_or_repeat(spark, small, s
     assert copied == original
     enriched = messages.decode_json(pipelines.read_topic(spark, f.topic("jt")), jobs.ENRICHED_JOURNEY_FIELDS)
     assert normalise(map(tuple, enriched.collect())) == normalise(map(tuple, jobs.journey_stream_enrich(spark, small).collect()))
+
+
+def test_enriched_journeys_land_by_reading_time(spark, small, scratch):
+    f = JobFolders(os.path.join(scratch, "job"))
+    paths = spark.read.parquet(os.path.join(small, "route_paths.parquet"))
+    run_until_caught_up(pipelines.journey_enrichment(spark, small, paths, f.topic("jt"), f.checkpoint("jt"),
+                                                     name_filter="feed_messages.parquet"))
+    run_until_caught_up(pipelines.land_reporting_table(spark, f.topic("jt"), "journeys.enriched",
+                                                       jobs.ENRICHED_JOURNEY_FIELDS, "datetime", f.table("t"),
+                                                       f.checkpoint("land")))
+    table = spark.read.parquet(f.table("t"))
+    enriched = messages.decode_json(pipelines.read_topic(spark, f.topic("jt")), jobs.ENRICHED_JOURNEY_FIELDS)
+    assert table.count() == enriched.count() > 0
+    assert table.columns[:1] == ["__time"] and "datetime" not in table.columns
+    assert table.filter(F.date_format("__time", "yyyy-MM-dd") != F.col("day")).count() == 0
