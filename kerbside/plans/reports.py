@@ -18,8 +18,16 @@ from kerbside.sources import messages
 from kerbside.sources.tables import read_table
 
 
+def per_minute_rows(minutes: DataFrame) -> DataFrame:
+    """Per-minute traffic rows, whether computed (``window_start``) or read from the landed table (``__time``)."""
+    if "__time" in minutes.columns and "window_start" not in minutes.columns:
+        return minutes.withColumnRenamed("__time", "window_start")
+    return minutes
+
+
 def speed_count_series_from(minutes: DataFrame) -> DataFrame:
-    """The dashboard's per-minute speed and count series from per-minute traffic rows."""
+    """The dashboard's per-minute speed and count series from per-minute traffic rows or the landed table."""
+    minutes = per_minute_rows(minutes)
     return minutes.select(F.col("window_start").alias("time"), "class_name", "direction_name", "site_id",
                           "avg_speed", "count_vol")
 
@@ -31,7 +39,7 @@ def speed_count_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def _daily_speed(minutes: DataFrame, keys: list[str]) -> DataFrame:
     timed = F.col("avg_speed").isNotNull()
-    return minutes.groupBy(day_start("window_start").alias("dt"), *keys).agg(
+    return per_minute_rows(minutes).groupBy(day_start("window_start").alias("dt"), *keys).agg(
         F.try_divide(F.sum(F.when(timed, F.col("avg_speed") * F.col("count_vol"))),
                      F.sum(F.when(timed, F.col("count_vol")))).alias("avg_speed"),
         F.sum("count_vol").alias("cnt"))

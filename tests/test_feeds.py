@@ -59,3 +59,16 @@ def test_traffic_messages_round_trip(spark, small):
     back = reports.traffic_from_messages(rows)
     direct = reports.traffic.vehicle_traffic_per_minute(spark, small)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, direct.collect()), key=str)
+
+
+def test_reports_read_the_landed_table(spark, small, scratch):
+    from kerbside.sources.files import land_batch
+    minutes = reports.traffic.vehicle_traffic_per_minute(spark, small)
+    folder = os.path.join(scratch, "landed")
+    land_batch(minutes, "window_start", folder)
+    landed = spark.read.parquet(folder)
+    for build in (reports.same_weekday_speed_from, reports.same_weekday_speed_per_site_from,
+                  reports.speed_count_series_from):
+        a = sorted(map(str, build(landed).collect()))
+        b = sorted(map(str, build(minutes).collect()))
+        assert a == b and a
