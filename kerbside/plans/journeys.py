@@ -205,8 +205,6 @@ def journey_time_reliability(spark: SparkSession, folder: str) -> DataFrame:
     enriched = journey_times_enrich(spark, folder).filter(F.col("datetime").isNotNull())
     hourly = enriched.select("route", F.hour("datetime").alias("hour"), "jt_secs")
     positive = hourly.filter(F.col("jt_secs") > 0)
-    stats = exact_percentiles(positive, ["route", "hour"], "jt_secs", [50, 95])
-    counted = positive.groupBy("route", "hour").agg(F.count(F.lit(1)).alias("readings"))
-    out = counted.join(stats, ["route", "hour"], "inner")
-    return out.select("route", "hour", "readings", "p50", "p95",
+    stats = exact_percentiles(positive, ["route", "hour"], "jt_secs", [50, 95], count_name="readings")
+    return stats.select("route", "hour", "readings", "p50", "p95",
                       F.try_divide(F.col("p95") - F.col("p50"), F.col("p50")).alias("buffer_index"))
