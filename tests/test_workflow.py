@@ -273,3 +273,13 @@ def test_documents_written_for_lenient_sql_run_with_ansi_off(spark, small):
         assert rows.filter("date IS NULL").count() > 0 and rows.filter("date IS NOT NULL").count() > 0
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_kafka_source_reaches_spark_and_names_the_missing_connector(spark):
+    try:
+        topics.read_kafka(spark, "localhost:9", "pvr.live", stream=True)
+    except Exception as error:
+        assert "kafka" in str(error).lower()
+    else:
+        # the connector is on the classpath: the stream is defined but not started
+        pass
