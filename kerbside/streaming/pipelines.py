@@ -1,12 +1,12 @@
 """The traffic pipelines as resumable streams.
 
-Each ``start_*`` function wires sources, steps and a sink into a
-``DataStreamWriter`` (not yet started) so the caller chooses the trigger:
-continuous micro-batches in production, ``availableNow`` for scheduled runs
-and tests.  Sources are topics: Kafka when a broker is configured, or message
-logs (Parquet files with the message columns) tracked file by file in the
-checkpoint.  Lookups are batch tables joined to the stream with a
-size-checked broadcast.
+Each function wires sources, steps and a sink into a ``DataStreamWriter``
+(not yet started), so the caller chooses the trigger: continuous
+micro-batches in production, ``availableNow`` for scheduled runs and tests.
+Topics here are message logs (Parquet files with the message columns), which
+a stream tracks file by file in its checkpoint; the same steps run over Kafka
+through a workflow document (:func:`kerbside.plans.workflow.start`).  Lookups
+are batch tables joined to the stream with a size-checked broadcast.
 """
 
 from __future__ import annotations
