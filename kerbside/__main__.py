@@ -15,6 +15,7 @@ that time column and partitioned by day.
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import sys
 
@@ -43,9 +44,11 @@ def named_jobs() -> dict:
     for module in (traffic, counts, journeys, feeds, reports, stream_jobs, lateness):
         for name in dir(module):
             job = getattr(module, name)
-            code = getattr(job, "__code__", None)
-            if (callable(job) and getattr(job, "__module__", "") == module.__name__ and not name.startswith("_")
-                    and code is not None and code.co_varnames[:2] == ("spark", "folder")):
+            if name.startswith("_") or not callable(job) or getattr(job, "__module__", "") != module.__name__:
+                continue
+            params = list(inspect.signature(job).parameters.values())
+            if ([p.name for p in params[:2]] == ["spark", "folder"]
+                    and all(p.default is not inspect.Parameter.empty for p in params[2:])):
                 out[name] = job
     return out
 
