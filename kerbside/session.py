@@ -64,20 +64,30 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    A local session without the setting gets a fresh folder; a cluster session
-    without it is an error, since a machine-local folder would not survive the
-    loss of an executor.
+    A local session without the setting gets a fresh folder, registered as
+    its context's checkpoint folder (the setting itself cannot change at
+    runtime); a cluster session without it is an error, since a machine-local
+    folder would not survive the loss of an executor.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    current = _context_checkpoint_dir(spark)
+    if current:
+        return current.rstrip("/")
     master = spark.conf.get("spark.master", "")
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running streaming jobs")
     folder = tempfile.mkdtemp(prefix="kerbside-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     _set_context_checkpoint_dir(spark, folder)
-    return folder
+    return _context_checkpoint_dir(spark) or folder
+
+
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None  # a remote session has no local context
 
 
 def _set_context_checkpoint_dir(spark: SparkSession, folder: str) -> None:

@@ -123,3 +123,23 @@ def test_overwriting_a_landing_replaces_only_its_days(spark, small, scratch):
     files.land_batch(one_day, "window_start", folder, mode="overwrite")
     files.land_batch(one_day, "window_start", folder, mode="overwrite")
     assert spark.read.parquet(folder).count() == minutes.count()
+
+
+def test_local_session_without_a_checkpoint_setting_gets_its_own_folder(scratch):
+    import subprocess
+    import sys
+    conf_dir = os.path.join(scratch, "conf")
+    os.makedirs(conf_dir)
+    script = (
+        "from kerbside.session import build_session, materialize, shared_dir\n"
+        "spark = build_session(master='local[1]')\n"
+        "assert spark.conf.get('spark.checkpoint.dir', None) is None\n"
+        "folder = shared_dir(spark)\n"
+        "assert folder == shared_dir(spark)\n"
+        "print(materialize(spark.range(3)).count())\n"
+    )
+    env = dict(os.environ, SPARK_CONF_DIR=conf_dir,
+               PYTHONPATH=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    out = subprocess.run([sys.executable, "-c", script], env=env, capture_output=True, text=True, timeout=300)
+    assert out.returncode == 0, out.stderr[-2000:]
+    assert out.stdout.strip().splitlines()[-1] == "3"
