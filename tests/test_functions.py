@@ -119,3 +119,21 @@ def test_lookups_over_the_broadcast_limit_join_by_shuffle_with_the_same_rows(spa
     a = rows_at_latest(minutes, ["site_id"], "window_start", by_day=True)
     b = rows_at_latest(minutes, ["site_id"], "window_start", by_day=True, limit=0)
     assert sorted(map(str, a.collect())) == sorted(map(str, b.collect())) and a.count() > 0
+
+
+def test_sheet_unpivot_handles_footers_blank_cells_and_other_headers(spark):
+    from kerbside.operators.reshape import unpivot_sheets
+    # a made-up sheet: a notes column, an impossible day, a footer and a row without a time
+    rows = [
+        ("R9", 0, ["time", "Mon 03/02/25", "Notes", "Sun 30/02/25", "Tue 04/02/99"]),
+        ("R9", 1, ["00:00:00", "00:01:10", "x", "00:02:00", "-"]),
+        ("R9", 2, ["00:15:00", None, "y", "00:03:00", "00:04:00"]),
+        ("R9", 97, ["", "Source: loop survey", None, None, None]),
+        ("R9", 98, [None, None, None, None, None]),
+    ]
+    df = spark.createDataFrame(rows, "sheet_route string, row_no int, cells array<string>")
+    got = sorted(tuple(r) for r in unpivot_sheets(df).collect())
+    assert got == [
+        ("00:00:00", "2025-02-03", "00:01:10", "R9"), ("00:00:00", "2099-02-04", "00:00:00", "R9"),
+        ("00:15:00", "2025-02-03", "", "R9"), ("00:15:00", "2099-02-04", "00:04:00", "R9"),
+    ]
