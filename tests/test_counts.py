@@ -40,3 +40,22 @@ def test_device_site_keeps_inner_zeros_and_lane_codes(spark):
     got = [(r.cosit, r.lane_description) for r in counts.normalise_device(df).collect()]
     assert got == [("207041", "SB_1"), ("100203", "SB_2"), ("207041", "Others"), ("207041", "Others"),
                    ("207041", "Others")]
+
+
+def test_feed_gaps_count_each_interval_once(spark, scratch):
+    import os
+
+    from kerbside.sources.schemas import COUNTER_COUNT_FIELDS, DEVICE_COUNT_FIELDS, ddl
+    # made-up counts: one site, two lanes in one interval, a re-sent row, another interval, an unreadable time
+    base = {n: None for n, _ in COUNTER_COUNT_FIELDS}
+    rows = []
+    for date, lane in [("2025-02-03 10:00:00", "Channel 1"), ("2025-02-03 10:00:00", "Channel 2"),
+                       ("2025-02-03 10:00:00", "Channel 2"), ("2025-02-03 10:05:00", "Channel 1"), ("n/a", "Channel 1")]:
+        row = dict(base, date=date, cosit='="000000001157"', lane_description=lane, volume=3)
+        rows.append(tuple(row[n] for n, _ in COUNTER_COUNT_FIELDS))
+    folder = os.path.join(scratch, "tables")
+    spark.createDataFrame(rows, ddl(COUNTER_COUNT_FIELDS)).write.parquet(os.path.join(folder, "counter_counts.parquet"))
+    spark.createDataFrame([], ddl(DEVICE_COUNT_FIELDS)).write.parquet(os.path.join(folder, "device_counts.parquet"))
+    got = [tuple(r) for r in counts.site_feed_gaps(spark, folder).collect()]
+    from datetime import datetime
+    assert got == [("1157", datetime(2025, 2, 3), 2, 286, 4)]
