@@ -59,3 +59,10 @@ def test_feed_gaps_count_each_interval_once(spark, scratch):
     got = [tuple(r) for r in counts.site_feed_gaps(spark, folder).collect()]
     from datetime import datetime
     assert got == [("1157", datetime(2025, 2, 3), 2, 286, 4)]
+
+
+def test_shares_sum_to_one_per_site_and_day(spark, medium):
+    from pyspark.sql import functions as F
+    for df, key in ((counts.lane_balance(spark, medium), "cosit"), (counts.counter_class_mix(spark, medium), "site")):
+        sums = df.filter(F.col("share").isNotNull()).groupBy(key, "dt").agg(F.sum("share").alias("s"))
+        assert sums.filter(F.abs(F.col("s") - 1.0) > 1e-9).count() == 0 and sums.count() > 0
