@@ -70,3 +70,19 @@ def test_journey_time_breakdown_pivots_the_same_weekday_rows(spark, medium):
             expected = cells.get((row.route, label))
             got = row[label]
             assert (got is None and expected is None) or abs(got - expected) < 1e-9
+
+
+def test_enrichment_matches_routes_exactly_and_reads_durations(spark):
+    # made-up readings and paths: a trailing space, a route with two paths, odd durations
+    rows = spark.createDataFrame([
+        ("08:00:00", "2025-02-03", "00:05:10", "R1"), ("08:00:00", "2025-02-03", "24:00:00", "R1 "),
+        ("08:15:00", "2025-02-03", "", "R2"), ("08:30:00", None, None, "R2"),
+    ], "time string, date string, jt string, route string")
+    paths = spark.createDataFrame([("R1", "[[1.0, 2.0]]"), ("R2", "[[3.0, 4.0]]"), ("R2", "[[5.0, 6.0]]")],
+                                  "routename string, coord string")
+    got = sorted((r.route, r.jt_secs, r.coord, r.datetime is None) for r in journeys.enrich_journeys(rows, paths).collect())
+    assert got == [
+        ("R1", 310, "[[1.0, 2.0]]", False), ("R1 ", None, None, False),
+        ("R2", None, "[[3.0, 4.0]]", False), ("R2", None, "[[3.0, 4.0]]", True),
+        ("R2", None, "[[5.0, 6.0]]", False), ("R2", None, "[[5.0, 6.0]]", True),
+    ]
