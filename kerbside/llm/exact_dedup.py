@@ -102,10 +102,10 @@ def duplicate_groups(documents: DataFrame) -> DataFrame:
     Texts are equal when they agree without white space.  The document with
     the most characters, then the smallest ``doc_id``, stays.  A null text is
     empty.  Rows that repeat a ``doc_id`` are members like any other, and all
-    rows of the ``doc_id`` that stays are kept.
+    rows of the ``doc_id`` that stays are kept.  Rows without one are left out.
     """
     text = F.coalesce("text", F.lit(""))
-    source = documents.select(F.col("doc_id").cast("long"), text.cast("binary").alias("text"), F.char_length(text).cast("long").alias("points"))
+    source = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text.cast("binary").alias("text"), F.char_length(text).cast("long").alias("points"))
     measured = stored(source.mapInArrow(_measure, "doc_id long, points long, print long, length long, text_sha256 string"), "fingerprints")
     key = ["print", "length"]
     first = F.min(F.struct((-F.col("points")).alias("points"), "doc_id"))

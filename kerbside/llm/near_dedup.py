@@ -209,10 +209,11 @@ def near_duplicate_groups(documents: DataFrame, similarity: int = SIMILARITY) ->
     ``similarity`` per cent of the shingles they have together; ``component_id`` is the smallest ``doc_id``
     that links lead to, and that document is kept.  Null and empty texts have
     no shingles and are linked with nothing.  Documents with equal sets count
-    as one during the search, so thousands of copies cost as much as one.
+    as one during the search, so thousands of copies cost as much as one.  Rows
+    without a ``doc_id`` are left out.
     """
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    source = documents.select(F.col("doc_id").cast("long"), text.alias("text"))
+    source = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text.alias("text"))
     measured = stored(source.mapInArrow(_signatures, "doc_id long, n_shingles long, print_a long, print_b long, minima binary"), "signatures")
     key = ["print_a", "print_b", "n_shingles"]
     classes = stored(
