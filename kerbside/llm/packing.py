@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm.tables import spans_for, stored, with_running_total
-from kerbside.llm.wordpieces import blocks, piece_table, tokenizer_path
+from kerbside.llm.wordpieces import piece_table, tokenizer_path
 from kerbside.sources.tables import read_table
 
 CAPACITY = 2048
 END_ID = 1
+# Pieces that a task hands back at once
+BATCH_PIECES = 1000
 
 
 def token_pieces(documents: DataFrame, path: str | None = None, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
@@ -35,29 +37,31 @@ def token_pieces(documents: DataFrame, path: str | None = None, capacity: int =
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, end = piece_table(tokenizer_path(path)), end_id.to_bytes(4, "little")
+        pieces, end = piece_table(tokenizer_path(path)).__getitem__, end_id.to_bytes(4, "little")
         for batch in batches:
-            doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            done = 0
-            for block in blocks(texts):
-                split = [text.split() for text in block]
-                known = table.learn(set().union(*split))
-                rows = []
-                for doc_id, pretokens in zip(doc_ids[done:], split):
-                    ids = b"".join(map(known.__getitem__, pretokens)) + end
-                    rows += [(doc_id, at // 4, len(ids) // 4, ids[at:at + 4 * capacity]) for at in range(0, len(ids), 4 * capacity)]
-                done += len(block)
-                doc, start, total, piece = zip(*rows)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc, pa.int64()), pa.array(start, pa.int64()), pa.array([len(x) // 4 for x in piece], pa.int64()),
-                     pa.array(total, pa.int64()), pa.array(piece, pa.binary())],
-                    ["doc_id", "start", "length", "doc_tokens", "ids"])
+            rows = []
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                ids = b"".join(map(pieces, text.split())) + end
+                rows += [(doc_id, at // 4, len(ids) // 4, ids[at:at + 4 * capacity]) for at in range(0, len(ids), 4 * capacity)]
+                if len(rows) >= BATCH_PIECES:
+                    yield _pieces(rows)
+                    rows = []
+            if rows:
+                yield _pieces(rows)
 
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     return documents.select(F.col("doc_id").cast("long"), text.alias("text")).mapInArrow(
         cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
+def _pieces(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
+    doc, start, total, ids = zip(*rows)
+    long = pa.int64()
+    return pa.RecordBatch.from_arrays(
+        [pa.array(doc, long), pa.array(start, long), pa.array([len(x) // 4 for x in ids], long), pa.array(total, long), pa.array(ids, pa.binary())],
+        ["doc_id", "start", "length", "doc_tokens", "ids"])
+
+
 class Place(NamedTuple):
     """Places of one length in one pattern: ranks ``first`` to ``last`` of that length, ``each`` to a sequence."""
 

@@ -1,10 +1,10 @@
 """Exact token counts per document without building its token ids.
 
-Documents are taken in blocks.  A block's texts are split into pre-tokens, each
-distinct pre-token is counted once by the tokenizer, and these counts are
-joined to the pre-tokens of every document and summed.  The join stays inside
-the task: text is read once and nothing is shuffled, so a document or a word
-that is very common costs no more than any other.
+Texts are split into pre-tokens.  Each worker asks the tokenizer once for every
+distinct pre-token; the pieces found are joined to the pre-tokens of each
+document and summed.  The join stays inside the task: text is read once and
+nothing is shuffled, so a document or a word that is very common costs no more
+than any other.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm.wordpieces import blocks, piece_table, tokenizer_path
+from kerbside.llm.wordpieces import piece_table, tokenizer_path
 from kerbside.sources.tables import read_table
 
 CONTEXT = 2048
@@ -23,14 +23,8 @@ CONTEXT = 2048
 
 def count_tokens(texts: list[bytes], path: str) -> list[int]:
     """Tokens of each UTF-8 text."""
-    table, counts = piece_table(path), []
-    for block in blocks(texts):
-        split = [text.split() for text in block]
-        distinct = set().union(*split)
-        known = table.learn(distinct)
-        pieces = {x: len(known[x]) // 4 for x in distinct}
-        counts.extend(sum(map(pieces.__getitem__, pretokens)) for pretokens in split)
-    return counts
+    pieces = piece_table(path).__getitem__
+    return [sum(map(len, map(pieces, text.split()))) // 4 for text in texts]
 
 
 def token_counts(documents: DataFrame, path: str | None = None, limit: int = CONTEXT) -> DataFrame:

@@ -1,8 +1,8 @@
 """Token ids of text, looked up once per distinct pre-token.
 
 ASCII white space always ends a pre-token, so the tokens of a text are the
-tokens of its white-space separated pre-tokens in a row.  Each task keeps the
-ids of the pre-tokens it has met and hands only new ones to the tokenizer.
+tokens of its white-space separated pre-tokens in a row.  Each worker keeps the
+ids of the pre-tokens it has met and asks the tokenizer only for new ones.
 This holds for tokenizers that drop white space; one that keeps it in its
 tokens is refused.
 """
@@ -10,14 +10,13 @@ tokens is refused.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from array import array
 from functools import lru_cache
 
-import numpy as np
-
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # Bytes of pre-tokens remembered by one worker; each also costs about 150 bytes of its own
-REMEMBERED_BYTES = 8_000_000
+REMEMBERED_BYTES = 6_000_000
+MARKS = b".,;:!?"
 
 
 def tokenizer_path(path: str | None) -> str:
@@ -25,50 +24,50 @@ def tokenizer_path(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
 
 
-class PieceTable:
-    """Pre-token to token ids (as little-endian unsigned 32-bit bytes), filled as texts arrive."""
+class PieceTable(dict):
+    """UTF-8 pre-tokens to token ids (as unsigned 32-bit integers in bytes), filled as they are asked for."""
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
+        super().__init__()
+        self.size = 0
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        apart = [self._ids([x])[0] for x in ("a", "b", "a \n\t b")]
-        if apart[0] + apart[1] != apart[2]:
+        self.model = self.tokenizer.model
+        first, second = self.encode("ab"), self.encode("cd")
+        if first + second != self.encode("ab \n\t cd"):
             raise ValueError(f"{path} keeps white space in its tokens, so pre-tokens cannot be counted apart")
-        self.known: dict[bytes, bytes] = {}
-        self.size = 0
+        # where these hold, ASCII letters reach the model as they are, in lower case, and punctuation after a letter stands apart
+        self.plain = self.encode("AB") == first == self._from_model("ab")
+        self.marked = all(self.encode(f"ab{mark}") == first + self.encode(mark) for mark in MARKS.decode())
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.asarray(x.ids, dtype="<u4").tobytes() for x in encoded]
+    def encode(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def learn(self, pretokens: set[bytes]) -> dict[bytes, bytes]:
-        """A table that holds the ids of all ``pretokens``; new ones come from the tokenizer."""
+    def _from_model(self, word: str) -> bytes:
+        return array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
+
+    def __missing__(self, pretoken: bytes) -> bytes:
         if self.size > REMEMBERED_BYTES:
-            self.known, self.size = {}, 0
-        new = [x for x in pretokens if x not in self.known]
-        self.known.update(zip(new, self._ids([x.decode("utf-8", "replace") for x in new])))
-        self.size += sum(map(len, new))
-        return self.known
+            self.clear()
+            self.size = 0
+        if self.plain and pretoken.isalpha():
+            lower = pretoken.lower()
+            ids = self._from_model(lower.decode()) if lower == pretoken else self[lower]
+        else:
+            word = pretoken.rstrip(MARKS)
+            if self.marked and word != pretoken and word[-4:].decode("utf-8", "ignore")[-1:].isalpha():
+                ids = self[word] + self[pretoken[len(word):]]
+            else:
+                ids = self.encode(pretoken.decode("utf-8", "replace"))
+        self[pretoken] = ids
+        self.size += len(pretoken)
+        return ids
 
 
 @lru_cache(maxsize=2)
 def piece_table(path: str) -> PieceTable:
     """The worker's table for one tokenizer file, kept from task to task."""
     return PieceTable(path)
-
-
-def blocks(texts: list[bytes], limit: int = 8_000_000) -> Iterator[list[bytes]]:
-    """``texts`` in consecutive runs of about ``limit`` bytes; a longer text is a run of its own."""
-    run, size = [], 0
-    for text in texts:
-        if run and size + len(text) > limit:
-            yield run
-            run, size = [], 0
-        run.append(text)
-        size += len(text)
-    if run:
-        yield run
