@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The patterns are SQL text; \\z ends them at the very end, where $ would also match before a last line feed.
 # yyyy-MM-dd [(space|T) HH:mm [:ss[.fraction]]] [Z]; groups 1 date, 3 HH:mm, 4 :ss.fraction
-TIME_TEXT_PATTERN = "^([0-9]{4}-[0-9]{2}-[0-9]{2})([ T]([0-9]{2}:[0-9]{2})(:[0-9]{2}([.][0-9]+)?)?)?Z?$"
+TIME_TEXT_PATTERN = "^([0-9]{4}-[0-9]{2}-[0-9]{2})([ T]([0-9]{2}:[0-9]{2})(:[0-9]{2}([.][0-9]+)?)?)?Z?\\\\z"
 
 # HH:mm or HH:mm:ss, two digits each; groups 1 hours, 2 minutes, 4 seconds
-CLOCK_TEXT_PATTERN = "^([0-9]{2}):([0-9]{2})(:([0-9]{2}))?$"
+CLOCK_TEXT_PATTERN = "^([0-9]{2}):([0-9]{2})(:([0-9]{2}))?\\\\z"
 
 
 

@@ -37,10 +37,10 @@ def unpivot_sheets(sheets: DataFrame, route_col: str = "sheet_route", row_col: s
     """
     headers = sheets.filter(F.col(row_col) == 0).select(
         F.col(route_col).alias("_route"), F.col(cells_col).alias("_header"))
-    body = sheets.filter((F.col(row_col) > 0) & F.col(cells_col)[0].isNotNull() & (F.col(cells_col)[0] != ""))
+    body = sheets.filter((F.col(row_col) > 0) & F.get(F.col(cells_col), F.lit(0)).isNotNull() & (F.get(F.col(cells_col), F.lit(0)) != ""))
     paired = body.join(sized_broadcast(headers), body[route_col] == F.col("_route"), "inner")
     cells = paired.select(
-        F.col(route_col).alias("route"), F.col(cells_col)[0].alias("time"),
+        F.col(route_col).alias("route"), F.get(F.col(cells_col), F.lit(0)).alias("time"),
         F.posexplode(F.arrays_zip(F.col("_header").alias("h"), F.col(cells_col).alias("c"))))
     days = cells.filter(F.col("pos") > 0).select(
         "time", day_header_date(F.col("col.h")).alias("date"), F.col("col.c").alias("cell"), "route")

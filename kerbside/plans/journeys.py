@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.bands import congestion_colour
 from kerbside.functions.paths import path_points_expr
-from kerbside.functions.time import day_label, day_start
+from kerbside.functions.time import clock_seconds, day_label, day_start, parse_utc_time
 from kerbside.operators.lookup import lookup_join, sized_broadcast
 from kerbside.operators.quantiles import DEFAULT_ACCURACY, approx_percentiles, exact_percentiles
 from kerbside.operators.latest import rows_at_latest, same_weekday_days
 from kerbside.operators.reshape import unpivot_sheets
 from kerbside.plans import recipes, workflow
-from kerbside.session import use_utc
+from kerbside.session import materialize, use_utc
 from kerbside.sources.files import write_headed_csv
 from kerbside.sources.tables import read_table
 
@@ -42,31 +42,42 @@ def journey_times_enrich(spark: SparkSession, folder: str) -> DataFrame:
     return enrich_journeys(read_table(spark, folder, "journey_times"), read_table(spark, folder, "route_paths"))
 
 
-def _positive(enriched: DataFrame) -> DataFrame:
-    return enriched.filter(F.col("jt_secs") > 0)
+def time_journeys(rows: DataFrame) -> DataFrame:
+    """Journey rows with ``datetime`` and ``jt_secs``, one for each reading: ``jt, route, datetime, jt_secs``."""
+    return rows.select("jt", "route", parse_utc_time("concat(date, ' ', time)").alias("datetime"), clock_seconds("jt").alias("jt_secs"))
 
 
-def exact_route_percentiles(enriched: DataFrame, percents: list[int] = QUARTILE_PERCENTS) -> DataFrame:
+def timed_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarter-hour readings of ``journey_times`` with their time and seconds."""
+    use_utc(spark)
+    return time_journeys(read_table(spark, folder, "journey_times"))
+
+
+def _positive(timed: DataFrame) -> DataFrame:
+    return timed.filter(F.col("jt_secs") > 0)
+
+
+def exact_route_percentiles(timed: DataFrame, percents: list[int] = QUARTILE_PERCENTS) -> DataFrame:
     """Exact percentiles of positive journey times per route: ``route, p<N>...``."""
-    return exact_percentiles(_positive(enriched), ["route"], "jt_secs", percents)
+    return exact_percentiles(_positive(timed), ["route"], "jt_secs", percents)
 
 
 def route_journey_quantiles(spark: SparkSession, folder: str, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Approximate 20/40/60/80th percentiles, exact mean and count of positive journey times per route."""
-    enriched = journey_times_enrich(spark, folder)
+    timed = timed_readings(spark, folder)
     return approx_percentiles(
-        _positive(enriched), ["route"], "jt_secs", [0.2, 0.4, 0.6, 0.8], accuracy=accuracy,
+        _positive(timed), ["route"], "jt_secs", [0.2, 0.4, 0.6, 0.8], accuracy=accuracy,
         extra=[F.avg("jt_secs").alias("avg_jt_secs"), F.count(F.lit(1)).alias("rows")])
 
 
 def route_journey_quantiles_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Exact 20/40/60/80th percentiles of positive journey times per route."""
-    return exact_route_percentiles(journey_times_enrich(spark, folder))
+    return exact_route_percentiles(timed_readings(spark, folder))
 
 
-def band_readings(enriched: DataFrame, stats: DataFrame) -> DataFrame:
+def band_readings(timed: DataFrame, stats: DataFrame) -> DataFrame:
     """Colour positive, timed readings against their route's p60 and p80."""
-    readings = _positive(enriched).filter(F.col("datetime").isNotNull())
+    readings = _positive(timed).filter(F.col("datetime").isNotNull())
     small = sized_broadcast(stats.select(F.col("route").alias("_route"), "p60", "p80"), derived=True)
     joined = readings.join(small, readings["route"] == small["_route"], "inner")
     return joined.select("route", "datetime", "jt_secs",
@@ -75,37 +86,37 @@ def band_readings(enriched: DataFrame, stats: DataFrame) -> DataFrame:
 
 def journey_band_all_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Every positive journey reading coloured against its route's 60th and 80th percentiles."""
-    enriched = journey_times_enrich(spark, folder)
-    return band_readings(enriched, exact_route_percentiles(enriched, [60, 80]))
+    timed = timed_readings(spark, folder)
+    return band_readings(timed, exact_route_percentiles(timed, [60, 80]))
 
 
-def latest_readings(enriched: DataFrame) -> DataFrame:
+def latest_readings(timed: DataFrame) -> DataFrame:
     """Rows of each route at its latest positive reading's time, whatever their own reading."""
-    return rows_at_latest(enriched, ["route"], "datetime", among=F.col("jt_secs") > 0)
+    return rows_at_latest(timed, ["route"], "datetime", among=F.col("jt_secs") > 0)
 
 
 def route_latest_reading(spark: SparkSession, folder: str) -> DataFrame:
     """Each route's latest positive reading time and every reading taken at that moment."""
-    return latest_readings(journey_times_enrich(spark, folder)).select("route", "datetime", "jt_secs")
+    return latest_readings(timed_readings(spark, folder)).select("route", "datetime", "jt_secs")
 
 
 def journey_missing_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Per route and UTC day: readings, zero readings, unreadable readings and positive readings."""
-    enriched = journey_times_enrich(spark, folder).filter(F.col("datetime").isNotNull())
-    return enriched.groupBy("route", day_start("datetime").alias("dt")).agg(
+    timed = timed_readings(spark, folder).filter(F.col("datetime").isNotNull())
+    return timed.groupBy("route", day_start("datetime").alias("dt")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.count(F.when(F.col("jt_secs") == 0, 1)).alias("zero_readings"),
         F.count(F.when(F.col("jt_secs").isNull(), 1)).alias("bad_readings"),
         F.count(F.when(F.col("jt_secs") > 0, 1)).alias("positive_readings"))
 
 
-def congestion(enriched: DataFrame, paths: DataFrame, stats: DataFrame) -> DataFrame:
+def congestion(timed: DataFrame, paths: DataFrame, stats: DataFrame) -> DataFrame:
     """Colour each route's readings at its latest positive time and attach the route's path.
 
     ``stats`` holds ``route, p60, p80``.  Routes without a path drop out; a
     route with two paths gives both.
     """
-    latest = latest_readings(enriched)
+    latest = latest_readings(timed)
     small = sized_broadcast(stats.select(F.col("route").alias("_route"), "p60", "p80"), derived=True)
     banded = latest.join(small, latest["route"] == small["_route"], "inner").select(
         "route", "jt_secs", congestion_colour(F.col("jt_secs"), F.col("p60"), F.col("p80")).alias("color"))
@@ -115,24 +126,24 @@ def congestion(enriched: DataFrame, paths: DataFrame, stats: DataFrame) -> DataF
 
 def route_congestion(spark: SparkSession, folder: str) -> DataFrame:
     """Each route's latest positive reading coloured against its exact percentiles, with its path."""
-    enriched = journey_times_enrich(spark, folder)
-    return congestion(enriched, read_table(spark, folder, "route_paths"), exact_route_percentiles(enriched, [60, 80]))
+    timed = timed_readings(spark, folder)
+    return congestion(timed, read_table(spark, folder, "route_paths"), exact_route_percentiles(timed, [60, 80]))
 
 
 def route_congestion_approx(spark: SparkSession, folder: str, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """The congestion map with approximate percentiles (a mergeable sketch per route)."""
-    enriched = journey_times_enrich(spark, folder)
-    stats = approx_percentiles(_positive(enriched), ["route"], "jt_secs", [0.6, 0.8], accuracy=accuracy)
-    return congestion(enriched, read_table(spark, folder, "route_paths"), stats)
+    timed = timed_readings(spark, folder)
+    stats = approx_percentiles(_positive(timed), ["route"], "jt_secs", [0.6, 0.8], accuracy=accuracy)
+    return congestion(timed, read_table(spark, folder, "route_paths"), stats)
 
 
-def same_weekday_journeys(enriched: DataFrame) -> DataFrame:
+def same_weekday_journeys(timed: DataFrame) -> DataFrame:
     """Daily mean positive journey time per route on days sharing the weekday of the route's latest day.
 
     The latest day counts every timed row, zero and unreadable readings
     included; a day is reported only if it holds a positive reading.
     """
-    timed = enriched.filter(F.col("datetime").isNotNull())
+    timed = timed.filter(F.col("datetime").isNotNull())
     daily = timed.groupBy("route", day_start("datetime").alias("dt")).agg(
         F.avg(F.when(F.col("jt_secs") > 0, F.col("jt_secs"))).alias("avg_jt_secs"),
         F.count(F.when(F.col("jt_secs") > 0, 1)).alias("_positive"))
@@ -142,7 +153,7 @@ def same_weekday_journeys(enriched: DataFrame) -> DataFrame:
 
 def same_weekday_journey_time(spark: SparkSession, folder: str) -> DataFrame:
     """Same-weekday daily mean positive journey time per route."""
-    return same_weekday_journeys(journey_times_enrich(spark, folder))
+    return same_weekday_journeys(timed_readings(spark, folder))
 
 
 def journey_time_breakdown(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,7 +162,7 @@ def journey_time_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     The day labels become columns, so their number is bounded by the calendar
     days in the data; they are found with a distinct query before the pivot.
     """
-    daily = same_weekday_journey_time(spark, folder)
+    daily = materialize(same_weekday_journey_time(spark, folder))
     labels = [r[0] for r in daily.select("dt_str").distinct().orderBy("dt_str").collect()]
     return daily.groupBy("route").pivot("dt_str", labels).agg(F.sum("avg_jt_secs"))
 
@@ -187,11 +198,11 @@ def export_sheet_rows(spark: SparkSession, folder: str, out_folder: str) -> str:
 
 
 def sheets_to_route_congestion(spark: SparkSession, folder: str) -> DataFrame:
-    """Sheets unpivoted, enriched with paths, then banded as the congestion map."""
+    """Sheets unpivoted, timed, then banded as the congestion map."""
     rows = journey_sheets_to_rows(spark, folder)
     paths = read_table(spark, folder, "route_paths")
-    enriched = enrich_journeys(rows, paths)
-    return congestion(enriched, paths, exact_route_percentiles(enriched, [60, 80]))
+    timed = time_journeys(rows)
+    return congestion(timed, paths, exact_route_percentiles(timed, [60, 80]))
 
 
 def journey_time_reliability(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,8 +213,8 @@ def journey_time_reliability(spark: SparkSession, folder: str) -> DataFrame:
     The percentiles count readings per value first, so an hour's cost is its
     distinct durations.
     """
-    enriched = journey_times_enrich(spark, folder).filter(F.col("datetime").isNotNull())
-    hourly = enriched.select("route", F.hour("datetime").alias("hour"), "jt_secs")
+    timed = timed_readings(spark, folder).filter(F.col("datetime").isNotNull())
+    hourly = timed.select("route", F.hour("datetime").alias("hour"), "jt_secs")
     positive = hourly.filter(F.col("jt_secs") > 0)
     stats = exact_percentiles(positive, ["route", "hour"], "jt_secs", [50, 95], count_name="readings")
     return stats.select("route", "hour", "readings", "p50", "p95",

@@ -77,7 +77,7 @@ def daily_class_mix(spark: SparkSession, folder: str) -> DataFrame:
 def site_speed_quantiles(spark: SparkSession, folder: str, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Approximate median and 85th-percentile speed per site and direction, with the exact row count."""
     use_utc(spark)
-    rows = (read_table(spark, folder, "passages").filter(F.col("speed").isNotNull())
+    rows = (read_table(spark, folder, "passages").filter("abs(speed) < double('Infinity')")  # leaves out null, NaN and infinite speeds
             .select(bare_site("site_id").alias("site_id"), "direction_name", "speed"))
     return approx_percentiles(rows, ["site_id", "direction_name"], "speed", [0.5, 0.85], ["p50", "p85"],
                               accuracy=accuracy, extra=[F.count(F.lit(1)).alias("rows")])
@@ -168,7 +168,7 @@ def speed_band_counts(spark: SparkSession, folder: str) -> DataFrame:
     join runs beside the scan without shuffling passages.
     """
     use_utc(spark)
-    rows = (read_table(spark, folder, "passages").filter(F.col("speed").isNotNull())
+    rows = (read_table(spark, folder, "passages").filter("abs(speed) < double('Infinity')")  # leaves out null, NaN and infinite speeds
             .select(bare_site("site_id").alias("site"), F.col("speed").cast("double").alias("speed")))
     bands = F.broadcast(speed_bands(spark))
     in_band = (rows["speed"] >= bands["lo"]) & (bands["hi"].isNull() | (rows["speed"] < bands["hi"]))

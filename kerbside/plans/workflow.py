@@ -37,6 +37,7 @@ from kerbside.operators import steps as S
 from kerbside.session import shared_dir, use_utc
 from kerbside.sources import files, messages, topics
 from kerbside.sources.schemas import ddl, fields_from_declaration
+from kerbside.sources.tables import matching
 
 STEP_TYPES = ("Filter", "Rename", "Drop", "Add", "Agg", "Join")
 
@@ -152,9 +153,7 @@ def read_source(spark: SparkSession, document: dict, stream: bool = False) -> Da
         reader = spark.readStream if stream else spark.read
         if stream:
             reader = reader.schema(ddl(fields) if fields else _parquet_schema(spark, source))
-        if source.get("name_filter"):
-            reader = reader.option("pathGlobFilter", source["name_filter"])
-        rows = reader.format("parquet").load(source["path"])
+        rows = reader.format("parquet").load(matching(source["path"], source.get("name_filter")))
         return files.typed(rows, fields) if fields else rows
     if kind == "kafka":
         raw = topics.read_kafka(spark, source["broker"], source["topic"],
@@ -169,10 +168,7 @@ def read_source(spark: SparkSession, document: dict, stream: bool = False) -> Da
 
 
 def _parquet_schema(spark: SparkSession, source: dict):
-    reader = spark.read
-    if source.get("name_filter"):
-        reader = reader.option("pathGlobFilter", source["name_filter"])
-    return reader.parquet(source["path"]).schema
+    return spark.read.parquet(matching(source["path"], source.get("name_filter"))).schema
 
 
 def build(spark: SparkSession, document: dict | str, stream: bool = False,

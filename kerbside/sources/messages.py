@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kerbside.sources.schemas import ddl
 
 # Decoding options: keep malformed payloads as nulls instead of failing the job
-DECODE_OPTIONS = {"mode": "PERMISSIVE"}
+DECODE_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
 
 
 def decode_json(df: DataFrame, fields: list[tuple[str, str]], value_col: str = "msg_value",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbside.sources.schemas import MESSAGE_LOG_FIELDS, ddl
+from kerbside.sources.tables import matching
 
 MESSAGE_COLUMNS = [name for name, _ in MESSAGE_LOG_FIELDS]
 
@@ -70,17 +71,15 @@ def read_message_log(spark: SparkSession, folder: str, topics: str | list[str] |
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Messages held as Parquet files under ``folder``.
 
-    ``name_filter`` is a file-name glob picking the log's files when the folder
-    holds other tables too.  As a stream, each file is read once; progress is
+    ``name_filter`` is a glob picking the log by name when the folder holds
+    other tables too; the log may be a file or a folder of part files.  As a stream, each file is read once; progress is
     kept in the query's checkpoint.
     """
     reader = spark.readStream if stream else spark.read
     reader = reader.schema(ddl(MESSAGE_LOG_FIELDS)).format("parquet")
-    if name_filter:
-        reader = reader.option("pathGlobFilter", name_filter)
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.load(folder)
+    df = reader.load(matching(folder, name_filter))
     wanted = _topic_list(topics)
     if wanted:
         df = df.filter(F.col("topic").isin(wanted))

@@ -19,15 +19,16 @@ from kerbside.operators.steps import split_window, union_all
 from kerbside.session import use_utc
 from kerbside.sources import files, messages, topics
 from kerbside.sources.schemas import COUNTER_COUNT_FIELDS, DEVICE_COUNT_FIELDS, PASSAGE_FIELDS, ddl
+from kerbside.sources.tables import matching
 
 
 def _stream_table(spark: SparkSession, folder: str, name_filter: str, fields: list[tuple[str, str]],
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """A folder of Parquet feed files as a stream under the feed's declared schema (each file read once)."""
-    reader = spark.readStream.schema(ddl(fields)).option("pathGlobFilter", name_filter)
+    reader = spark.readStream.schema(ddl(fields))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(matching(folder, name_filter))
 
 
 def relay(spark: SparkSession, log_folder: str, source_topic: str, target_folder: str, target_topic: str,

@@ -26,7 +26,8 @@ def test_odd_rows_match_result_sql(spark, name):
 
 
 def _positive_times(folder):
-    sql = result_sql("journey_times_enrich")
+    one_path = "(SELECT routename, min(coord) AS coord FROM route_paths GROUP BY routename)"
+    sql = result_sql("journey_times_enrich").replace("JOIN route_paths", f"JOIN {one_path}")
     _, rows = duck_rows(folder, f"SELECT route, jt_secs FROM ({sql}) WHERE jt_secs > 0")
     groups = {}
     for route, secs in rows:

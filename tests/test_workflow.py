@@ -78,45 +78,52 @@ def test_sliding_windows_count_a_row_in_each_overlapping_window(spark):
 
 
 def test_key_value_worked_example(spark):
-    # the sample key-value message from the feed documentation
-    log = spark.createDataFrame([('{"k1":"v1","k2":"v2","k3":"v3","k4":8,"k5":8.99}',),
-                                 ('{"k1":"v1","k2":"v2 ","k3":"v3","k4":8,"k5":8.99}',)], "msg_value string")
+    # messages made up for this test; the second one's k2 ends in a space
+    log = spark.createDataFrame([('{"k1":"north gate","k2":"v2","k3":"x","k4":-3,"k5":0.25}',),
+                                 ('{"k1":"south gate","k2":"v2 ","k3":"x","k4":4,"k5":1.5}',)], "msg_value string")
     from kerbside.sources.messages import decode_json, to_messages
     rows = decode_json(log, recipes.KEY_VALUE_FIELDS)
     out = workflow.apply_steps(rows, workflow.ordered_steps(recipes.key_value()))
     assert [json.loads(m.msg_value) for m in to_messages(out).collect()] == [
-        {"k1": "v1", "k2new": "v2", "k4": 8, "k5": 8.99, "k1added": "V1"}]
+        {"k1": "north gate", "k2new": "v2", "k4": -3, "k5": 0.25, "k1added": "NORTH GATE"}]
 
 
-# ten made-up passages, all eastbound on 2019-07-01, one site written with and without an apostrophe
+# Passages made up for these tests: two sites, both with and without an apostrophe, on either side of window bounds.
+# The unclassified one is left out, and a null speed counts as a vehicle but not in the mean.
 PASSAGES = [
-    ("'000000001157", "2019-07-01 00:00:41.00", "Car", 41.63), ("000000001157", "2019-07-01 00:02:03.00", "Car", 32.93),
-    ("000000001157", "2019-07-01 00:02:30.00", "Car", 34.8), ("000000001157", "2019-07-01 00:04:10.00", "Car", 44.74),
-    ("000000001157", "2019-07-01 00:05:01.00", "Artic", 27.34), ("000000001157", "2019-07-01 00:05:40.00", "Car", 46.6),
-    ("000000001157", "2019-07-01 00:09:02.00", "Car", 41.63), ("000000001157", "2019-07-01 00:09:50.00", "Car", 44.74),
-    ("000000001157", "2019-07-01 00:10:20.00", "Car", 44.74), ("000000001157", "2019-07-01 00:14:15.00", "Car", 33.55),
+    ("'000000000930", "2025-02-05 08:59:59.90", "Van", 30.0, "North"),
+    ("000000000930", "2025-02-05 09:00:00.00", "Van", 20.0, "North"),
+    ("'000000000930", "2025-02-05 09:00:59.99", "Van", 26.0, "North"),
+    ("000000000930", "2025-02-05 09:00:30.00", "Van", 50.0, "South"),
+    ("'000000064200", "2025-02-05 09:00:10.00", "Rigid", 18.0, "South"),
+    ("000000064200", "2025-02-05 09:03:00.00", "Bus", None, "South"),
+    ("000000064200", "2025-02-05 09:03:05.00", "Bus", 12.5, "South"),
+    ("000000064200", "2025-02-05 09:03:06.00", "Class 0", 99.0, "South"),
+    ("000000000930", "2025-02-05 09:07:00.00", "Van", 40.0, "South"),
+]
+# minute, site, direction, class as reported, mean speed, vehicles
+EXPECTED = [
+    (0, "64200", "South", "Heavy Rigid", 18.0, 1), (0, "930", "North", "Others", 23.0, 2), (0, "930", "South", "Others", 50.0, 1),
+    (3, "64200", "South", "Heavy Rigid", 12.5, 2), (7, "930", "South", "Others", 40.0, 1), (59, "930", "North", "Others", 30.0, 1),
 ]
-EXPECTED = [(0, "Car", 41.63, 1), (2, "Car", 33.865, 2), (4, "Car", 44.74, 1), (5, "Articulated", 27.34, 1),
-            (5, "Car", 46.6, 1), (9, "Car", 43.185, 2), (10, "Car", 44.74, 1), (14, "Car", 33.55, 1)]
 
 
 def _passage_rows(spark):
     full = []
-    for site, date, cls, speed in PASSAGES:
+    for site, date, cls, speed, direction in PASSAGES:
         row = {n: None for n, _ in PASSAGE_FIELDS}
-        row.update(site_id=site, date=date, class_name=cls, speed=speed, direction_name="East")
+        row.update(site_id=site, date=date, class_name=cls, speed=speed, direction_name=direction)
         full.append(tuple(row[n] for n, _ in PASSAGE_FIELDS))
     return spark.createDataFrame(full, ddl(PASSAGE_FIELDS))
 
 
 def _minutes(rows):
-    return sorted((r.window_start.minute, r.class_name, round(r.avg_speed, 4), r.count_vol) for r in rows)
+    return sorted((r.window_start.minute, r.site_id, r.direction_name, r.class_name, r.avg_speed, r.count_vol) for r in rows)
 
 
 def test_vehicle_traffic_worked_example_in_batch(spark):
     out = traffic.traffic_per_minute(_passage_rows(spark)).collect()
-    assert {r.site_id for r in out} == {"1157"}
-    assert _minutes(out) == [(m, c, round(a, 4), n) for m, c, a, n in EXPECTED]
+    assert _minutes(out) == EXPECTED
 
 
 def test_vehicle_traffic_stream_holds_back_the_open_window(spark, scratch):
@@ -132,7 +139,7 @@ def test_vehicle_traffic_stream_holds_back_the_open_window(spark, scratch):
     query.awaitTermination()
     from kerbside.plans.reports import traffic_from_messages
     emitted = traffic_from_messages(topics.read_message_log(spark, os.path.join(scratch, "out"))).collect()
-    assert _minutes(emitted) == [(m, c, round(a, 4), n) for m, c, a, n in EXPECTED if m != 14]
+    assert _minutes(emitted) == [row for row in EXPECTED if row[0] != 7]
 
 
 def test_stateless_workflow_gives_the_same_rows_in_batch_and_stream(spark, small, scratch):
