@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from kerbside.llm.tables import stored
 
 
+# Parts, by a hash of the id, in which each label's rows are ranked; Spark cuts rankings of up to 1000 rows early
+PARTS = 16
+
+
 def fold(folds: int) -> Column:
     """The fold of a document: the CRC-32 of its id as text, modulo ``folds``."""
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
@@ -17,12 +21,13 @@ def sample_per_label(labelled: DataFrame, label: str, rows: int) -> DataFrame:
     """At most ``rows`` documents of each ``label``, the first by a hash of ``doc_id``: ``doc_id, label``.
 
     A document labelled more than once counts with its smallest label; null
-    labels and ids are left out.  Spark drops rows beyond the limit before it
-    shuffles, so a common label is no hot key.
+    labels and ids are left out.  Every part of a label is cut to its share
+    before the shuffle, so a common label is no hot key.
     """
     known = labelled.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min(label).alias("label"))
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    return known.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= rows).drop("_rank")
+    order = Window.partitionBy("label", "_part").orderBy(F.xxhash64("doc_id"), "doc_id")
+    ranked = known.withColumn("_part", F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(PARTS))).withColumn("_rank", F.row_number().over(order))
+    return ranked.where(F.col("_rank") <= max(1, rows // PARTS)).drop("_rank", "_part")
 
 
 def with_texts(sample: DataFrame, documents: DataFrame, job: str) -> DataFrame:
