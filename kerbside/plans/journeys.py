@@ -19,6 +19,7 @@ from kerbside.operators.quantiles import DEFAULT_ACCURACY, approx_percentiles, e
 from kerbside.operators.latest import rows_at_latest, same_weekday_days
 from kerbside.operators.reshape import unpivot_sheets
 from kerbside.plans import recipes, workflow
+from kerbside.plans.counts import merged_counts
 from kerbside.session import materialize, use_utc
 from kerbside.sources.files import write_headed_csv
 from kerbside.sources.tables import read_table
@@ -219,3 +220,23 @@ def journey_time_reliability(spark: SparkSession, folder: str) -> DataFrame:
     stats = exact_percentiles(positive, ["route", "hour"], "jt_secs", [50, 95], count_name="readings")
     return stats.select("route", "hour", "readings", "p50", "p95",
                       F.try_divide(F.col("p95") - F.col("p50"), F.col("p50")).alias("buffer_index"))
+
+
+def journey_time_by_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean journey time per route and quarter hour beside the vehicles counted on the route's sites.
+
+    Readings and counts are summed on their own before they meet, so repeated
+    readings never raise the volume.  A route without counts in a quarter hour
+    has a null ``volume`` and 0 ``sites``.
+    """
+    quarter = F.window("at", "15 minutes")["start"].alias("window_start")
+    sites = read_table(spark, folder, "route_sites").select(F.col("routename").alias("route"), "siteident").distinct()
+    readings = _positive(timed_readings(spark, folder)).filter(F.col("datetime").isNotNull()).withColumnRenamed("datetime", "at")
+    times = readings.groupBy(quarter, "route").agg(F.avg("jt_secs").alias("avg_jt_secs")).join(
+        sites.select("route").distinct(), "route", "left_semi")
+    counted = merged_counts(spark, folder).filter("date IS NOT NULL AND volume IS NOT NULL").withColumnRenamed("date", "at")
+    per_site = counted.groupBy(quarter, F.col("cosit").alias("siteident")).agg(F.sum("volume").alias("volume"))
+    volumes = per_site.join(sites, "siteident").groupBy("window_start", "route").agg(
+        F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("sites"))
+    return times.join(volumes, ["window_start", "route"], "left").select(
+        "window_start", "route", "avg_jt_secs", "volume", F.coalesce("sites", F.lit(0)).alias("sites"))

@@ -174,3 +174,23 @@ def speed_band_counts(spark: SparkSession, folder: str) -> DataFrame:
     in_band = (rows["speed"] >= bands["lo"]) & (bands["hi"].isNull() | (rows["speed"] < bands["hi"]))
     joined = rows.join(bands, in_band, "inner")
     return joined.groupBy("site", "band").agg(F.count(F.lit(1)).alias("passages"))
+
+
+def speeding_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of vehicles above the posted speed limit per site and hour.
+
+    Vehicles of every class count, at sites with a posted limit and with a
+    finite speed.  Passages are counted per site, hour and speed before the
+    limits are joined, so a busy site is no hot key.
+    """
+    use_utc(spark)
+    rows = (read_table(spark, folder, "passages").filter("abs(speed) < double('Infinity')")
+            .select(bare_site("site_id").alias("site_id"), parse_utc_time("date").alias("ts"), "speed")
+            .filter(F.col("ts").isNotNull()))
+    counted = split_window(window_aggregate(rows, "ts", "1 hour", ["site_id", "speed"], [F.count(F.lit(1)).alias("n")]))
+    limits = read_table(spark, folder, "site_limits").filter(F.col("limit_mph").isNotNull())
+    limited = lookup_join(counted, limits, counted["site_id"] == limits["siteident"], "inner")
+    return limited.groupBy("window_start", "window_end", "site_id", "limit_mph").agg(
+        F.sum("n").alias("vehicles"),
+        F.sum(F.when(F.col("speed") > F.col("limit_mph"), F.col("n")).otherwise(0)).alias("speeding"),
+    ).withColumn("share", F.col("speeding") / F.col("vehicles"))

@@ -10,7 +10,7 @@ from datetime import datetime
 import duckdb
 
 TABLES = ["passages", "counter_counts", "device_counts", "journey_times", "journey_sheets",
-          "sensors", "route_paths", "feed_messages"]
+          "sensors", "route_paths", "feed_messages", "site_limits", "route_sites"]
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

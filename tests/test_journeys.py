@@ -10,6 +10,7 @@ WITH_SQL = [
     "journey_times_enrich", "route_journey_quantiles_exact", "journey_band_all_readings", "route_latest_reading",
     "journey_missing_readings", "route_congestion", "same_weekday_journey_time", "route_path_points",
     "journey_sheets_to_rows", "sheets_to_route_congestion", "journey_time_reliability",
+    "journey_time_by_volume",
 ]
 
 

@@ -10,7 +10,7 @@ from tests.compare import assert_same, duck_rows
 WITH_SQL = [
     "vehicle_traffic_per_minute", "hourly_site_traffic", "daily_class_mix", "latest_day_site_traffic",
     "weekday_hour_speed_profile", "sliding_class_speed", "class_direction_speed_totals",
-    "passages_at_known_sites", "passages_at_unknown_sites", "speed_band_counts",
+    "passages_at_known_sites", "speeding_share", "passages_at_unknown_sites", "speed_band_counts",
 ]
 
 # every passage site of the medium tables has a lookup row
