@@ -23,7 +23,6 @@ from kerbside.plans import counts, feeds, journeys, recipes, reports, traffic, w
 from kerbside.session import build_session
 from kerbside.sources.files import land_batch
 from kerbside.streaming import jobs as stream_jobs
-from kerbside.streaming import lateness
 
 
 # Ready-made workflow documents, by name
@@ -41,7 +40,7 @@ RECIPES = {
 def named_jobs() -> dict:
     """Every job taking ``(spark, folder)``, by name."""
     out = {}
-    for module in (traffic, counts, journeys, feeds, reports, stream_jobs, lateness):
+    for module in (traffic, counts, journeys, feeds, reports, stream_jobs):
         for name in dir(module):
             job = getattr(module, name)
             if name.startswith("_") or not callable(job) or getattr(job, "__module__", "") != module.__name__:

@@ -1,10 +1,11 @@
-"""Joins against lookup tables, broadcasting only a side of proven size.
-
-A lookup (sites, routes, bands) is usually small, and broadcasting it keeps
-the large side from shuffling at all, which also makes a hot key harmless.
-The size is checked by counting at most ``limit + 1`` rows of the lookup; a
-larger lookup falls back to a shuffled join, where adaptive execution splits
-skewed partitions.
+"""Joins against lookup tables.
+
+Spark copies a lookup to every executor when its files are smaller than
+``spark.sql.autoBroadcastJoinThreshold``.  That keeps the large side from
+shuffling at all, which also makes a hot key harmless.  A larger lookup is
+joined by a shuffle, where adaptive execution splits skewed partitions.  A
+lookup derived from a large input is written first
+(:func:`kerbside.session.materialize`), so that its size is known too.
 """
 
 from __future__ import annotations
@@ -12,31 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.session import materialize
-
-# Largest lookup, in rows, that is copied to every executor
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def fits_broadcast(lookup: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``lookup`` has at most ``limit`` rows (reads no more than ``limit + 1``)."""
-    return lookup.limit(limit + 1).count() <= limit
-
-
-def sized_broadcast(lookup: DataFrame, limit: int = BROADCAST_ROW_LIMIT, derived: bool = False) -> DataFrame:
-    """``lookup`` with a broadcast hint when it is proven small enough, else unchanged.
-
-    A ``derived`` lookup (an aggregate of a large input, such as per-key maxima)
-    is first written to the shared checkpoint folder, so the size check and
-    the join read that copy instead of computing the aggregate twice.
-    """
-    if derived:
-        lookup = materialize(lookup)
-    return F.broadcast(lookup) if fits_broadcast(lookup, limit) else lookup
-
 
-def lookup_join(df: DataFrame, lookup: DataFrame, on: str | Column | list[str], how: str = "left_outer",
-                limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def lookup_join(df: DataFrame, lookup: DataFrame, on: str | Column | list[str], how: str = "left_outer") -> DataFrame:
     """Join a table or stream (left) to a lookup (right).
 
     ``on`` is a SQL boolean expression (``"cosit = siteident"``, a range
@@ -44,5 +22,4 @@ def lookup_join(df: DataFrame, lookup: DataFrame, on: str | Column | list[str],
     columns survive an expression join; no match gives nulls in a left outer
     join; a repeated lookup key repeats the row.
     """
-    condition = F.expr(on) if isinstance(on, str) else on
-    return df.join(sized_broadcast(lookup, limit), condition, how)
+    return df.join(lookup, F.expr(on) if isinstance(on, str) else on, how)

@@ -13,8 +13,6 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators.lookup import sized_broadcast
-
 # A day header such as 'Mon 03/02/25': weekday, then day/month/two-digit year
 DAY_HEADER_PATTERN = "^[A-Za-z]{3} [0-9]{2}/[0-9]{2}/[0-9]{2}$"
 
@@ -38,7 +36,7 @@ def unpivot_sheets(sheets: DataFrame, route_col: str = "sheet_route", row_col: s
     headers = sheets.filter(F.col(row_col) == 0).select(
         F.col(route_col).alias("_route"), F.col(cells_col).alias("_header"))
     body = sheets.filter((F.col(row_col) > 0) & F.get(F.col(cells_col), F.lit(0)).isNotNull() & (F.get(F.col(cells_col), F.lit(0)) != ""))
-    paired = body.join(sized_broadcast(headers), body[route_col] == F.col("_route"), "inner")
+    paired = body.join(headers, body[route_col] == F.col("_route"), "inner")
     cells = paired.select(
         F.col(route_col).alias("route"), F.get(F.col(cells_col), F.lit(0)).alias("time"),
         F.posexplode(F.arrays_zip(F.col("_header").alias("h"), F.col(cells_col).alias("c"))))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbside.operators.lookup import BROADCAST_ROW_LIMIT, lookup_join
+from kerbside.operators.lookup import lookup_join
 
 
 def filter_rows(df: DataFrame, predicates: list[str] | str) -> DataFrame:
@@ -89,10 +89,9 @@ def split_window(df: DataFrame, window_col: str = "window") -> DataFrame:
     return df.select(cols)
 
 
-def join_lookup(df: DataFrame, lookup: DataFrame, on: str, how: str = "left_outer",
-                limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def join_lookup(df: DataFrame, lookup: DataFrame, on: str, how: str = "left_outer") -> DataFrame:
     """Enrich rows from a lookup table; see :func:`kerbside.operators.lookup.lookup_join`."""
-    return lookup_join(df, lookup, on, how, limit)
+    return lookup_join(df, lookup, on, how)
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

@@ -3,8 +3,8 @@
 Counter and device feeds arrive with different columns; both are reduced to
 the same six columns (parsed UTC time, bare site number, lane, direction,
 volume, mean speed), merged with duplicates kept, and enriched from the
-sensor lookup.  The lookup is small and broadcast after a size check, so the
-merged counts never shuffle for the join.
+sensor lookup.  Spark broadcasts the lookup while its files are small, so
+the merged counts do not shuffle for the join.
 """
 
 from __future__ import annotations
@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.sites import counter_site
+from kerbside.functions.sites import counter_site, device_site
 from kerbside.functions.time import day_label, day_start, iso_weekday, parse_utc_time
 from kerbside.operators.latest import rows_at_latest, same_weekday_days
 from kerbside.operators.lookup import lookup_join
 from kerbside.operators.steps import split_window, union_all, window_aggregate
 from kerbside.plans import recipes, workflow
-from kerbside.session import materialize, use_utc
+from kerbside.session import use_utc
 from kerbside.sources import messages
 from kerbside.sources.schemas import COUNTER_COUNT_FIELDS, DEVICE_COUNT_FIELDS
 from kerbside.sources.tables import read_table
@@ -90,14 +90,16 @@ def unlocated_count_sites(spark: SparkSession, folder: str) -> DataFrame:
     return lookup_join(per_site, sensors, per_site["cosit"] == sensors["siteident"], "left_anti")
 
 
-def _located_with_place(spark: SparkSession, folder: str) -> DataFrame:
-    located = located_counts_merge(spark, folder)
+def _with_place(located: DataFrame) -> DataFrame:
+    """Located rows with a name and a time, whether computed (``date``) or read from the landed table (``__time``)."""
+    if "__time" in located.columns:
+        located = located.withColumnRenamed("__time", "date")
     return located.filter(F.col("locname").isNotNull() & F.col("date").isNotNull())
 
 
 def daily_location_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Total vehicles and rows per location and UTC day."""
-    located = _located_with_place(spark, folder)
+    located = _with_place(located_counts_merge(spark, folder))
     daily = located.groupBy(day_start("date").alias("dt"), "locname").agg(
         F.sum("volume").alias("sum_vol"), F.count(F.lit(1)).alias("rows"))
     return daily.select("dt", iso_weekday("dt").alias("dow"), "locname", "sum_vol", "rows")
@@ -127,25 +129,30 @@ def hourly_location_counts(spark: SparkSession, folder: str) -> DataFrame:
     return split_window(out)
 
 
-def latest_day_volume(spark: SparkSession, folder: str) -> DataFrame:
-    """All located rows from each location's own latest UTC day, for the volume map.
-
-    The located rows feed both the per-location latest day and the rows kept,
-    so they are materialized once in the shared checkpoint folder.
-    """
-    located = materialize(_located_with_place(spark, folder))
-    latest = rows_at_latest(located, ["locname"], "date", by_day=True)
+def latest_day_volume_from(located: DataFrame) -> DataFrame:
+    """The rows of each location's own latest UTC day, from located counts or the table they landed in."""
+    latest = rows_at_latest(_with_place(located), ["locname"], "date", by_day=True)
     return latest.select(F.col("date").alias("time"), "locname", "lon", "lat", "volume")
 
 
-def same_weekday_volume(spark: SparkSession, folder: str, excluded: str = EXCLUDED_LOCATION) -> DataFrame:
-    """Daily volume per location on every day sharing the weekday of that location's latest day."""
-    located = _located_with_place(spark, folder).filter(F.col("locname") != F.lit(excluded))
+def latest_day_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """All located rows from each location's own latest UTC day, for the volume map."""
+    return latest_day_volume_from(located_counts_merge(spark, folder))
+
+
+def same_weekday_volume_from(located: DataFrame, excluded: str = EXCLUDED_LOCATION) -> DataFrame:
+    """Daily volume per location on days like its latest one, from located counts or the table they landed in."""
+    located = _with_place(located).filter(F.col("locname") != F.lit(excluded))
     daily = located.groupBy(day_start("date").alias("dt"), "locname").agg(F.sum("volume").alias("sum_vol"))
     kept = same_weekday_days(daily, "dt", ["locname"])
     return kept.select("dt", day_label("dt").alias("dt_str"), "sum_vol", "locname")
 
 
+def same_weekday_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily volume per location on every day sharing the weekday of that location's latest day."""
+    return same_weekday_volume_from(located_counts_merge(spark, folder))
+
+
 def count_messages_normalised(log: DataFrame, counter_topic: str = "counts.counter",
                               device_topic: str = "counts.device") -> DataFrame:
     """Decode raw count messages by topic and normalise them into the six shared columns."""
@@ -162,6 +169,26 @@ def count_topics_normalise(spark: SparkSession, folder: str) -> DataFrame:
     return count_messages_normalised(read_table(spark, folder, "feed_messages"))
 
 
+def count_deliveries(log: DataFrame, counter_topic: str = "counts.counter") -> DataFrame:
+    """Count messages by site, lane and interval, each as ``latest`` (with its place in the log) and 1 of ``deliveries``.
+
+    Messages without a readable site, lane or time are left out.
+    """
+    place = ["broker_ts", "topic", "kafka_partition", "msg_offset"]
+    fields = [x for x in DEVICE_COUNT_FIELDS if x[0] in ("date", "cosit", "lane_number", "volume", "avg_speed")]
+    site = F.when(F.col("topic") == counter_topic, counter_site("cosit")).otherwise(device_site("cosit"))
+    rows = messages.decode_json(log, fields, keep=place).select(
+        site.alias("cosit"), "lane_number", parse_utc_time("date").alias("date"),
+        F.struct(*place, "volume", "avg_speed").alias("latest"), F.lit(1).cast("long").alias("deliveries"))
+    return rows.dropna(subset=["cosit", "lane_number", "date"])
+
+
+def latest_counts(deliveries: DataFrame) -> DataFrame:
+    """One row per site, lane and interval: its latest message and all its deliveries.  Results can be merged again."""
+    return deliveries.groupBy("cosit", "lane_number", "date").agg(
+        F.max("latest").alias("latest"), F.sum("deliveries").alias("deliveries"))
+
+
 # Intervals a counter reports per day: one every five minutes
 INTERVALS_PER_DAY = 24 * 12
 

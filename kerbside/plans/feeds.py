@@ -6,17 +6,23 @@ messages and runs the same way over a table, a message log or a stream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_, or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.plans import recipes, workflow
 from kerbside.session import use_utc
 from kerbside.sources import messages
-from kerbside.sources.schemas import KEY_VALUE_FIELDS, PASSAGE_FIELDS, PASSAGE_HEADERS, renamed
+from kerbside.sources.schemas import (
+    COUNTER_COUNT_FIELDS, DEVICE_COUNT_FIELDS, JOURNEY_FIELDS, KEY_VALUE_FIELDS, PASSAGE_FIELDS, PASSAGE_HEADERS, ddl, renamed,
+)
 from kerbside.sources.tables import read_table
 
 LIVE_TOPIC = "pvr.live"
 EXPORT_TOPIC = "pvr.export"
+COUNTER_TOPIC, DEVICE_TOPIC = "counts.counter", "counts.device"
 KEY_VALUE_TOPIC = "kv.demo"
 JOURNEY_TOPICS = ["jt.r1", "jt.r2", "jt.r3", "jt.r4"]
 
@@ -66,10 +72,59 @@ def passage_messages(passages: DataFrame) -> DataFrame:
     return messages.to_messages(passages.select([c for c, _ in PASSAGE_FIELDS]), keep_nulls=True)
 
 
-def passage_feed_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """One JSON message per passage row, in feed order, with a null key."""
-    use_utc(spark)
-    return passage_messages(read_table(spark, folder, "passages"))
+# What each topic's messages declare
+TOPIC_FIELDS = {
+    LIVE_TOPIC: PASSAGE_FIELDS, EXPORT_TOPIC: renamed(PASSAGE_FIELDS, PASSAGE_HEADERS),
+    COUNTER_TOPIC: COUNTER_COUNT_FIELDS, DEVICE_TOPIC: DEVICE_COUNT_FIELDS,
+    KEY_VALUE_TOPIC: KEY_VALUE_FIELDS, **dict.fromkeys(JOURNEY_TOPICS, JOURNEY_FIELDS),
+}
+
+
+def _is_one_object(value: str) -> Column:
+    """Whether text is a single JSON object and nothing else.
+
+    The parser stops after the first value, so the text is put inside an object,
+    before a field named after its checksum that only a clean text leaves in place.
+    """
+    end = F.md5(F.col(value).cast("binary"))
+    outer = F.try_parse_json(F.concat(F.lit('{"message":'), value, F.lit(',"'), end, F.lit('":0}'))).cast("map<string,variant>")
+    inner = F.schema_of_variant(F.try_element_at(outer, F.lit("message")))
+    return F.coalesce((F.size(outer) == 2) & F.map_contains_key(outer, end) & inner.startswith("OBJECT"), F.lit(False))
+
+
+def _fits(value: Column, kind: str) -> Column:
+    found = F.schema_of_variant(value)
+    if kind == "string":
+        return found.isin("VOID", "STRING")
+    if kind == "int":
+        return (found == "VOID") | (found == "BIGINT") & F.try_variant_get(value, "$", "int").isNotNull()
+    return found.isin("VOID", "BIGINT", "DOUBLE") | found.startswith("DECIMAL")
+
+
+def _field_fault(fields: list[tuple[str, str]], value: str) -> Column:
+    def fault(payload: Column) -> Column:
+        values = [(payload.getField(name), kind) for name, kind in fields]
+        missing = reduce(or_, [x.isNull() for x, _ in values])
+        return F.when(missing, "missing_field").when(~reduce(and_, [_fits(x, kind) for x, kind in values]), "wrong_type")
+
+    parsed = F.from_json(value, ddl([(name, "variant") for name, _ in fields]))
+    return F.transform(F.array(parsed), fault)[0]
+
+
+def message_fault(topic: str = "topic", value: str = "msg_value") -> Column:
+    """Why a message does not keep to its topic's declared fields; null where it does.
+
+    The first that applies: ``unknown_topic``, ``empty``, ``not_object`` (also an
+    object that names a field twice), ``missing_field``, ``wrong_type``.
+    """
+    by_fields: dict[tuple, list[str]] = {}
+    for name, fields in TOPIC_FIELDS.items():
+        by_fields.setdefault(tuple(fields), []).append(name)
+    out = F.when(~F.coalesce(F.col(topic).isin(list(TOPIC_FIELDS)), F.lit(False)), "unknown_topic").when(
+        ~F.coalesce(F.col(value).rlike(r"\S"), F.lit(False)), "empty").when(~_is_one_object(value), "not_object")
+    for fields, names in by_fields.items():
+        out = out.when(F.col(topic).isin(names), _field_fault(list(fields), value))
+    return out
 
 
 def configured_workflow_run(spark: SparkSession, folder: str) -> DataFrame:

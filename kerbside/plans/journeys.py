@@ -1,8 +1,7 @@
 """Journey-time jobs: enrichment, percentiles, congestion bands, latest readings, sheets.
 
 Journey rows are quarter-hour readings per route.  The path lookup and the
-per-route statistics (one row per route) are joined with a size-checked
-broadcast; exact percentiles work on per-value counts, so a route's cost is
+per-route statistics (one row per route) are small beside them; exact percentiles work on per-value counts, so a route's cost is
 bounded by its distinct durations (under 86,400), not its rows.
 """
 
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.bands import congestion_colour
 from kerbside.functions.paths import path_points_expr
 from kerbside.functions.time import clock_seconds, day_label, day_start, parse_utc_time
-from kerbside.operators.lookup import lookup_join, sized_broadcast
+from kerbside.operators.lookup import lookup_join
 from kerbside.operators.quantiles import DEFAULT_ACCURACY, approx_percentiles, exact_percentiles
 from kerbside.operators.latest import rows_at_latest, same_weekday_days
 from kerbside.operators.reshape import unpivot_sheets
@@ -58,9 +57,9 @@ def _positive(timed: DataFrame) -> DataFrame:
     return timed.filter(F.col("jt_secs") > 0)
 
 
-def exact_route_percentiles(timed: DataFrame, percents: list[int] = QUARTILE_PERCENTS) -> DataFrame:
-    """Exact percentiles of positive journey times per route: ``route, p<N>...``."""
-    return exact_percentiles(_positive(timed), ["route"], "jt_secs", percents)
+def exact_route_percentiles(timed: DataFrame, percents: list[int] = QUARTILE_PERCENTS, latest_of: str | None = None) -> DataFrame:
+    """Exact percentiles of positive journey times per route: ``route, p<N>...``, with ``latest_of`` also ``latest``."""
+    return exact_percentiles(_positive(timed), ["route"], "jt_secs", percents, latest_of=latest_of)
 
 
 def route_journey_quantiles(spark: SparkSession, folder: str, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
@@ -79,7 +78,7 @@ def route_journey_quantiles_exact(spark: SparkSession, folder: str) -> DataFrame
 def band_readings(timed: DataFrame, stats: DataFrame) -> DataFrame:
     """Colour positive, timed readings against their route's p60 and p80."""
     readings = _positive(timed).filter(F.col("datetime").isNotNull())
-    small = sized_broadcast(stats.select(F.col("route").alias("_route"), "p60", "p80"), derived=True)
+    small = materialize(stats.select(F.col("route").alias("_route"), "p60", "p80"))
     joined = readings.join(small, readings["route"] == small["_route"], "inner")
     return joined.select("route", "datetime", "jt_secs",
                          congestion_colour(F.col("jt_secs"), F.col("p60"), F.col("p80")).alias("color"))
@@ -114,12 +113,13 @@ def journey_missing_readings(spark: SparkSession, folder: str) -> DataFrame:
 def congestion(timed: DataFrame, paths: DataFrame, stats: DataFrame) -> DataFrame:
     """Colour each route's readings at its latest positive time and attach the route's path.
 
-    ``stats`` holds ``route, p60, p80``.  Routes without a path drop out; a
-    route with two paths gives both.
+    ``stats`` holds ``route, p60, p80`` and ``latest``, the time of the latest
+    positive reading.  Routes without a path drop out; a route with two paths
+    gives both.
     """
-    latest = latest_readings(timed)
-    small = sized_broadcast(stats.select(F.col("route").alias("_route"), "p60", "p80"), derived=True)
-    banded = latest.join(small, latest["route"] == small["_route"], "inner").select(
+    small = materialize(stats.select(F.col("route").alias("_route"), "p60", "p80", "latest"))
+    at_latest = (timed["route"] == small["_route"]) & (timed["datetime"] == small["latest"])
+    banded = timed.join(small, at_latest, "inner").select(
         "route", "jt_secs", congestion_colour(F.col("jt_secs"), F.col("p60"), F.col("p80")).alias("color"))
     located = lookup_join(banded, paths.select("routename", "coord"), "route = routename", "inner")
     return located.select("route", "jt_secs", "color", "coord")
@@ -128,13 +128,14 @@ def congestion(timed: DataFrame, paths: DataFrame, stats: DataFrame) -> DataFram
 def route_congestion(spark: SparkSession, folder: str) -> DataFrame:
     """Each route's latest positive reading coloured against its exact percentiles, with its path."""
     timed = timed_readings(spark, folder)
-    return congestion(timed, read_table(spark, folder, "route_paths"), exact_route_percentiles(timed, [60, 80]))
+    return congestion(timed, read_table(spark, folder, "route_paths"), exact_route_percentiles(timed, [60, 80], "datetime"))
 
 
 def route_congestion_approx(spark: SparkSession, folder: str, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """The congestion map with approximate percentiles (a mergeable sketch per route)."""
     timed = timed_readings(spark, folder)
-    stats = approx_percentiles(_positive(timed), ["route"], "jt_secs", [0.6, 0.8], accuracy=accuracy)
+    stats = approx_percentiles(_positive(timed), ["route"], "jt_secs", [0.6, 0.8], accuracy=accuracy,
+                               extra=[F.max("datetime").alias("latest")])
     return congestion(timed, read_table(spark, folder, "route_paths"), stats)
 
 
@@ -203,7 +204,7 @@ def sheets_to_route_congestion(spark: SparkSession, folder: str) -> DataFrame:
     rows = journey_sheets_to_rows(spark, folder)
     paths = read_table(spark, folder, "route_paths")
     timed = time_journeys(rows)
-    return congestion(timed, paths, exact_route_percentiles(timed, [60, 80]))
+    return congestion(timed, paths, exact_route_percentiles(timed, [60, 80], "datetime"))
 
 
 def journey_time_reliability(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,3 +241,65 @@ def journey_time_by_volume(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("sites"))
     return times.join(volumes, ["window_start", "route"], "left").select(
         "window_start", "route", "avg_jt_secs", "volume", F.coalesce("sites", F.lit(0)).alias("sites"))
+
+
+# Longest time between two points of one episode
+EPISODE_STEP = "15 minutes"
+
+
+def congestion_episodes(timed: DataFrame) -> DataFrame:
+    """Unbroken spells in which a route stays in the red band: ``route, start_time, end_time, points, worst_jt_secs``.
+
+    Readings of one moment form one point with their greatest value.  A point
+    is red from the route's 80th percentile on.  An episode ends before a point
+    that is not red or comes more than a quarter of an hour later.  The windows
+    order points, of which a route has one for each moment, not readings.
+    """
+    positive = _positive(timed)
+    red = exact_route_percentiles(timed, [80])
+    points = positive.filter(F.col("datetime").isNotNull()).groupBy("route", "datetime").agg(F.max("jt_secs").alias("value"))
+    in_time = Window.partitionBy("route").orderBy("datetime")
+    is_red = F.col("value") >= F.col("p80")
+    goes_on = F.lag(is_red).over(in_time) & (F.col("datetime") <= F.lag("datetime").over(in_time) + F.expr(f"INTERVAL {EPISODE_STEP}"))
+    numbered = (
+        points.join(red, "route").withColumn("_new", F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1))
+        .withColumn("_episode", F.sum("_new").over(in_time)).filter(is_red))
+    return numbered.groupBy("route", "_episode").agg(
+        F.min("datetime").alias("start_time"), F.max("datetime").alias("end_time"), F.count(F.lit(1)).alias("points"),
+        F.max("value").alias("worst_jt_secs")).drop("_episode")
+
+
+def route_congestion_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every spell in which a route's journey time stayed in the red band."""
+    return congestion_episodes(timed_readings(spark, folder))
+
+
+# A quarter hour is predicted from readings up to this many quarter hours earlier or later in the day
+NEARBY_SLOTS = 3
+
+
+def forecast_latest_day(timed: DataFrame) -> DataFrame:
+    """Predict each route's latest day from the days before it: ``route, datetime, actual_jt_secs, predicted_jt_secs``.
+
+    The prediction is the median of the route's earlier readings around the same
+    time of day, which a single jam does not move; where there are none, it is
+    the route's median.  Routes with a single day are left out.
+    """
+    readings = _positive(timed).filter(F.col("datetime").isNotNull())
+    slot = (F.hour("datetime") * 4 + F.floor(F.minute("datetime") / 15)).cast("int")
+    latest = materialize(readings.groupBy("route").agg(day_start(F.max("datetime")).alias("_day")))
+    marked = readings.join(latest, "route").select("route", "datetime", "jt_secs", slot.alias("slot"), (day_start("datetime") == F.col("_day")).alias("_target"))
+    past = marked.filter("NOT _target").groupBy("route", "slot", "jt_secs").agg(F.count(F.lit(1)).alias("n"))
+    around = F.explode(F.sequence(F.lit(-NEARBY_SLOTS), F.lit(NEARBY_SLOTS)))
+    nearby = (
+        past.withColumn("_by", around).groupBy("route", F.pmod(F.col("slot") + F.col("_by"), F.lit(96)).alias("slot"))
+        .agg(F.expr("percentile(jt_secs, 0.5, n)").alias("_near")))
+    typical = past.groupBy("route").agg(F.expr("percentile(jt_secs, 0.5, n)").alias("_typical"))
+    actual = marked.filter("_target").groupBy("route", "datetime", "slot").agg(F.avg("jt_secs").alias("actual_jt_secs"))
+    return actual.join(typical, "route").join(nearby, ["route", "slot"], "left").select(
+        "route", "datetime", "actual_jt_secs", F.coalesce("_near", "_typical").alias("predicted_jt_secs"))
+
+
+def journey_time_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted and measured journey times of each route's latest day."""
+    return forecast_latest_day(timed_readings(spark, folder))

@@ -84,4 +84,4 @@ def traffic_from_messages(log: DataFrame) -> DataFrame:
     fields = [("window", "struct<start:timestamp,end:timestamp>"), ("site_id", "string"),
               ("direction_name", "string"), ("class_name", "string"), ("avg_speed", "double"),
               ("count_vol", "bigint")]
-    return split_window(messages.decode_json(log, fields))
+    return split_window(messages.decode_json(log, fields, nan_text=True))

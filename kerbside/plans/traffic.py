@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from kerbside.functions.bands import speed_bands
 from kerbside.functions.sites import UNCLASSIFIED, bare_site, recode_class
 from kerbside.functions.time import day_start, iso_weekday, parse_utc_time
-from kerbside.operators.latest import rows_at_latest
 from kerbside.operators.lookup import lookup_join
 from kerbside.operators.quantiles import DEFAULT_ACCURACY, approx_percentiles
 from kerbside.operators.steps import aggregate, split_window, window_aggregate
@@ -86,12 +85,14 @@ def site_speed_quantiles(spark: SparkSession, folder: str, accuracy: int = DEFAU
 def latest_day_site_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Per site, the per-minute traffic rows of its latest UTC day.
 
-    The per-minute rows feed both the per-site latest day and the rows kept,
-    so they are materialized once in the shared checkpoint folder.
+    Each site's latest day is found first, so that only that day's passages are
+    aggregated by minute.
     """
     use_utc(spark)
-    minutes = materialize(vehicle_traffic_per_minute(spark, folder))
-    return rows_at_latest(minutes, ["site_id"], "window_start", by_day=True)
+    passages = read_table(spark, folder, "passages")
+    latest = materialize(classified_passages(passages).groupBy(F.col("site_id").alias("_site")).agg(day_start(F.max("ts")).alias("_day")))
+    wanted = bare_site("site_id").eqNullSafe(latest["_site"]) & (day_start(parse_utc_time("date")) == latest["_day"])
+    return traffic_per_minute(passages.join(latest, wanted, "left_semi"))
 
 
 def weekday_hour_speed_profile(spark: SparkSession, folder: str) -> DataFrame:

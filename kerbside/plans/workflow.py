@@ -28,6 +28,8 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -179,21 +181,28 @@ def build(spark: SparkSession, document: dict | str, stream: bool = False,
     """
     use_utc(spark)
     doc = load_workflow(document)
-    apply_execution_settings(spark, doc)
-    df = source if source is not None else read_source(spark, doc, stream)
-    return apply_steps(df, ordered_steps(doc), spark, lookups)
+    with execution_settings(spark, doc):
+        df = source if source is not None else read_source(spark, doc, stream)
+        return apply_steps(df, ordered_steps(doc), spark, lookups)
 
 
-def apply_execution_settings(spark: SparkSession, document: dict) -> None:
-    """Session settings a document asks for in ``execution``.
+@contextmanager
+def execution_settings(spark: SparkSession, document: dict) -> Iterator[None]:
+    """Session settings a document asks for in ``execution``, while its steps are resolved.
 
-    ``sql_ansi: false`` runs the document's expressions without ANSI mode, so
+    ``sql_ansi: false`` resolves the document's expressions without ANSI mode, so
     documents written for older Spark (``to_timestamp`` or ``CAST`` on bad
-    text giving null) keep working; the setting applies to the session.
+    text giving null) keep working.  Expressions keep the mode they were resolved
+    in, and the session's own setting is put back for later jobs.
     """
-    execution = document.get("execution") or {}
+    execution, name = document.get("execution") or {}, "spark.sql.ansi.enabled"
+    before = spark.conf.get(name)
     if "sql_ansi" in execution:
-        spark.conf.set("spark.sql.ansi.enabled", "true" if execution["sql_ansi"] else "false")
+        spark.conf.set(name, "true" if execution["sql_ansi"] else "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def checkpoint_location(spark: SparkSession, document: dict) -> str:

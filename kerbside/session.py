@@ -21,8 +21,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
-    # Spark removes checkpoint files of materialized intermediates once they are no longer referenced
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -105,12 +103,13 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back, cutting its lineage.
+    """Write ``df`` as Parquet in the shared checkpoint folder and read it back.
 
-    Used where one expensive intermediate feeds two branches of a plan: it is
-    computed once, and a lost executor re-reads the files instead of
-    recomputing the whole lineage.
+    Used for small intermediates, such as one row per key, that feed a join: they
+    are computed once, a lost executor reads the files again, and Spark knows
+    their size when it decides whether to broadcast them.
     """
     spark = df.sparkSession
-    _set_context_checkpoint_dir(spark, shared_dir(spark))
-    return df.checkpoint(eager=True)
+    path = run_folder(spark, "intermediate")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

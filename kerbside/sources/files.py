@@ -8,8 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from kerbside.sources.schemas import ddl, quote_name
 
-# CSV options for feed exports: a doubled quote inside a quoted field is a literal quote
-CSV_OPTIONS = {"header": "true", "escape": '"'}
+# CSV options for feed exports: a doubled quote inside a quoted field is a literal quote, and outer spaces belong to the text
+CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_lookup_csv(spark: SparkSession, path: str, schema: str | None = None,

@@ -10,6 +10,7 @@ messages.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -101,6 +102,17 @@ def message_log_writer(messages: DataFrame, folder: str, topic: str, checkpoint:
             .option("checkpointLocation", checkpoint).option("path", folder))
 
 
+def is_stream_log(spark: SparkSession, folder: str) -> bool:
+    """Whether a stream writes to ``folder``: readers then see only the files in the stream's own list."""
+    try:
+        spark.read.format("binaryFile").load(f"{folder}/_spark_metadata/*")
+    except AnalysisException:
+        return False
+    return True
+
+
 def append_message_log(messages: DataFrame, folder: str, topic: str) -> None:
-    """Append a batch of messages to a message log."""
+    """Append a batch of messages to a message log that no stream writes to; messages beside a stream's would be unseen."""
+    if is_stream_log(messages.sparkSession, folder):
+        raise ValueError(f"a stream writes to {folder}: give the batch a folder of its own and read both as one topic")
     as_log_rows(messages, topic).write.mode("append").parquet(folder)

@@ -9,11 +9,12 @@ with fixed checkpoint folders instead, so every run resumes the last.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kerbside.plans import feeds, reports
+from kerbside.plans import counts, feeds, journeys, reports
 from kerbside.session import use_utc
 from kerbside.sources import files, messages, topics
-from kerbside.sources.schemas import NORMALISED_COUNT_FIELDS
+from kerbside.sources.schemas import JOURNEY_FIELDS, JOURNEY_HEADERS, NORMALISED_COUNT_FIELDS
 from kerbside.sources.tables import read_table
 from kerbside.streaming import pipelines
 from kerbside.streaming.runs import new_job_folders, run_until_caught_up
@@ -77,7 +78,58 @@ def counts_chain_stream(spark: SparkSession, folder: str) -> DataFrame:
     sensors = read_table(spark, folder, "sensors")
     run_until_caught_up(pipelines.located_counts(spark, f.topic("normalised"), sensors, f.topic("located"),
                                                  f.checkpoint("locate")))
-    return messages.decode_json(pipelines.read_topic(spark, f.topic("located")), LOCATED_COUNT_FIELDS)
+    return messages.decode_json(pipelines.read_topic(spark, f.topic("located")), LOCATED_COUNT_FIELDS, nan_text=True)
+
+
+def passage_feed_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every passage row to the live topic, nulls written out; returns the published messages."""
+    f = new_job_folders(spark, "passage_feed_publish")
+    run_until_caught_up(pipelines.publish_passages(spark, folder, f.topic("live"), f.checkpoint("publish"),
+                                                   name_filter="passages.parquet"))
+    return pipelines.read_topic(spark, f.topic("live")).select("msg_key", "msg_value")
+
+
+def live_counts_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring both live count topics into a located table, then refresh both volume reports from that table alone.
+
+    The latest-day report is written beside the table; the same-weekday report is returned.
+    """
+    f = new_job_folders(spark, "live_counts_dashboard")
+    sensors = read_table(spark, folder, "sensors")
+    run_until_caught_up(pipelines.normalised_count_topics(spark, folder, f.topic("normalised"), f.checkpoint("normalise"),
+                                                          name_filter=FEED_LOG))
+    run_until_caught_up(pipelines.located_counts(spark, f.topic("normalised"), sensors, f.topic("located"), f.checkpoint("locate")))
+    run_until_caught_up(pipelines.land_reporting_table(spark, f.topic("located"), "counts.located", LOCATED_COUNT_FIELDS, "date",
+                                                       f.table("located"), f.checkpoint("land")))
+    landed = spark.read.parquet(f.table("located"))
+    counts.latest_day_volume_from(landed).write.parquet(f.table("latest_day_volume"))
+    return counts.same_weekday_volume_from(landed)
+
+
+def journey_files_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    """Journey sheets as long text files, published to a journey topic and enriched; returns the enriched rows."""
+    f = new_job_folders(spark, "journey_files_enrich")
+    rows = journeys.journey_sheets_to_rows(spark, folder)
+    files.write_headed_csv(rows.select([F.col(c).alias(h) for h, c in JOURNEY_HEADERS.items()]), f.files("journeys"))
+    run_until_caught_up(pipelines.publish_feed_files(spark, f.files("journeys"), JOURNEY_HEADERS, JOURNEY_FIELDS, f.topic("readings"),
+                                                     feeds.JOURNEY_TOPICS[0], f.checkpoint("publish")))
+    run_until_caught_up(pipelines.journey_enrichment(spark, f.topic("readings"), read_table(spark, folder, "route_paths"),
+                                                     f.topic("journeys"), f.checkpoint("enrich")))
+    return messages.decode_json(pipelines.read_topic(spark, f.topic("journeys")), ENRICHED_JOURNEY_FIELDS)
+
+
+def feed_message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every feed message by its topic's declared fields; returns those set aside, with the reason."""
+    f = new_job_folders(spark, "feed_message_quarantine")
+    run_until_caught_up(pipelines.sort_out_messages(spark, folder, f.table("judged"), f.checkpoint("judge"), name_filter=FEED_LOG))
+    return spark.read.parquet(f.table("judged")).filter("faulty = 'true'").select("topic", "kafka_partition", "msg_offset", "reason", "msg_value")
+
+
+def count_corrections_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The current count per site, lane and interval, kept from live messages that are re-sent and corrected."""
+    f = new_job_folders(spark, "count_corrections_table")
+    run_until_caught_up(pipelines.correct_counts(spark, folder, f.table("counts"), f.checkpoint("correct"), name_filter=FEED_LOG))
+    return pipelines.current_counts(spark, f.table("counts"))
 
 
 def reporting_table_landing(spark: SparkSession, folder: str) -> DataFrame:

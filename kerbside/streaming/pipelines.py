@@ -6,12 +6,13 @@ micro-batches in production, ``availableNow`` for scheduled runs and tests.
 Topics here are message logs (Parquet files with the message columns), which
 a stream tracks file by file in its checkpoint; the same steps run over Kafka
 through a workflow document (:func:`kerbside.plans.workflow.start`).  Lookups
-are batch tables joined to the stream with a size-checked broadcast.
+are batch tables joined to the stream.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbside.plans import counts, feeds, journeys, recipes, workflow
@@ -31,6 +32,10 @@ def _stream_table(spark: SparkSession, folder: str, name_filter: str, fields: li
     return reader.parquet(matching(folder, name_filter))
 
 
+def _passage_fields(*names: str) -> list[tuple[str, str]]:
+    return [(name, kind) for name, kind in PASSAGE_FIELDS if name in names]
+
+
 def relay(spark: SparkSession, log_folder: str, source_topic: str, target_folder: str, target_topic: str,
           checkpoint: str, name_filter: str | None = None) -> DataStreamWriter:
     """Copy every message of one topic to another, key and payload unchanged."""
@@ -46,7 +51,7 @@ def vehicle_traffic(spark: SparkSession, log_folder: str, target_folder: str, ch
     use_utc(spark)
     log = topics.read_message_log(spark, log_folder, topic, name_filter=name_filter, stream=True,
                                   max_files_per_trigger=max_files_per_trigger)
-    rows = messages.decode_json(log, PASSAGE_FIELDS)
+    rows = messages.decode_json(log, _passage_fields("site_id", "date", "direction_name", "class_name", "speed"))
     windows = workflow.apply_steps(rows, workflow.ordered_steps(recipes.vehicle_traffic(watermark=watermark)))
     return topics.message_log_writer(messages.to_messages(windows), target_folder, target_topic, checkpoint)
 
@@ -58,7 +63,7 @@ def sliding_class_speed(spark: SparkSession, log_folder: str, table_folder: str,
     use_utc(spark)
     log = topics.read_message_log(spark, log_folder, topic, name_filter=name_filter, stream=True,
                                   max_files_per_trigger=max_files_per_trigger)
-    rows = messages.decode_json(log, PASSAGE_FIELDS)
+    rows = messages.decode_json(log, _passage_fields("date", "direction_name", "class_name", "headway", "speed"))
     out = split_window(workflow.apply_steps(rows, workflow.ordered_steps(recipes.sliding_class_speed())))
     return (out.writeStream.format("parquet").outputMode("append").option("path", table_folder)
             .option("checkpointLocation", checkpoint))
@@ -75,7 +80,7 @@ def journey_enrichment(spark: SparkSession, log_folder: str, paths: DataFrame, t
                                   max_files_per_trigger=max_files_per_trigger)
     rows = messages.decode_json(log, recipes.JOURNEY_FIELDS)
     enriched = journeys.enrich_journeys(rows, paths)
-    return topics.message_log_writer(messages.to_messages(enriched), target_folder, target_topic, checkpoint)
+    return topics.message_log_writer(messages.to_messages(enriched, time_format=messages.MICROSECOND_TIMES), target_folder, target_topic, checkpoint)
 
 
 def normalised_counts(spark: SparkSession, table_folder: str, target_folder: str, checkpoint: str,
@@ -97,7 +102,7 @@ def normalised_counts(spark: SparkSession, table_folder: str, target_folder: str
 
 
 def normalised_count_topics(spark: SparkSession, log_folder: str, target_folder: str, checkpoint: str,
-                            counter_topic: str = "counts.counter", device_topic: str = "counts.device",
+                            counter_topic: str = feeds.COUNTER_TOPIC, device_topic: str = feeds.DEVICE_TOPIC,
                             target_topic: str = "counts.normalised", name_filter: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataStreamWriter:
     """Both raw count topics, read from their earliest messages, decoded and normalised into the intermediate topic."""
@@ -115,7 +120,7 @@ def located_counts(spark: SparkSession, log_folder: str, sensors: DataFrame, tar
     use_utc(spark)
     log = topics.read_message_log(spark, log_folder, source_topic, stream=True)
     doc = recipes.located_counts(parse_date=True)
-    located = workflow.apply_steps(messages.decode_json(log, recipes.MERGED_COUNT_FIELDS),
+    located = workflow.apply_steps(messages.decode_json(log, recipes.MERGED_COUNT_FIELDS, nan_text=True),
                                    workflow.ordered_steps(doc), lookups={"sensors": sensors})
     return topics.message_log_writer(messages.to_messages(located), target_folder, target_topic, checkpoint)
 
@@ -129,7 +134,7 @@ def land_reporting_table(spark: SparkSession, log_folder: str, topic: str, field
     as ``window_end``.
     """
     use_utc(spark)
-    rows = messages.decode_json(topics.read_message_log(spark, log_folder, topic, stream=True), fields)
+    rows = messages.decode_json(topics.read_message_log(spark, log_folder, topic, stream=True), fields, nan_text=True)
     if "window" in rows.columns:
         rows = split_window(rows)
     source = {"window.start": "window_start"}.get(time_col, time_col)
@@ -147,6 +152,57 @@ def publish_passages(spark: SparkSession, feed_folder: str, target_folder: str,
     return topics.message_log_writer(feeds.passage_messages(rows), target_folder, topic, checkpoint)
 
 
+def publish_feed_files(spark: SparkSession, feed_folder: str, headers: dict[str, str], fields: list[tuple[str, str]],
+                       target_folder: str, topic: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataStreamWriter:
+    """Publish headed CSV feed files as JSON messages under the pipeline's column names.
+
+    ``headers`` maps the files' headers, in order, to ``fields``.  Every field is
+    written, empty text as null.  The checkpoint records which files are done.
+    """
+    use_utc(spark)
+    rows = files.read_feed_csv(spark, feed_folder, headers, fields, stream=True, max_files_per_trigger=max_files_per_trigger)
+    filled = rows.select([F.nullif(F.col(n), F.lit("")).alias(n) if t == "string" else F.col(n) for n, t in fields])
+    return topics.message_log_writer(messages.to_messages(filled, keep_nulls=True), target_folder, topic, checkpoint)
+
+
+def sort_out_messages(spark: SparkSession, log_folder: str, table_folder: str, checkpoint: str,
+                      name_filter: str | None = None, max_files_per_trigger: int | None = None) -> DataStreamWriter:
+    """Judge every message by its topic's declared fields and write it, unchanged, to one side of a table.
+
+    The partition ``faulty=false`` holds the messages passed on and ``faulty=true``
+    those set aside with a ``reason``.  One sink writes both, so every message
+    is on exactly one side, also after a restart.
+    """
+    log = topics.read_message_log(spark, log_folder, name_filter=name_filter, stream=True, max_files_per_trigger=max_files_per_trigger)
+    judged = log.withColumn("reason", feeds.message_fault()).withColumn("faulty", F.col("reason").isNotNull())
+    return (judged.writeStream.format("parquet").outputMode("append").partitionBy("faulty").option("path", table_folder)
+            .option("checkpointLocation", checkpoint))
+
+
+def correct_counts(spark: SparkSession, log_folder: str, table_folder: str, checkpoint: str, name_filter: str | None = None,
+                   max_files_per_trigger: int | None = None) -> DataStreamWriter:
+    """Keep a table of the latest count per site, lane and interval up to date; read it with :func:`current_counts`.
+
+    Every micro-batch is reduced to one row per key and written to a folder of
+    its own, which a repeated batch overwrites.  Readers merge these rows, so
+    neither the order of messages nor a restart changes what they see.
+    """
+    use_utc(spark)
+    log = topics.read_message_log(spark, log_folder, [feeds.COUNTER_TOPIC, feeds.DEVICE_TOPIC], name_filter=name_filter,
+                                  stream=True, max_files_per_trigger=max_files_per_trigger)
+
+    def update(batch: DataFrame, number: int) -> None:
+        counts.latest_counts(counts.count_deliveries(batch)).write.mode("overwrite").parquet(f"{table_folder}/batch={number}")
+
+    return log.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+
+
+def current_counts(spark: SparkSession, table_folder: str) -> DataFrame:
+    """One row per site, lane and interval, from its latest message, with the number of its deliveries."""
+    return counts.latest_counts(spark.read.parquet(table_folder)).select(
+        "cosit", "lane_number", "date", "latest.volume", "latest.avg_speed", F.col("latest.broker_ts").alias("updated_at"), "deliveries")
+
+
 def read_topic(spark: SparkSession, folder: str, topic: str | None = None) -> DataFrame:
     """What a message-log topic holds (committed files only)."""
     return topics.read_message_log(spark, folder, topic)

@@ -6,6 +6,7 @@ import pytest
 
 from kerbside.plans import counts, feeds, reports
 from kerbside.plans.sql import result_sql
+from kerbside.streaming import jobs
 from tests.compare import assert_same
 
 JOBS = {
@@ -32,7 +33,7 @@ def test_odd_rows_match_result_sql(spark, name):
 
 
 def test_published_passages_round_trip(spark, small):
-    published = feeds.passage_feed_publish(spark, small)
+    published = jobs.passage_feed_publish(spark, small)
     assert published.columns == ["msg_key", "msg_value"]
     source = spark.read.parquet(os.path.join(small, "passages.parquet")).collect()
     sent = published.collect()

@@ -104,21 +104,27 @@ def test_right_outer_lookup_join_on_a_stream_is_rejected(spark, scratch):
         joined.writeStream.format("noop").option("checkpointLocation", scratch + "/c").start().awaitTermination(30)
 
 
-def test_lookups_over_the_broadcast_limit_join_by_shuffle_with_the_same_rows(spark, small):
-    from kerbside.operators.latest import rows_at_latest
-    from kerbside.plans import counts, traffic
-    merged = counts.merged_counts(spark, small)
-    sensors = spark.read.parquet(small + "/sensors.parquet")
-    broadcast = lookup_join(merged, sensors, "cosit = siteident")
-    shuffled = lookup_join(merged, sensors, "cosit = siteident", limit=0)
-    shuffled.write.format("noop").mode("overwrite").save()
-    plan = shuffled._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan or "BroadcastHashJoin" in plan
-    assert sorted(map(str, broadcast.collect())) == sorted(map(str, shuffled.collect()))
-    minutes = traffic.vehicle_traffic_per_minute(spark, small)
-    a = rows_at_latest(minutes, ["site_id"], "window_start", by_day=True)
-    b = rows_at_latest(minutes, ["site_id"], "window_start", by_day=True, limit=0)
-    assert sorted(map(str, a.collect())) == sorted(map(str, b.collect())) and a.count() > 0
+def test_a_lookup_of_few_but_long_rows_is_joined_by_shuffle(spark, scratch):
+    # made-up lookups of 40 rows: short names, and 400 kB of text each
+    keys = spark.range(40).select(F.col("id").cast("string").alias("siteident"))
+    long_text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(6000)), lambda i: F.sha2(F.concat("siteident", i.cast("string")), 256)), "")
+    keys.withColumn("locname", F.concat(F.lit("Road "), "siteident")).write.parquet(scratch + "/short")
+    keys.withColumn("locname", long_text).write.parquet(scratch + "/long")
+    spark.range(1000).select((F.col("id") % 50).cast("string").alias("cosit")).write.parquet(scratch + "/rows")
+    rows = spark.read.parquet(scratch + "/rows")
+    for name, broadcast in (("short", True), ("long", False)):
+        joined = lookup_join(rows, spark.read.parquet(f"{scratch}/{name}"), "cosit = siteident")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert ("BroadcastHashJoin" in plan) == broadcast and ("SortMergeJoin" in plan) != broadcast
+        assert joined.count() == 1000 and joined.filter("locname IS NULL").count() == 200
+
+
+def test_decoding_keeps_only_values_of_the_declared_type(spark):
+    # made-up payloads: numbers, booleans and objects as text, and text or endless numbers as floats
+    texts = ['{"k1":310,"k5":"NaN"}', '{"k1":true,"k5":1e999}', '{"k1":{"a":1},"k5":NaN}', '{"k1":"310","k5":3}', '{"k1":null,"k5":true}']
+    df = spark.createDataFrame([(x,) for x in texts], "msg_value string")
+    got = [tuple(r) for r in decode_json(df, [("k1", "string"), ("k5", "float")]).collect()]
+    assert got == [(None, None), (None, None), (None, None), ("310", 3.0), (None, None)]
 
 
 def test_sheet_unpivot_handles_footers_blank_cells_and_other_headers(spark):

@@ -45,7 +45,7 @@ def test_counts_chain_survives_restarts_of_each_stage(spark, small, scratch):
     stage_one()
     stage_two()
     stage_two()
-    got = messages.decode_json(pipelines.read_topic(spark, f.topic("l")), jobs.LOCATED_COUNT_FIELDS)
+    got = messages.decode_json(pipelines.read_topic(spark, f.topic("l")), jobs.LOCATED_COUNT_FIELDS, nan_text=True)
     expected = counts.located_counts_merge(spark, small)
     assert normalise(map(tuple, got.collect()), 3) == normalise(map(tuple, expected.collect()), 3)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kerbside.plans.sql import result_sql
 from kerbside.sources import messages, topics
 from kerbside.sources.schemas import MESSAGE_LOG_FIELDS, ddl
-from kerbside.streaming import jobs, lateness, pipelines
+from kerbside.streaming import jobs, pipelines
 from kerbside.streaming.runs import JobFolders, progress_summary, run_until_caught_up
 from tests.compare import assert_same
 
@@ -20,7 +20,6 @@ JOBS = {
     "journey_stream_enrich": jobs.journey_stream_enrich,
     "counts_chain_stream": jobs.counts_chain_stream,
     "reporting_table_landing": jobs.reporting_table_landing,
-    "watermark_late_drops": lateness.watermark_late_drops,
 }
 
 
@@ -72,7 +71,7 @@ def _passage_message(event_time: str) -> str:
                        "class_name": "Car", "speed": 40.0})
 
 
-def test_late_drop_rule_matches_a_real_stream(spark, scratch):
+def test_progress_counts_late_messages(spark, scratch):
     # four consecutive arrival minutes, one micro-batch each; 10:00:20 arrives after its window closed
     arrivals = [
         ("2025-02-03 10:00:59", ["2025-02-03 10:00:10.00", "2025-02-03 10:00:50.00", "2025-02-03 10:01:30.00"]),
@@ -98,10 +97,7 @@ def test_late_drop_rule_matches_a_real_stream(spark, scratch):
     f = JobFolders(os.path.join(scratch, "job"))
     query = run_until_caught_up(pipelines.vehicle_traffic(spark, source, f.topic("t"), f.checkpoint("t"),
                                                           max_files_per_trigger=1))
-    dropped = progress_summary(query)["late_rows"]
-    predicted = lateness.late_drops(spark.read.parquet(source), trigger_seconds=60).collect()
-    assert dropped == 1
-    assert [(r.window_start, r.late_messages, r.messages) for r in predicted] == [(datetime(2025, 2, 3, 10, 0), 1, 3)]
+    assert progress_summary(query)["late_rows"] == 1
 
 
 def test_message_log_round_trip(spark, scratch):

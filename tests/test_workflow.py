@@ -275,11 +275,9 @@ def test_documents_written_for_lenient_sql_run_with_ansi_off(spark, small):
     with pytest.raises(Exception):
         workflow.build(spark, doc).write.format("noop").mode("overwrite").save()
     doc["execution"]["sql_ansi"] = False
-    try:
-        rows = workflow.build(spark, doc)
-        assert rows.filter("date IS NULL").count() > 0 and rows.filter("date IS NOT NULL").count() > 0
-    finally:
-        spark.conf.set("spark.sql.ansi.enabled", "true")
+    rows = workflow.build(spark, doc)
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+    assert rows.filter("date IS NULL").count() > 0 and rows.filter("date IS NOT NULL").count() > 0
 
 
 def test_kafka_source_reaches_spark_and_names_the_missing_connector(spark):
