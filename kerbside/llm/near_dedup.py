@@ -6,6 +6,8 @@ prefixes agree to a certain depth are compared; where a region of a tree is
 crowded, the depth grows until the region is small.  Comparing signature bits
 joins the candidates to loose groups, and every group is then settled on the
 full shingle sets.  Only links that connect something new are written down.
+Documents from crowded regions and large groups did not all meet this way; an
+exact search by rare shingles finds the links that are left between them.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm.components import components
+from kerbside.llm.rare_shingles import links_between
 from kerbside.llm.shingles import DEPTH, TREES, Shingler, set_print, signature
 from kerbside.llm.tables import stored
 from kerbside.sources.tables import read_table
@@ -27,7 +30,7 @@ SIMILARITY = 85
 # Depths at which a region of a tree is compared; the next one counts where more documents than CROWD agree
 DEPTHS = (4, 6, 8)
 CROWD = 2048
-# Loose groups with more shingles than this are settled region by region
+# Loose groups with more shingles than this are settled region by region, then by rare shingles
 GROUP_SHINGLES = 4_000_000
 
 
@@ -128,15 +131,17 @@ def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_shingles", "bits_a", "bits_b", *(f"key_{d}" for d in DEPTHS)])
 
 
-def regions(documents: DataFrame) -> DataFrame:
+def regions(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Documents that share a prefix with others, by region of the forest: ``region, doc_id, n_shingles, bits_a, bits_b``.
 
     A region holds about CROWD documents at most.  Documents that still agree
     at full depth are dealt to regions by a hash that differs from tree to tree.
+    The second table has the ``doc_id`` of all documents whose first region was
+    crowded, so that they did not meet everyone in it.
     """
     keys = ", ".join(f"key_{d} long" for d in DEPTHS)
     left = documents.select("doc_id", "n_shingles", "minima").mapInArrow(_forest, f"doc_id long, n_shingles long, bits_a long, bits_b long, {keys}")
-    found = []
+    found, parted = [], documents.select("doc_id").where("false")
     for depth in DEPTHS:
         name, last = f"key_{depth}", depth == DEPTHS[-1]
         sizes = stored(left.groupBy(name).count().where("count > 1"), "forest-regions")
@@ -147,10 +152,12 @@ def regions(documents: DataFrame) -> DataFrame:
         if last or crowded.isEmpty():
             break
         left = left.join(crowded.select(name), name, "left_semi")
+        if depth == DEPTHS[0]:
+            parted = left.select("doc_id").distinct()
     out = found[0]
     for more in found[1:]:
         out = out.unionAll(more)
-    return out
+    return out, parted
 
 
 def _compare(similarity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -220,7 +227,8 @@ def near_duplicate_groups(documents: DataFrame, similarity: int = SIMILARITY) ->
         measured.where("n_shingles > 0").groupBy(*key).agg(F.min(F.struct("doc_id", "minima")).alias("first"))
         .select(*key, "first.doc_id", "first.minima"), "distinct-sets")
 
-    near = stored(regions(classes), "forest")
+    near, parted = regions(classes)
+    near = stored(near, "forest")
     loose = components(
         near.repartition("region").sortWithinPartitions("region").mapInArrow(_compare(similarity), "a long, b long"), "loose-links")
     members = loose.unionAll(loose.select(F.col("component").alias("node"), "component").distinct())
@@ -233,6 +241,12 @@ def near_duplicate_groups(documents: DataFrame, similarity: int = SIMILARITY) ->
     texts = small.unionAll(large).join(source, "doc_id").select("group", "doc_id", "text")
     linked = components(texts.repartition("group").sortWithinPartitions("group").mapInArrow(_settle(similarity), "a long, b long"), "links")
 
+    unmet = stored(parted.unionAll(grouped.where(F.col("total") > GROUP_SHINGLES).select("doc_id")).distinct(), "unmet")
+    if not unmet.isEmpty():
+        rest = stored(unmet.join(linked, F.col("doc_id") == F.col("node"), "left").select("doc_id", F.coalesce("component", "doc_id").alias("component"))
+                      .join(source, "doc_id"), "unmet-texts")
+        linked = components(linked.toDF("a", "b").unionAll(links_between(rest, similarity)), "all-links")
+
     named = classes.drop("minima").join(linked, F.col("doc_id") == F.col("node"), "left").select(*key, F.coalesce("component", "doc_id").alias("component_id"))
     shingled = measured.where("n_shingles > 0").join(named, key).select("doc_id", "n_shingles", "component_id")
     alone = measured.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))

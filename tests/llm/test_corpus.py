@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from kerbside.llm import (exact_dedup, language, main_text, mixing, near_dedup, neighbours, packing, quality, toxicity)
+from kerbside.llm import (exact_dedup, language, main_text, mixing, near_dedup, neighbours, packing, quality, rare_shingles, toxicity)
 from kerbside.llm.components import components
 from kerbside.llm.token_counts import token_counts
 from kerbside.llm.wordpieces import tokenizer_path
@@ -90,7 +90,8 @@ def test_comparison_tells_texts_apart_that_share_a_fingerprint():
     assert [x for batch in exact_dedup._differing(iter([pa.RecordBatch.from_pydict(rows)])) for x in batch.column(0).to_pylist()] == [3]
 
 
-def test_near_duplicates_match_all_pairs(documents, texts):
+def near_groups(texts):
+    """Shingle count and component of each text, by comparing all pairs."""
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
@@ -101,9 +102,29 @@ def test_near_duplicates_match_all_pairs(documents, texts):
     for _ in range(3):
         for a, b in links:
             root[a] = root[b] = min(root[a], root[b])
+    return {d: (len(s), root[d]) for d, s in sets.items()}
+
+
+def test_near_duplicates_match_all_pairs(documents, texts):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_dedup.near_duplicate_groups(documents).collect()}
-    assert got == {d: (len(s), root[d]) for d, s in sets.items()}
-    assert any(d != root[d] for d in range(220, 230))
+    assert got == near_groups(texts)
+    assert any(d != got[d][1] for d in range(220, 230))
+
+
+@pytest.mark.parametrize("share", [1000, 2])
+def test_near_duplicates_in_a_crowd_match_all_pairs(spark, monkeypatch, share):
+    # made-up documents with one long passage in common; each odd one also shares part of the rest with the one before
+    monkeypatch.setattr(near_dedup, "CROWD", 2)
+    monkeypatch.setattr(near_dedup, "GROUP_SHINGLES", 1)
+    monkeypatch.setattr(rare_shingles, "SHARE", share)
+    passage, rows = made_up_words(1, 360), []
+    for i in range(120):
+        rest = made_up_words(1000 + i // 2, 40)
+        rows.append((i, " ".join(passage + rest[:12 + i // 2 % 8] + made_up_words(2000 + i, 28 - i // 2 % 8)), "en", "a", 0))
+    expected = near_groups(rows)
+    assert 20 < len({c for _, c in expected.values()}) < 120
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_dedup.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == expected
 
 
 def test_components_of_a_chain_and_a_star(spark):
