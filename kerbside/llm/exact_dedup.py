@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm.tables import stored
+from kerbside.llm.tables import given_ids, stored, unique_ids
 from kerbside.sources.tables import read_table
 
 # Space, tab, line feed, vertical tab, form feed and carriage return do not count
@@ -101,11 +101,17 @@ def duplicate_groups(documents: DataFrame) -> DataFrame:
 
     Texts are equal when they agree without white space.  The document with
     the most characters, then the smallest ``doc_id``, stays.  A null text is
-    empty.  Rows that repeat a ``doc_id`` are members like any other, and all
-    rows of the ``doc_id`` that stays are kept.  Rows without one are left out.
+    empty.  Rows that repeat a ``doc_id`` or have none are members like any
+    other; where such a row stays, ``keep_id`` is a number above all ids.
     """
+    rows, replaced = unique_ids(documents)
+    return given_ids(_groups(rows), replaced)
+
+
+def _groups(documents: DataFrame) -> DataFrame:
+    """The duplicate groups of rows that each have their own ``doc_id``."""
     text = F.coalesce("text", F.lit(""))
-    source = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text.cast("binary").alias("text"), F.char_length(text).cast("long").alias("points"))
+    source = documents.select(F.col("doc_id").cast("long"), text.cast("binary").alias("text"), F.char_length(text).cast("long").alias("points"))
     measured = stored(source.mapInArrow(_measure, "doc_id long, points long, print long, length long, text_sha256 string"), "fingerprints")
     key = ["print", "length"]
     first = F.min(F.struct((-F.col("points")).alias("points"), "doc_id"))
@@ -131,8 +137,9 @@ def duplicate_groups(documents: DataFrame) -> DataFrame:
 
 def without_duplicates(documents: DataFrame) -> DataFrame:
     """``documents`` without the rows that repeat another's text."""
-    kept = duplicate_groups(documents).where("kept").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").select(*documents.columns)
+    rows, replaced = unique_ids(documents)
+    kept = _groups(rows).where("kept").select("doc_id")
+    return given_ids(rows.join(kept, "doc_id", "left_semi").select(*documents.columns), replaced)
 
 
 def find_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.llm.tables import spans_for, stored, with_running_total
+from kerbside.llm.tables import given_ids, spans_for, stored, unique_ids, with_running_total
 from kerbside.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -95,8 +95,15 @@ def mix(documents: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
     source's order), ``position`` (of the slot), ``from_word`` and ``words``.
     A document that the mix leaves out has null ``position`` and 0 ``words``.
     The order depends only on ``doc_id``, so reruns agree.  A null text has no
-    words; a null source is a source of its own.
+    words; a null source is a source of its own.  Rows that repeat a ``doc_id``
+    or have none are documents like any other.
     """
+    rows, replaced = unique_ids(documents)
+    return given_ids(_slices(rows, block), replaced)
+
+
+def _slices(documents: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
+    """The mix of rows that each have their own ``doc_id``."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     measured = stored(documents.select(F.col("doc_id").cast("long"), "source", size.alias("size")), "mix-sizes")
     sources = stored(source_targets(measured), "mix-sources")
@@ -117,7 +124,9 @@ def mix(documents: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
 
 def mixed_words(documents: DataFrame) -> DataFrame:
     """Words the mix takes of every document, repeats counted: ``doc_id, size, source_size, target, taken``."""
-    return mix(documents).groupBy("doc_id", "size", "source_size", "target", "begin").agg(F.sum("words").alias("taken")).drop("begin")
+    rows, replaced = unique_ids(documents)
+    taken = _slices(rows).groupBy("doc_id", "size", "source_size", "target").agg(F.sum("words").alias("taken"))
+    return given_ids(taken, replaced)
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
@@ -127,11 +136,10 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     word there, so each source's words come within a document of its target.
     Documents without words are left out.
     """
-    copies = mix(documents).where("from_word = 0 AND words > 0").groupBy("doc_id").agg(F.count("*").alias("_copies"))
-    return (
-        documents.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-        .select(*documents.columns)
-    )
+    rows, replaced = unique_ids(documents)
+    copies = _slices(rows).where("from_word = 0 AND words > 0").groupBy("doc_id").agg(F.count("*").alias("_copies"))
+    repeated = rows.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    return given_ids(repeated.select(*documents.columns), replaced)
 
 
 def mix_corpus(spark: SparkSession, folder: str) -> DataFrame:

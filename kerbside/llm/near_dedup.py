@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from kerbside.llm.components import components
 from kerbside.llm.rare_shingles import links_between
 from kerbside.llm.shingles import DEPTH, TREES, Shingler, set_print, signature
-from kerbside.llm.tables import stored
+from kerbside.llm.tables import given_ids, stored, unique_ids
 from kerbside.sources.tables import read_table
 
 # Documents are linked when shared shingles are this share, in per cent, of all their shingles
@@ -217,10 +217,17 @@ def near_duplicate_groups(documents: DataFrame, similarity: int = SIMILARITY) ->
     that links lead to, and that document is kept.  Null and empty texts have
     no shingles and are linked with nothing.  Documents with equal sets count
     as one during the search, so thousands of copies cost as much as one.  Rows
-    without a ``doc_id`` are left out.
+    that repeat a ``doc_id`` or have none are documents like any other; where
+    such a row is kept, ``component_id`` is a number above all ids.
     """
+    rows, replaced = unique_ids(documents)
+    return given_ids(_groups(rows, similarity), replaced)
+
+
+def _groups(documents: DataFrame, similarity: int) -> DataFrame:
+    """The near-duplicate groups of rows that each have their own ``doc_id``."""
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    source = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text.alias("text"))
+    source = documents.select(F.col("doc_id").cast("long"), text.alias("text"))
     measured = stored(source.mapInArrow(_signatures, "doc_id long, n_shingles long, print_a long, print_b long, minima binary"), "signatures")
     key = ["print_a", "print_b", "n_shingles"]
     classes = stored(
@@ -255,8 +262,9 @@ def near_duplicate_groups(documents: DataFrame, similarity: int = SIMILARITY) ->
 
 def without_near_duplicates(documents: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """``documents`` with one document of each group of near duplicates."""
-    kept = near_duplicate_groups(documents, similarity).where("kept").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").select(*documents.columns)
+    rows, replaced = unique_ids(documents)
+    kept = _groups(rows, similarity).where("kept").select("doc_id")
+    return given_ids(rows.join(kept, "doc_id", "left_semi").select(*documents.columns), replaced)
 
 
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,36 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def unique_ids(documents: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``documents`` with a ``doc_id`` in every row that no other row has, and a table of the replaced ones.
+
+    The first row of each ``doc_id`` keeps it.  Rows that repeat one or have
+    none get numbers above all ids, and all rows are stored so that the numbers
+    stay the same.  Where every row has its own ``doc_id`` already, nothing is
+    replaced or stored and there is no second table.
+    """
+    rows, ids, top = documents.agg(F.count("*"), F.count_distinct("doc_id"), F.coalesce(F.max("doc_id"), F.lit(0)).cast("long")).first()
+    if rows == ids:
+        return documents, None
+    numbered = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    repeated = stored(
+        numbered.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_id")).agg(F.min("_row").alias("_first"), F.count("*").alias("_rows"))
+        .where("_rows > 1").select("_id", "_first"), "repeated-ids")
+    new = F.col("doc_id").isNull() | F.coalesce(F.col("_row") > F.col("_first"), F.lit(False))
+    marked = numbered.join(repeated, F.col("doc_id") == F.col("_id"), "left").withColumn(
+        "_unique", F.when(new, F.lit(max(top, 0) + 1) + F.col("_row")).otherwise(F.col("doc_id").cast("long")))
+    replaced = stored(marked.where(new).select("_unique", F.col("doc_id").alias("_given")), "replaced-ids")
+    return marked.withColumn("doc_id", F.col("_unique")).select(*documents.columns), replaced
+
+
+def given_ids(df: DataFrame, replaced: DataFrame | None) -> DataFrame:
+    """``df`` with the ids that ``unique_ids`` replaced put back in ``doc_id``."""
+    if replaced is None:
+        return df
+    given = F.when(F.col("_unique").isNotNull(), F.col("_given")).otherwise(F.col("doc_id"))
+    return df.join(replaced, F.col("doc_id") == F.col("_unique"), "left").withColumn("doc_id", given).select(*df.columns)
+
+
 def spans_for(rows: int) -> int:
     """Number of spans into which ``with_running_total`` cuts each key of a table of ``rows`` rows."""
     return max(1, math.ceil(rows / ROWS_PER_SPAN))

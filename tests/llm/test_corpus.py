@@ -77,6 +77,33 @@ def test_exact_duplicates_match_a_dictionary_of_texts(documents, texts):
     assert got == expected
 
 
+@pytest.fixture(scope="module")
+def odd_ids(spark):
+    """Made-up documents: one delivered twice, one id with two texts, and rows without an id, two of them alike."""
+    a, b, c, d, e = (" ".join(made_up_words(seed, 50)) for seed in range(5))
+    rows = [(1, a), (1, a), (2, b), (2, c), (None, d), (None, e), (None, e), (3, ""), (3, "")]
+    return spark.createDataFrame([(i, text, "en", "a", 0) for i, text in rows], SCHEMA).repartition(3).cache()
+
+
+@pytest.mark.parametrize("groups, without, name", [
+    (exact_dedup.duplicate_groups, exact_dedup.without_duplicates, "keep_id"),
+    (near_dedup.near_duplicate_groups, near_dedup.without_near_duplicates, "component_id")])
+def test_one_row_stays_of_each_text_whatever_its_id(odd_ids, groups, without, name):
+    found = groups(odd_ids).collect()
+    alone = 0 if name == "keep_id" else 1  # texts without words are no near duplicates
+    assert sorted(str(r.doc_id) for r in found) == sorted(str(r.doc_id) for r in odd_ids.collect())
+    assert len({r[name] for r in found}) == sum(r.kept for r in found) == 6 + alone and None not in {r[name] for r in found}
+    texts = [r.text for r in without(odd_ids).collect()]
+    assert len(texts) == 6 + alone and len(set(texts)) == 6
+
+
+def test_mix_counts_each_row_whatever_its_id(odd_ids):
+    assert len(mixing.mixed_words(odd_ids).collect()) == 9
+    rows = [(r.doc_id, r.text) for r in odd_ids.collect()]
+    mixed = [(r.doc_id, r.text) for r in mixing.mixed_documents(odd_ids).collect()]
+    assert mixed and all(mixed.count(x) <= 2 * rows.count(x) for x in mixed) and {x for x in rows if x[1]} == set(mixed)
+
+
 def test_fingerprints_of_parts_combine_to_that_of_the_whole():
     text = random.Random(1).randbytes(200_000)
     for cut in (0, 1, 65_536, 199_999):
