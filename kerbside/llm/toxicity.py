@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm.labelled import sample_per_label, with_texts
+from kerbside.llm.tables import given_ids, unique_ids
 from kerbside.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -149,8 +150,9 @@ def rate(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``documents`` without those that the model, learnt from ``labels``, calls toxic."""
-    toxic = rate(documents, train(documents, labels)).where("toxic").select("doc_id").distinct()
-    return documents.join(toxic, "doc_id", "left_anti").select(*documents.columns)
+    rows, replaced = unique_ids(documents)
+    toxic = rate(rows, train(documents, labels)).where("toxic").select("doc_id")
+    return given_ids(rows.join(toxic, "doc_id", "left_anti").select(*documents.columns), replaced)
 
 
 def rate_corpus(spark: SparkSession, folder: str) -> DataFrame:

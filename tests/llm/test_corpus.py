@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kerbside.llm import (exact_dedup, language, main_text, mixing, near_dedup, neighbours, packing, quality, rare_shingles, toxicity)
@@ -104,6 +105,15 @@ def test_mix_counts_each_row_whatever_its_id(odd_ids):
     assert mixed and all(mixed.count(x) <= 2 * rows.count(x) for x in mixed) and {x for x in rows if x[1]} == set(mixed)
 
 
+def test_toxic_rows_go_whatever_their_id(spark, odd_ids, monkeypatch):
+    # a made-up model that calls one word toxic
+    word = made_up_words(3, 50)[0] + "zork"
+    monkeypatch.setattr(toxicity, "train", lambda documents, labels: None)
+    monkeypatch.setattr(toxicity, "rate", lambda documents, model: documents.select("doc_id", F.col("text").contains(word).alias("toxic")))
+    rows = odd_ids.unionAll(spark.createDataFrame([(None, word, "en", "a", 0), (2, word, "en", "a", 0)], SCHEMA))
+    assert sorted(map(str, toxicity.without_toxic(rows, None).collect())) == sorted(map(str, odd_ids.collect()))
+
+
 def test_fingerprints_of_parts_combine_to_that_of_the_whole():
     text = random.Random(1).randbytes(200_000)
     for cut in (0, 1, 65_536, 199_999):
