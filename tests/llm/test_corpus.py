@@ -235,6 +235,18 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark, element):
     assert got == {**{n: " ".join([f"On {n} First part {n} & more line", *[f"Again {n}"] * (n % 3)]) for n in range(12)}, 50: "", 51: ""}
 
 
+def test_main_text_of_every_layout_of_a_host(spark):
+    # made-up pages: two layouts and an article element on one host, copies of one page on another, and pages without a host
+    box = "<html><body><nav>Menu</nav><div class=box>About us</div>{}</body></html>"
+    story, list_, article = "<div class=story><p>Long story number {0} told at length {0}</p></div>", "<div class=facts><p>Fact {0}</p></div>", "<article><p>Article {0}</p></article>"
+    pages = [(n, f"http://a.example/{n}", box.format((story if n < 8 else list_ if n < 10 else article).format(n))) for n in range(12)]
+    pages += [(n, f"http://b.example/{n}", "<html><body><p>The only page</p></body></html>") for n in range(20, 25)]
+    pages += [(30, None, box.format(article.format(30))), (31, None, "<html><body><div><p>No host</p></div></body></html>")]
+    got = {r.page_id: r.text for r in main_text.main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {**{n: f"Long story number {n} told at length {n}" for n in range(8)}, 8: "Fact 8", 9: "Fact 9", 10: "Article 10", 11: "Article 11",
+                   **{n: "The only page" for n in range(20, 25)}, 30: "Article 30", 31: "No host"}
+
+
 def test_wrappers_fold_repeats_and_optional_parts():
     one = page_wrapper([("h", "a"), ("p", "b"), ("p", "c"), ("f", "x")], {})
     two = page_wrapper([("h", "d"), ("ad", "e"), ("p", "f"), ("f", "x")], {})
