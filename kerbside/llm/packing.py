@@ -10,7 +10,7 @@ pieces by rank: the r-th piece of a length takes the r-th place of that length.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -44,17 +44,18 @@ def token_pieces(documents: DataFrame, path: str | None = None, capacity: int =
                 ids = b"".join(map(pieces, text.split())) + end
                 rows += [(doc_id, at // 4, len(ids) // 4, ids[at:at + 4 * capacity]) for at in range(0, len(ids), 4 * capacity)]
                 if len(rows) >= BATCH_PIECES:
-                    yield _pieces(rows)
+                    yield piece_batch(rows)
                     rows = []
             if rows:
-                yield _pieces(rows)
+                yield piece_batch(rows)
 
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     return documents.select(F.col("doc_id").cast("long"), text.alias("text")).mapInArrow(
         cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
-def _pieces(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
+def piece_batch(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
+    """Arrow batch of pieces given as ``(doc_id, start, doc_tokens, ids)``."""
     doc, start, total, ids = zip(*rows)
     long = pa.int64()
     return pa.RecordBatch.from_arrays(
@@ -91,13 +92,14 @@ def pack_histogram(histogram: dict[int, int], capacity: int) -> list[Place]:
             made += 1
             heapq.heappush(packs, (room + each * length, made, used, (*parts, (length, each))))
             left -= used * each
-    return _places(packs)
+    return rank_places((count, parts) for _, _, count, parts in sorted(packs, key=lambda pack: pack[1]))
 
 
-def _places(packs: list[tuple[int, int, int, tuple]]) -> list[Place]:
+def rank_places(patterns: Iterable[tuple[int, tuple]]) -> list[Place]:
+    """Places of all ``patterns``, given as ``(count, ((length, each), ...))``, numbered in their order."""
     taken: dict[int, int] = {}
     places, sequence = [], 0
-    for _, _, count, parts in sorted(packs, key=lambda pack: pack[1]):
+    for count, parts in patterns:
         offset = 0
         for length, each in parts:
             first = taken.get(length, 0)
@@ -108,6 +110,11 @@ def _places(packs: list[tuple[int, int, int, tuple]]) -> list[Place]:
     return places
 
 
+def length_histogram(pieces: DataFrame) -> dict[int, int]:
+    """Number of ``pieces`` of each ``length``."""
+    return {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
+
+
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to ``pieces``.
 
@@ -117,12 +124,16 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     The table of places grows with the number of lengths, not of documents.
     An empty table gives no rows.
     """
-    spark = pieces.sparkSession
-    bins = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
-    places = spark.createDataFrame(
-        pack_histogram(bins, capacity), "place_length long, first long, last long, sequence long, place_offset long, each long")
+    bins = length_histogram(pieces)
+    return place_by_rank(pieces, pack_histogram(bins, capacity), sum(bins.values()))
+
+
+def place_by_rank(pieces: DataFrame, patterns: list[Place], rows: int) -> DataFrame:
+    """Give the r-th of the ``pieces`` of a length the r-th place of that length; ``rows`` is their number."""
+    places = pieces.sparkSession.createDataFrame(
+        patterns, "place_length long, first long, last long, sequence long, place_offset long, each long")
     one = pieces.withColumn("_at", F.struct("doc_id", "start")).withColumn("_one", F.lit(1))
-    ranked = with_running_total(one, "length", "_at", "_one", "_rank", spans_for(sum(bins.values())))
+    ranked = with_running_total(one, "length", "_at", "_one", "_rank", spans_for(rows))
     at = F.col("_rank") - F.col("first")
     return (
         ranked.join(F.broadcast(places), (F.col("length") == F.col("place_length")) & F.col("_rank").between(F.col("first"), F.col("last")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.session import run_folder
@@ -83,3 +83,27 @@ def with_running_total(df: DataFrame, key: str, order: str, value: str, total: s
         .withColumn(total, F.col("_start") + F.col("_inside"))
         .drop("_mix", "_span", "_start", "_inside")
     )
+
+
+def in_order(df: DataFrame, key: str, order: list[Column], job: str) -> DataFrame:
+    """``df`` stored with ``_span``: the rows of each ``key``, in this ``order``, cut into stretches numbered upwards.
+
+    Rows are dealt by ranges of key and order, so a key that holds a third of
+    all rows lies in many spans.  Equal rows are told apart by ``_place``.
+    """
+    placed = df.withColumn("_place", F.monotonically_increasing_id())
+    return stored(placed.repartitionByRange(F.col(key), *order, F.col("_place")).withColumn("_span", F.spark_partition_id()), job)
+
+
+def running_sums(df: DataFrame, key: str, order: list[Column], values: dict[str, Column]) -> DataFrame:
+    """Add the sum of each of ``values`` over the rows of the same ``key`` up to and with this one.
+
+    ``df`` comes from ``in_order`` with the same key and order, and is read
+    twice.  Sums run inside a span, and each span starts from those before it.
+    """
+    earlier = Window.partitionBy(key).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    starts = df.groupBy(key, "_span").agg(*[F.sum(value).alias(f"_sum_{name}") for name, value in values.items()]).select(
+        key, "_span", *[F.coalesce(F.sum(f"_sum_{name}").over(earlier), F.lit(0)).alias(f"_start_{name}") for name in values])
+    inside = Window.partitionBy(key, "_span").orderBy(*order, "_place").rowsBetween(Window.unboundedPreceding, 0)
+    return df.join(starts, [key, "_span"]).withColumns(
+        {name: F.col(f"_start_{name}") + F.sum(value).over(inside) for name, value in values.items()}).drop(*[f"_start_{name}" for name in values])
