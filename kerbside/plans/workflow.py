@@ -13,7 +13,8 @@ A document is a dict (or a JSON file) laid out as::
                  "params_agg": {"WatermarkColumn", "WatermarkDelayThreshold", "WindowTimeColumn",
                                 "WindowDuration", "WindowSlideDuration", "groupByCols", "aggCols"},
                  "params_join": {"join_type", "join_to_csv_dataset", "join_expr",
-                                 "lookup_schema" (optional DDL), "lookup_prefix" (optional)}}, ...],
+                                 "lookup_schema" (optional DDL), "lookup_prefix" (optional),
+                                 "lookup_null" (optional text that stands for null)}}, ...],
         "target": {"target_type": "kafka" | "messages" | "parquet", "topic": ..., "broker": ...,
                    "path": ..., "checkpointLocation": ...}}}
 
@@ -84,7 +85,7 @@ def ordered_steps(document: dict) -> list[Step]:
 
 
 def resolve_lookup(spark: SparkSession, dataset: str, lookups: dict[str, DataFrame] | None,
-                   schema: str | None = None, prefix: str | None = None) -> DataFrame:
+                   schema: str | None = None, prefix: str | None = None, null_text: str | None = None) -> DataFrame:
     """A join's right side: a named DataFrame, a headed CSV or a Parquet table.
 
     A CSV lookup is all text unless ``schema`` (Spark DDL) types it; ``prefix``
@@ -93,7 +94,7 @@ def resolve_lookup(spark: SparkSession, dataset: str, lookups: dict[str, DataFra
     if lookups and dataset in lookups:
         lookup = lookups[dataset]
     elif dataset.lower().endswith(".csv"):
-        return files.read_lookup_csv(spark, dataset, schema=schema, prefix=prefix)
+        return files.read_lookup_csv(spark, dataset, schema=schema, prefix=prefix, null_text=null_text)
     else:
         lookup = spark.read.parquet(dataset)
     return lookup.toDF(*[prefix + c for c in lookup.columns]) if prefix else lookup
@@ -124,7 +125,7 @@ def apply_step(df: DataFrame, step: Step, spark: SparkSession | None = None,
     if step.kind == "Join":
         session = spark or df.sparkSession
         lookup = resolve_lookup(session, p["join_to_csv_dataset"], lookups,
-                                schema=p.get("lookup_schema"), prefix=p.get("lookup_prefix"))
+                                schema=p.get("lookup_schema"), prefix=p.get("lookup_prefix"), null_text=p.get("lookup_null"))
         return S.join_lookup(df, lookup, p["join_expr"], p.get("join_type", "left_outer"))
     raise ValueError(f"{step.label}: unknown step")
 
@@ -146,7 +147,9 @@ def read_source(spark: SparkSession, document: dict, stream: bool = False) -> Da
     """The document's source as typed rows under its declared schema.
 
     Messages (Kafka or a message log) are decoded from JSON; a Parquet source is
-    read as rows and narrowed to the declared columns.
+    read as rows and narrowed to the declared columns.  ``startingOffsets`` says
+    where reading starts (see :func:`kerbside.sources.topics.start_positions`);
+    a stream over a message log keeps the place beside its checkpoint.
     """
     source = document["workflow"]["source"]
     kind = source.get("source_type", "kafka")
@@ -164,6 +167,11 @@ def read_source(spark: SparkSession, document: dict, stream: bool = False) -> Da
         raw = topics.read_message_log(spark, source["path"], source.get("topic"),
                                       name_filter=source.get("name_filter"), stream=stream,
                                       max_files_per_trigger=source.get("maxFilesPerTrigger"))
+        start = source.get("startingOffsets", "earliest")
+        if start != "earliest":
+            log = topics.read_message_log(spark, source["path"], source.get("topic"), name_filter=source.get("name_filter"))
+            raw = topics.from_positions(raw, topics.remembered_positions(spark, log, start, checkpoint_location(spark, document))
+                                        if stream else topics.start_positions(log, start))
     else:
         raise ValueError(f"unknown source_type {kind!r}")
     return messages.decode_json(raw, fields)

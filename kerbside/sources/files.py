@@ -13,13 +13,16 @@ CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "fals
 
 
 def read_lookup_csv(spark: SparkSession, path: str, schema: str | None = None,
-                    prefix: str | None = None) -> DataFrame:
+                    prefix: str | None = None, null_text: str | None = None) -> DataFrame:
     """A headed lookup CSV.  Without a schema every column is text; quoted fields may hold commas.
 
+    Empty fields are null.  With ``null_text``, that text is null too, and empty
+    fields in quotes are empty text.
+
     ``prefix`` is put before every column name, so lookup columns cannot clash
     with the stream's.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS, **({"nullValue": null_text} if null_text else {}))
     df = reader.schema(schema).csv(path) if schema else reader.csv(path)
     if prefix:
         df = df.toDF(*[prefix + c for c in df.columns])

@@ -10,6 +10,9 @@ messages.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,6 +90,49 @@ def read_message_log(spark: SparkSession, folder: str, topics: str | list[str] |
     return df
 
 
+def no_messages(spark: SparkSession) -> DataFrame:
+    """An empty message log."""
+    return spark.createDataFrame([], ddl(MESSAGE_LOG_FIELDS))
+
+
+def start_positions(log: DataFrame, start: str | dict) -> list[tuple[str, int, int]]:
+    """The first offset to read of each topic and partition of ``log`` (a message log as a table).
+
+    ``start`` is ``"latest"``, a moment such as ``"2025-03-03 00:00:00"`` (UTC), or
+    offsets as Kafka takes them, ``{"topic": {"0": 17}}`` with -2 for the
+    earliest and -1 for the next new message.  From a moment on means from the
+    smallest offset that arrived then or later, whatever follows it.  A
+    partition that is not named is read whole.
+    """
+    known = log.filter("msg_offset IS NOT NULL").groupBy("topic", "kafka_partition")
+    following = (F.max("msg_offset") + 1).alias("first")
+    if isinstance(start, dict):
+        ends = {(r["topic"], r["kafka_partition"]): r["first"] for r in known.agg(following).collect()}
+        given = [(topic, int(part), int(at)) for topic, parts in start.items() for part, at in parts.items()]
+        return [(topic, part, ends.get((topic, part), 0) if at == -1 else max(at, 0)) for topic, part, at in given]
+    if start != "latest":
+        arrived = F.min(F.when(F.col("broker_ts") >= F.lit(start).cast("timestamp"), F.col("msg_offset")))
+        following = F.coalesce(arrived, F.max("msg_offset") + 1).alias("first")
+    return [tuple(r) for r in known.agg(following).collect()]
+
+
+def from_positions(log: DataFrame, positions: list[tuple[str, int, int]]) -> DataFrame:
+    """Leave out the messages before ``positions``; the number of conditions is that of the partitions."""
+    early = [(F.col("topic") == topic) & F.col("kafka_partition").eqNullSafe(part) & (F.col("msg_offset") < first) for topic, part, first in positions]
+    return log.filter(~F.coalesce(reduce(or_, early), F.lit(False))) if early else log
+
+
+def remembered_positions(spark: SparkSession, log: DataFrame, start: str | dict, checkpoint: str) -> list[tuple[str, int, int]]:
+    """``start_positions`` as the query of ``checkpoint`` first found them, so that a restart begins at the same messages."""
+    path, schema = f"{checkpoint}-start", "topic string, kafka_partition int, first long"
+    try:
+        return [tuple(r) for r in spark.read.schema(schema).parquet(path).collect()]
+    except AnalysisException:
+        positions = start_positions(log, start)
+        spark.createDataFrame(positions, schema).coalesce(1).write.parquet(path)
+        return positions
+
+
 def as_log_rows(messages: DataFrame, topic: str) -> DataFrame:
     """Stamp outgoing messages with their topic and write time, in message-log columns."""
     return messages.select(

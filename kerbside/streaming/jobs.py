@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.plans import counts, feeds, journeys, reports
-from kerbside.session import use_utc
+from kerbside.session import rocksdb_state, use_utc
 from kerbside.sources import files, messages, topics
 from kerbside.sources.schemas import JOURNEY_FIELDS, JOURNEY_HEADERS, NORMALISED_COUNT_FIELDS
 from kerbside.sources.tables import read_table
-from kerbside.streaming import pipelines
+from kerbside.streaming import live, pipelines
 from kerbside.streaming.runs import new_job_folders, run_until_caught_up
 
 FEED_LOG = "feed_messages.parquet"
@@ -132,6 +132,40 @@ def count_corrections_table(spark: SparkSession, folder: str) -> DataFrame:
     return pipelines.current_counts(spark, f.table("counts"))
 
 
+def route_congestion_live(spark: SparkSession, folder: str) -> DataFrame:
+    """The congestion map kept current from the journey topics; returns it as it stands after all messages."""
+    use_utc(spark)
+    f = new_job_folders(spark, "route_congestion_live")
+    log = topics.read_message_log(spark, folder, feeds.JOURNEY_TOPICS, name_filter=FEED_LOG, stream=True)
+    timed = journeys.time_journeys(messages.decode_json(log, JOURNEY_FIELDS))
+    with rocksdb_state(spark):
+        run_until_caught_up(live.live_congestion(timed, f.table("routes"), f.checkpoint("routes")))
+    return live.congestion_map(spark, f.table("routes"), read_table(spark, folder, "route_paths"))
+
+
+# Mean speed per class and direction of vehicles with a known headway, over the live view
+CLASS_SPEED_SQL = """
+    SELECT upper(class_name) AS class_name_up, direction_name AS compass_bearing, avg(speed) AS avg_speed
+    FROM live_passages WHERE headway >= 0 GROUP BY upper(class_name), direction_name"""
+
+
+def live_class_speed_sql(spark: SparkSession, folder: str, statement: str = CLASS_SPEED_SQL,
+                         keys: tuple[str, ...] = ("class_name_up", "compass_bearing")) -> DataFrame:
+    """An SQL statement over the live passages, its groups kept in a table; returns the table after all messages."""
+    use_utc(spark)
+    f = new_job_folders(spark, "live_class_speed_sql")
+    log = topics.read_message_log(spark, folder, feeds.LIVE_TOPIC, name_filter=FEED_LOG, stream=True)
+    run_until_caught_up(live.keep_query_current(feeds.decode_passages(log), "live_passages", statement, list(keys), f.table("groups"), f.checkpoint("groups")))
+    return live.current_groups(spark, f.table("groups"), list(keys))
+
+
+def live_traffic_replay(spark: SparkSession, folder: str, moment: str = "2025-03-03 00:00:00") -> DataFrame:
+    """Per-minute traffic built anew from the live topic, read from ``moment`` (UTC) on."""
+    f = new_job_folders(spark, "live_traffic_replay")
+    run_until_caught_up(live.replay_traffic(spark, folder, moment, f.table("minutes"), f.checkpoint("replay"), name_filter=FEED_LOG))
+    return live.replayed_minutes(spark, f.table("minutes"), since=moment)
+
+
 def reporting_table_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Per-minute traffic messages landed in a day-partitioned reporting table; returns the table."""
     use_utc(spark)

@@ -21,6 +21,7 @@ from kerbside.session import use_utc
 from kerbside.sources import files, messages, topics
 from kerbside.sources.schemas import COUNTER_COUNT_FIELDS, DEVICE_COUNT_FIELDS, PASSAGE_FIELDS, ddl
 from kerbside.sources.tables import matching
+from kerbside.streaming import versioned
 
 
 def _stream_table(spark: SparkSession, folder: str, name_filter: str, fields: list[tuple[str, str]],
@@ -183,23 +184,23 @@ def correct_counts(spark: SparkSession, log_folder: str, table_folder: str, chec
                    max_files_per_trigger: int | None = None) -> DataStreamWriter:
     """Keep a table of the latest count per site, lane and interval up to date; read it with :func:`current_counts`.
 
-    Every micro-batch is reduced to one row per key and written to a folder of
-    its own, which a repeated batch overwrites.  Readers merge these rows, so
-    neither the order of messages nor a restart changes what they see.
+    Every micro-batch is reduced to one row per key.  Neither the order of
+    messages nor a restart changes what readers see.
     """
     use_utc(spark)
     log = topics.read_message_log(spark, log_folder, [feeds.COUNTER_TOPIC, feeds.DEVICE_TOPIC], name_filter=name_filter,
                                   stream=True, max_files_per_trigger=max_files_per_trigger)
+    versioned.create(counts.count_deliveries(topics.no_messages(spark)), table_folder)
 
     def update(batch: DataFrame, number: int) -> None:
-        counts.latest_counts(counts.count_deliveries(batch)).write.mode("overwrite").parquet(f"{table_folder}/batch={number}")
+        versioned.add_part(counts.count_deliveries(batch), table_folder, number, counts.latest_counts)
 
     return log.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
 
 
 def current_counts(spark: SparkSession, table_folder: str) -> DataFrame:
     """One row per site, lane and interval, from its latest message, with the number of its deliveries."""
-    return counts.latest_counts(spark.read.parquet(table_folder)).select(
+    return versioned.read(spark, table_folder, counts.latest_counts).select(
         "cosit", "lane_number", "date", "latest.volume", "latest.avg_speed", F.col("latest.broker_ts").alias("updated_at"), "deliveries")
 
 
