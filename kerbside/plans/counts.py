@@ -140,11 +140,15 @@ def latest_day_volume(spark: SparkSession, folder: str) -> DataFrame:
     return latest_day_volume_from(located_counts_merge(spark, folder))
 
 
+def daily_volume(located: DataFrame, excluded: str = EXCLUDED_LOCATION) -> DataFrame:
+    """Vehicles per UTC day and location, one location left out: ``dt, locname, sum_vol``."""
+    located = _with_place(located).filter(F.col("locname") != F.lit(excluded))
+    return located.groupBy(day_start("date").alias("dt"), "locname").agg(F.sum("volume").alias("sum_vol"))
+
+
 def same_weekday_volume_from(located: DataFrame, excluded: str = EXCLUDED_LOCATION) -> DataFrame:
     """Daily volume per location on days like its latest one, from located counts or the table they landed in."""
-    located = _with_place(located).filter(F.col("locname") != F.lit(excluded))
-    daily = located.groupBy(day_start("date").alias("dt"), "locname").agg(F.sum("volume").alias("sum_vol"))
-    kept = same_weekday_days(daily, "dt", ["locname"])
+    kept = same_weekday_days(daily_volume(located, excluded), "dt", ["locname"])
     return kept.select("dt", day_label("dt").alias("dt_str"), "sum_vol", "locname")
 
 

@@ -16,9 +16,12 @@ from kerbside.functions.time import clock_seconds, day_label, day_start, parse_u
 from kerbside.operators.lookup import lookup_join
 from kerbside.operators.quantiles import DEFAULT_ACCURACY, approx_percentiles, exact_percentiles
 from kerbside.operators.latest import rows_at_latest, same_weekday_days
+from kerbside.operators.ranges import interval_join
 from kerbside.operators.reshape import unpivot_sheets
+from kerbside.operators.sketches import percentiles_of, summarise
 from kerbside.plans import recipes, workflow
 from kerbside.plans.counts import merged_counts
+from kerbside.plans.traffic import timed_speeds
 from kerbside.session import materialize, use_utc
 from kerbside.sources.files import write_headed_csv
 from kerbside.sources.tables import read_table
@@ -139,17 +142,20 @@ def route_congestion_approx(spark: SparkSession, folder: str, accuracy: int = DE
     return congestion(timed, read_table(spark, folder, "route_paths"), stats)
 
 
+def daily_journeys(timed: DataFrame) -> DataFrame:
+    """Mean and number of positive journey times per route and UTC day with readings: ``route, dt, avg_jt_secs, positive``."""
+    return timed.filter(F.col("datetime").isNotNull()).groupBy("route", day_start("datetime").alias("dt")).agg(
+        F.avg(F.when(F.col("jt_secs") > 0, F.col("jt_secs"))).alias("avg_jt_secs"),
+        F.count(F.when(F.col("jt_secs") > 0, 1)).alias("positive"))
+
+
 def same_weekday_journeys(timed: DataFrame) -> DataFrame:
     """Daily mean positive journey time per route on days sharing the weekday of the route's latest day.
 
     The latest day counts every timed row, zero and unreadable readings
     included; a day is reported only if it holds a positive reading.
     """
-    timed = timed.filter(F.col("datetime").isNotNull())
-    daily = timed.groupBy("route", day_start("datetime").alias("dt")).agg(
-        F.avg(F.when(F.col("jt_secs") > 0, F.col("jt_secs"))).alias("avg_jt_secs"),
-        F.count(F.when(F.col("jt_secs") > 0, 1)).alias("_positive"))
-    kept = same_weekday_days(daily, "dt", ["route"], keep=F.col("_positive") > 0)
+    kept = same_weekday_days(daily_journeys(timed), "dt", ["route"], keep=F.col("positive") > 0)
     return kept.select("dt", day_label("dt").alias("dt_str"), "avg_jt_secs", "route")
 
 
@@ -303,3 +309,50 @@ def forecast_latest_day(timed: DataFrame) -> DataFrame:
 def journey_time_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted and measured journey times of each route's latest day."""
     return forecast_latest_day(timed_readings(spark, folder))
+
+
+def daily_summaries(timed: DataFrame) -> DataFrame:
+    """One summary of positive journey times per route and UTC day, to be stored: ``route, dt, readings, total, sketch``."""
+    readings = _positive(timed).filter(F.col("datetime").isNotNull())
+    return summarise(readings.withColumn("dt", day_start("datetime")), ["route", "dt"], "jt_secs")
+
+
+def spread_over_days(summaries: DataFrame, days: int) -> DataFrame:
+    """How journey times were spread over the ``days`` up to each day with readings, from ``daily_summaries`` alone."""
+    ending = summaries.withColumn("dt", F.explode(F.sequence("dt", F.col("dt") + F.expr(f"INTERVAL {days - 1} DAYS"), F.expr("INTERVAL 1 DAY"))))
+    reported = summaries.select("route", "dt")
+    return percentiles_of(ending.join(reported, ["route", "dt"], "left_semi"), ["route", "dt"], QUARTILE_PERCENTS, "avg_jt_secs")
+
+
+def journey_time_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings, mean and percentiles of each route's week up to every day, from stored daily summaries."""
+    return spread_over_days(materialize(daily_summaries(timed_readings(spark, folder))), 7)
+
+
+def speeds_in_episodes(episodes: DataFrame, route_sites: DataFrame, passages: DataFrame) -> DataFrame:
+    """Vehicles and their speed at each site of a congested route, beside the site's speed outside the route's spells.
+
+    ``passages`` has ``site_id, ts, speed``.  A spell lasts until a quarter of an
+    hour after its last reading.  Passages meet spells by site and hour, so a
+    busy site is spread over the hours of its spells.
+    """
+    until = F.col("end_time") + F.expr(f"INTERVAL {EPISODE_STEP}")
+    next_start = F.lead("start_time").over(Window.partitionBy("route").orderBy("start_time"))
+    spells = episodes.select("route", "start_time", "end_time", until.alias("until"), F.least(until, next_start).alias("alone_until"))
+    sites = route_sites.select(F.col("routename").alias("route"), F.col("siteident").alias("site_id")).distinct()
+    met = interval_join(passages, spells.join(sites, "route"), ["site_id"], "ts", "start_time", "until", width=3600)
+    # a passage in two spells of a route that run into each other is taken off the site's total once
+    once = F.when(F.col("ts") < F.col("alone_until"), F.col("speed"))
+    per_spell = materialize(met.groupBy("route", "start_time", "end_time", "site_id").agg(
+        F.count(F.lit(1)).alias("vehicles"), F.avg("speed").alias("avg_speed"), F.count(once).alias("_n"), F.sum(once).alias("_sum")))
+    inside = per_spell.groupBy("route", "site_id").agg(F.sum("_n").alias("_in"), F.sum("_sum").alias("_in_sum"))
+    whole = passages.groupBy("site_id").agg(F.count(F.lit(1)).alias("_all"), F.sum("speed").alias("_all_sum"))
+    usual = inside.join(whole, "site_id").select("route", "site_id", F.try_divide(
+        F.col("_all_sum") - F.coalesce("_in_sum", F.lit(0.0)), F.col("_all") - F.col("_in")).alias("usual_speed"))
+    return per_spell.join(usual, ["route", "site_id"]).select("route", "start_time", "end_time", "site_id", "vehicles", "avg_speed", "usual_speed")
+
+
+def congestion_vehicle_speeds(spark: SparkSession, folder: str) -> DataFrame:
+    """For each red spell of a route and each of its counting sites: vehicles, their mean speed and the usual one."""
+    episodes = materialize(route_congestion_episodes(spark, folder))
+    return speeds_in_episodes(episodes, read_table(spark, folder, "route_sites"), timed_speeds(read_table(spark, folder, "passages")))

@@ -37,7 +37,8 @@ def speed_count_series(spark: SparkSession, folder: str) -> DataFrame:
     return speed_count_series_from(traffic.vehicle_traffic_per_minute(spark, folder))
 
 
-def _daily_speed(minutes: DataFrame, keys: list[str]) -> DataFrame:
+def daily_speed(minutes: DataFrame, keys: list[str]) -> DataFrame:
+    """Vehicle-weighted mean speed and vehicles per UTC day and ``keys``: ``dt, ..., avg_speed, cnt``."""
     timed = F.col("avg_speed").isNotNull()
     return per_minute_rows(minutes).groupBy(day_start("window_start").alias("dt"), *keys).agg(
         F.try_divide(F.sum(F.when(timed, F.col("avg_speed") * F.col("count_vol"))),
@@ -47,7 +48,7 @@ def _daily_speed(minutes: DataFrame, keys: list[str]) -> DataFrame:
 
 def same_weekday_speed_from(minutes: DataFrame) -> DataFrame:
     """Daily vehicle-weighted mean speed and count on days sharing the latest day's weekday."""
-    kept = same_weekday_days(_daily_speed(minutes, []), "dt")
+    kept = same_weekday_days(daily_speed(minutes, []), "dt")
     return kept.select("dt", day_label("dt").alias("dt_str"), "avg_speed", "cnt")
 
 
@@ -58,7 +59,7 @@ def same_weekday_speed(spark: SparkSession, folder: str) -> DataFrame:
 
 def same_weekday_speed_per_site_from(minutes: DataFrame) -> DataFrame:
     """As :func:`same_weekday_speed_from`, per site and its own latest day."""
-    kept = same_weekday_days(_daily_speed(minutes, ["site_id"]), "dt", ["site_id"])
+    kept = same_weekday_days(daily_speed(minutes, ["site_id"]), "dt", ["site_id"])
     return kept.select("dt", day_label("dt").alias("dt_str"), "site_id", "avg_speed", "cnt")
 
 

@@ -7,7 +7,7 @@ combine) and joins only aggregated rows or lookups of checked size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.bands import speed_bands
@@ -76,8 +76,7 @@ def daily_class_mix(spark: SparkSession, folder: str) -> DataFrame:
 def site_speed_quantiles(spark: SparkSession, folder: str, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Approximate median and 85th-percentile speed per site and direction, with the exact row count."""
     use_utc(spark)
-    rows = (read_table(spark, folder, "passages").filter("abs(speed) < double('Infinity')")  # leaves out null, NaN and infinite speeds
-            .select(bare_site("site_id").alias("site_id"), "direction_name", "speed"))
+    rows = read_table(spark, folder, "passages").filter("speed IS NOT NULL").select(bare_site("site_id").alias("site_id"), "direction_name", "speed")
     return approx_percentiles(rows, ["site_id", "direction_name"], "speed", [0.5, 0.85], ["p50", "p85"],
                               accuracy=accuracy, extra=[F.count(F.lit(1)).alias("rows")])
 
@@ -177,6 +176,13 @@ def speed_band_counts(spark: SparkSession, folder: str) -> DataFrame:
     return joined.groupBy("site", "band").agg(F.count(F.lit(1)).alias("passages"))
 
 
+def timed_speeds(passages: DataFrame) -> DataFrame:
+    """Passages of every class with a readable time and a finite speed: ``site_id, ts, speed``."""
+    return (passages.filter("abs(speed) < double('Infinity')")
+            .select(bare_site("site_id").alias("site_id"), parse_utc_time("date").alias("ts"), F.col("speed").cast("double").alias("speed"))
+            .filter(F.col("ts").isNotNull()))
+
+
 def speeding_share(spark: SparkSession, folder: str) -> DataFrame:
     """Share of vehicles above the posted speed limit per site and hour.
 
@@ -195,3 +201,37 @@ def speeding_share(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("n").alias("vehicles"),
         F.sum(F.when(F.col("speed") > F.col("limit_mph"), F.col("n")).otherwise(0)).alias("speeding"),
     ).withColumn("share", F.col("speeding") / F.col("vehicles"))
+
+
+# An hour is unusual from this many square roots of the usual count on
+UNUSUAL = 3
+
+
+def unusual_hours(hourly: DataFrame) -> DataFrame:
+    """Hours whose traffic is far from the median of the site's other days with the same weekday.
+
+    ``hourly`` holds ``site_id, window_start, count_vol``.  Hours without a row
+    count as 0 on days that have one.  Lists gathered here are bounded by the
+    calendar: 24 hours a day, and one value a week for a site, weekday and hour.
+    """
+    counted = hourly.groupBy("site_id", "window_start").agg(F.sum("count_vol").alias("vehicles"))
+    days = counted.groupBy("site_id", day_start("window_start").alias("dt")).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.hour("window_start"), "vehicles"))).alias("by_hour"))
+    full = days.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23)))).withColumn("vehicles", F.coalesce(F.col("by_hour")[F.col("hour")], F.lit(0)))
+    alike = full.groupBy("site_id", F.weekday("dt"), "hour").agg(F.array_sort(F.collect_list(F.struct("vehicles", "dt"))).alias("all"))
+    each = alike.filter(F.size("all") > 1).select("site_id", "hour", "all", F.posexplode("all").alias("at", "one"))
+    # the middle of the other days, in a sorted list that skips this one
+    others = F.size("all") - 1
+
+    def other(place: Column) -> Column:
+        return F.col("all")[F.when(place < F.col("at"), place).otherwise(place + 1).cast("int")]["vehicles"]
+
+    usual = (other(F.floor((others - 1) / 2)) + other(F.floor(others / 2))) / 2
+    judged = each.select("site_id", (F.col("one.dt") + F.make_dt_interval(hours="hour")).alias("window_start"), F.col("one.vehicles").alias("vehicles"), usual.alias("usual"))
+    deviation = (F.col("vehicles") - F.col("usual")) / F.when(F.col("usual") < 1, 1.0).otherwise(F.sqrt("usual"))
+    return judged.withColumn("deviation", deviation).filter(F.abs("deviation") >= UNUSUAL)
+
+
+def unusual_site_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours in which a site's traffic was far from usual for that weekday and hour."""
+    return unusual_hours(hourly_site_traffic(spark, folder))

@@ -16,7 +16,7 @@ from kerbside.session import rocksdb_state, use_utc
 from kerbside.sources import files, messages, topics
 from kerbside.sources.schemas import JOURNEY_FIELDS, JOURNEY_HEADERS, NORMALISED_COUNT_FIELDS
 from kerbside.sources.tables import read_table
-from kerbside.streaming import live, pipelines
+from kerbside.streaming import dashboard, live, pipelines
 from kerbside.streaming.runs import new_job_folders, run_until_caught_up
 
 FEED_LOG = "feed_messages.parquet"
@@ -166,6 +166,21 @@ def live_traffic_replay(spark: SparkSession, folder: str, moment: str = "2025-03
     return live.replayed_minutes(spark, f.table("minutes"), since=moment)
 
 
+def watermark_late_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Live passages that a per-minute job triggered every hour would drop as late, counted per minute."""
+    f = new_job_folders(spark, "watermark_late_drops")
+    run_until_caught_up(live.set_aside_late(spark, folder, f.table("late"), f.checkpoint("late"), name_filter=FEED_LOG))
+    return live.late_passages(spark, f.table("late")).groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("dropped"))
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The same-weekday reports kept up to date from all feed messages; returns them as they stand after the last."""
+    f = new_job_folders(spark, "dashboard_refresh")
+    run_until_caught_up(dashboard.keep_reports_current(spark, folder, read_table(spark, folder, "sensors"), f.table("dashboard"),
+                                                       f.checkpoint("dashboard"), name_filter=FEED_LOG))
+    return dashboard.current_reports(spark, f.table("dashboard"))
+
+
 def reporting_table_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Per-minute traffic messages landed in a day-partitioned reporting table; returns the table."""
     use_utc(spark)

@@ -11,17 +11,20 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StatefulProcessor, StatefulProcessorHandle
 
 from kerbside.functions.bands import congestion_colour
+from kerbside.functions.sites import UNCLASSIFIED
+from kerbside.functions.time import parse_utc_time
 from kerbside.operators.lookup import lookup_join
 from kerbside.operators.steps import query_view, split_window, window_aggregate
 from kerbside.plans import feeds
 from kerbside.plans.traffic import classified_passages
-from kerbside.session import use_utc
-from kerbside.sources import topics
+from kerbside.session import materialize, use_utc
+from kerbside.sources import messages, topics
+from kerbside.sources.schemas import PASSAGE_FIELDS
 from kerbside.streaming import versioned
 
 
@@ -168,3 +171,50 @@ def replayed_minutes(spark: SparkSession, table_folder: str, since: str | None =
     if since:
         minutes = minutes.filter(F.col("window_start") >= F.lit(since).cast("timestamp"))
     return minutes.select(*MINUTE_KEYS, F.try_divide("speed_sum", "speeds").alias("avg_speed"), "count_vol")
+
+
+# ------------------------------------------------------------- late messages
+
+def _greatest(maxima: DataFrame) -> DataFrame:
+    return maxima.groupBy("trigger").agg(F.max("latest").alias("latest"))
+
+
+def set_aside_late(spark: SparkSession, log_folder: str, table_folder: str, checkpoint: str, name_filter: str | None = None,
+                   topic: str = feeds.LIVE_TOPIC, every: str = "1 hour", delay: str = "1 second") -> DataStreamWriter:
+    """Keep the passages that a per-minute job triggered ``every`` so often would drop as late in a table of their own.
+
+    A trigger reads what arrived before it.  A passage is late when its minute
+    ends no later than the greatest time read by earlier triggers, less
+    ``delay``.  That time is kept per trigger, so late rows are found across
+    micro-batches, which need not match the triggers.
+    """
+    use_utc(spark)
+    log = topics.read_message_log(spark, log_folder, topic, name_filter=name_filter, stream=True)
+    maxima, late = f"{table_folder}/triggers", f"{table_folder}/late"
+
+    def classified(batch: DataFrame) -> DataFrame:
+        fields = [field for field in PASSAGE_FIELDS if field[0] in ("date", "class_name")]
+        rows = messages.decode_json(batch, fields, keep=["kafka_partition", "msg_offset", "broker_ts", "msg_value"])
+        read_at = F.window("broker_ts", every)["end"].alias("trigger")
+        minute = F.window("ts", "1 minute")
+        kept = rows.filter(F.col("class_name") != UNCLASSIFIED).withColumn("ts", parse_utc_time("date")).filter("ts IS NOT NULL")
+        return kept.select("*", read_at).select("*", minute.alias("window")).select(
+            "trigger", "ts", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "kafka_partition", "msg_offset", "msg_value")
+
+    def update(batch: DataFrame, number: int) -> None:
+        rows = materialize(classified(batch))
+        versioned.add_part(rows.select("trigger", F.col("ts").alias("latest")), maxima, number, _greatest)
+        earlier = Window.orderBy("trigger").rowsBetween(Window.unboundedPreceding, -1)  # one row for each trigger
+        watermarks = versioned.read(spark, maxima, _greatest, upto=number).select(
+            "trigger", (F.max("latest").over(earlier) - F.expr(f"INTERVAL {delay}")).alias("watermark"))
+        versioned.add_part(rows.join(watermarks, "trigger").filter("window_end <= watermark"), late, number, versioned.every_row)
+
+    empty = classified(topics.no_messages(spark))
+    versioned.create(empty.select("trigger", F.col("ts").alias("latest")), maxima)
+    versioned.create(empty.withColumn("watermark", F.col("trigger")), late)
+    return log.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+
+
+def late_passages(spark: SparkSession, table_folder: str) -> DataFrame:
+    """The messages set aside, each with its minute and the watermark that it missed."""
+    return versioned.read(spark, f"{table_folder}/late", versioned.every_row)

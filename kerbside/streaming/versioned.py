@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -27,7 +28,7 @@ PARTS_PER_VERSION = 50
 
 def create(empty: DataFrame, folder: str) -> None:
     """Make the table, unless it exists, with the columns of ``empty``."""
-    empty.limit(0).write.mode("ignore").parquet(f"{folder}/parts/part=-1")
+    empty.limit(0).write.mode("ignore").parquet(f"{folder}/columns")
 
 
 def add_part(rows: DataFrame, folder: str, number: int, merge: Merge, day: str | None = None, every: int = PARTS_PER_VERSION) -> None:
@@ -65,15 +66,31 @@ def newest_version(spark: SparkSession, folder: str) -> int:
 
 def read(spark: SparkSession, folder: str, merge: Merge, upto: int | None = None) -> DataFrame:
     """The table's merged rows: its newest version and the parts after it (up to part ``upto``, if given)."""
-    version = newest_version(spark, folder)
-    parts = spark.read.option("basePath", f"{folder}/parts").parquet(f"{folder}/parts")
-    recent = parts.filter((F.col("part") > version) | (F.col("part") < 0))
-    rows = (recent if upto is None else recent.filter(F.col("part") <= upto)).drop("part")
+    version, columns = newest_version(spark, folder), spark.read.parquet(f"{folder}/columns").schema
+    parts = _load(spark, f"{folder}/parts", StructType([*columns, StructField("part", LongType())])).filter(F.col("part") > version)
+    rows = (parts if upto is None else parts.filter(F.col("part") <= upto)).drop("part")
     if version >= 0:
-        rows = rows.unionByName(spark.read.parquet(f"{folder}/versions/version={version}"))
+        rows = rows.unionByName(_load(spark, f"{folder}/versions/version={version}", columns))
     return merge(rows)
 
 
+def part(spark: SparkSession, folder: str, number: int) -> DataFrame:
+    """The rows of one part."""
+    return _load(spark, f"{folder}/parts/part={number}", spark.read.parquet(f"{folder}/columns").schema)
+
+
+def _load(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
+    try:
+        return spark.read.schema(columns).parquet(path)
+    except AnalysisException:  # nothing written yet
+        return spark.createDataFrame([], columns)
+
+
+def every_row(rows: DataFrame) -> DataFrame:
+    """A ``merge`` that keeps all rows."""
+    return rows
+
+
 def newest_per_key(keys: list[str]) -> Merge:
     """A ``merge`` that keeps, for each of ``keys``, the row with the greatest ``_batch``."""
 

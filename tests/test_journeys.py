@@ -1,7 +1,10 @@
 import os
+from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from kerbside.operators.ranges import interval_join
 from kerbside.plans import journeys
 from kerbside.plans.sql import result_sql
 from tests.compare import assert_same, duck_rows
@@ -10,7 +13,7 @@ WITH_SQL = [
     "journey_times_enrich", "route_journey_quantiles_exact", "journey_band_all_readings", "route_latest_reading",
     "journey_missing_readings", "route_congestion", "same_weekday_journey_time", "route_path_points",
     "journey_sheets_to_rows", "sheets_to_route_congestion", "journey_time_reliability",
-    "journey_time_by_volume",
+    "journey_time_by_volume", "congestion_vehicle_speeds",
 ]
 
 
@@ -88,3 +91,31 @@ def test_enrichment_matches_routes_exactly_and_reads_durations(spark):
         ("R2", None, "[[3.0, 4.0]]", False), ("R2", None, "[[3.0, 4.0]]", True),
         ("R2", None, "[[5.0, 6.0]]", False), ("R2", None, "[[5.0, 6.0]]", True),
     ]
+
+
+@pytest.mark.parametrize("days", [1, 7, 30])
+def test_trend_of_any_span_comes_from_the_stored_summaries(spark, medium, days):
+    timed = journeys.timed_readings(spark, medium).filter("datetime IS NOT NULL AND jt_secs > 0").collect()
+    found = {(r.route, r.dt): r for r in journeys.spread_over_days(journeys.daily_summaries(journeys.timed_readings(spark, medium)), days).collect()}
+    by_day = {}
+    for r in timed:
+        by_day.setdefault((r.route, r.datetime.replace(hour=0, minute=0, second=0)), []).append(r.jt_secs)
+    assert set(found) == set(by_day)
+    for (route, dt), r in found.items():
+        values = [v for back in range(days) for v in by_day.get((route, dt - timedelta(days=back)), [])]
+        n = len(values)
+        assert r.readings == n and abs(r.avg_jt_secs - sum(values) / n) < 1e-9 and r.p20 <= r.p40 <= r.p60 <= r.p80
+        for share, q in ((0.2, r.p20), (0.4, r.p40), (0.6, r.p60), (0.8, r.p80)):
+            assert q in values and sum(v < q for v in values) / n <= share + 0.01 and sum(v <= q for v in values) / n >= share - 0.01
+
+
+def test_interval_join_equals_the_plain_condition(spark):
+    start = datetime(2025, 2, 3)
+    # made-up times and intervals, of which some are long, empty or end where a bin does
+    points = spark.createDataFrame([(i % 3 or None, start + timedelta(minutes=7 * i)) for i in range(300)], "site int, at timestamp")
+    spans = spark.createDataFrame([(i % 3, start + timedelta(minutes=20 * i), start + timedelta(minutes=20 * i + [0, 40, 60, 500][i % 4])) for i in range(60)],
+                                  "site int, since timestamp, until timestamp")
+    joined = interval_join(points, spans, ["site"], "at", "since", "until", width=3600)
+    plain = points.join(spans, "site").filter((F.col("at") >= F.col("since")) & (F.col("at") < F.col("until")))
+    assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, plain.select(joined.columns).collect()))
+    assert "NestedLoop" not in joined._jdf.queryExecution().executedPlan().toString()

@@ -6,12 +6,13 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from kerbside.functions.time import parse_utc_time
 from kerbside.operators.steps import query_view
-from kerbside.plans import feeds, journeys, recipes, traffic
+from kerbside.plans import counts, feeds, journeys, recipes, reports, traffic
 from kerbside.session import rocksdb_state
 from kerbside.sources import topics
 from kerbside.sources.files import write_headed_csv
-from kerbside.streaming import jobs, linked, live, versioned
+from kerbside.streaming import dashboard, jobs, linked, live, versioned
 from kerbside.streaming.runs import JobFolders, run_until_caught_up
 from tests.compare import normalise
 
@@ -130,3 +131,66 @@ def test_versions_replace_parts_without_a_mixture(spark, scratch):
     assert versioned.newest_version(spark, scratch) == 3
     versioned.add_part(part(3, "a"), scratch, 3, merge, every=2)  # a repeated batch changes nothing
     assert {(r.key, r.value) for r in versioned.read(spark, scratch, merge).collect()} == {("a", 4), ("b", 1), ("c", 2)}
+
+
+def passage(at, class_name="Car"):
+    return {"date": at, "class_name": class_name}
+
+
+def test_late_passages_are_set_aside_once(spark, scratch):
+    f, log = JobFolders(scratch), f"{scratch}/log"
+    # made-up passages: the one at 10:20 arrives after the hour's trigger has read 10:40
+    first = [(10, passage("2025-02-03 10:40:00")), (50, passage("2025-02-03 10:10:00")), (55, passage("bad"))]
+    second = [(61, passage("2025-02-03 10:20:00")), (62, passage("2025-02-03 10:39:30")), (63, passage("2025-02-03 10:40:10")),
+              (64, passage("2025-02-03 10:15:00", "Class 0")), (65, passage("2025-02-03 11:01:00"))]
+    for at, part in enumerate([first, second]):
+        append_messages(spark, log, [(feeds.LIVE_TOPIC, at, i, f"2025-02-03 {10 + minute // 60}:{minute % 60:02}", value) for i, (minute, value) in enumerate(part)])
+        run_until_caught_up(live.set_aside_late(spark, log, f.table("late"), f.checkpoint("late")))
+    found = live.late_passages(spark, f.table("late")).collect()
+    assert [(r.kafka_partition, r.msg_offset, r.window_start) for r in found] == [(1, 0, datetime(2025, 2, 3, 10, 20))]
+
+
+def test_late_drops_equal_a_replay_of_the_triggers(spark, medium):
+    log = spark.read.parquet(f"{medium}/feed_messages.parquet").filter(F.col("topic") == feeds.LIVE_TOPIC)
+    rows = jobs.messages.decode_json(log, [("date", "string"), ("class_name", "string")], keep=["broker_ts"])
+    timed = rows.filter("class_name <> 'Class 0'").select("broker_ts", parse_utc_time("date").alias("ts")).filter("ts IS NOT NULL").collect()
+    latest, read, dropped = None, None, {}
+    for r in sorted(timed, key=lambda r: r.broker_ts):
+        hour = r.broker_ts.replace(minute=0, second=0, microsecond=0)
+        if hour != read:
+            watermark, read = latest, hour
+        minute = r.ts.replace(second=0, microsecond=0)
+        if watermark and (watermark - minute).total_seconds() >= 61:
+            dropped[minute] = dropped.get(minute, 0) + 1
+        latest = max(latest or r.ts, r.ts)
+    assert {r.window_start: r.dropped for r in jobs.watermark_late_drops(spark, medium).collect()} == dropped and dropped
+
+
+def report_rows(log, sensors):
+    speeds = reports.same_weekday_speed_from(traffic.traffic_per_minute(feeds.decode_passages(log)))
+    volumes = counts.same_weekday_volume_from(counts.locate(counts.count_messages_normalised(log), sensors))
+    times = journeys.same_weekday_journeys(journeys.time_journeys(live_readings(log.filter(F.col("topic").isin(feeds.JOURNEY_TOPICS)))))
+    return [("speed", r.dt, None, r.avg_speed) for r in speeds.collect()] + [("count", r.dt, None, float(r.cnt)) for r in speeds.collect()] + [
+        ("volume", r.dt, r.locname, float(r.sum_vol)) for r in volumes.collect()] + [("journey", r.dt, r.route, r.avg_jt_secs) for r in times.collect()]
+
+
+def test_reports_kept_current_equal_one_run_over_everything(spark, small, scratch):
+    f, sensors = JobFolders(scratch), spark.read.parquet(f"{small}/sensors.parquet")
+    log = spark.read.parquet(f"{small}/feed_messages.parquet")
+    for part in range(3):
+        log.filter(F.pmod(F.xxhash64("topic", "msg_offset"), F.lit(3)) == part).write.mode("append").parquet(f"{scratch}/log")
+        run_until_caught_up(dashboard.keep_reports_current(spark, f"{scratch}/log", sensors, f.table("reports"), f.checkpoint("reports"), every=2))
+    assert normalise(dashboard.current_reports(spark, f.table("reports")).collect()) == normalise(report_rows(log, sensors))
+
+
+def test_only_touched_days_are_read_again(spark, small, scratch):
+    f, log, sensors = JobFolders(scratch), f"{scratch}/log", spark.read.parquet(f"{small}/sensors.parquet")
+    for at, day in enumerate(["2025-02-03", "2025-02-04"]):
+        append_messages(spark, log, [(feeds.LIVE_TOPIC, 0, at, day, passage(f"{day} 10:00:00"))])
+        run_until_caught_up(dashboard.keep_reports_current(spark, log, sensors, f.table("reports"), f.checkpoint("reports")))
+    landed = f"{f.table('reports')}/traffic"
+    assert dashboard.touched_days(spark, landed, 1) == ["2025-02-04"]
+    again = versioned.read(spark, landed, versioned.every_row).filter(F.col("day").isin(["2025-02-04"]))
+    assert len(again.inputFiles()) >= 1 and "PartitionFilters: [" in again._jdf.queryExecution().executedPlan().toString()
+    daily = versioned.part(spark, f"{landed}_daily", 1).collect()
+    assert [r.dt for r in daily] == [datetime(2025, 2, 4)]

@@ -10,7 +10,7 @@ from tests.compare import assert_same, duck_rows
 WITH_SQL = [
     "vehicle_traffic_per_minute", "hourly_site_traffic", "daily_class_mix", "latest_day_site_traffic",
     "weekday_hour_speed_profile", "sliding_class_speed", "class_direction_speed_totals",
-    "passages_at_known_sites", "speeding_share", "passages_at_unknown_sites", "speed_band_counts",
+    "passages_at_known_sites", "speeding_share", "passages_at_unknown_sites", "speed_band_counts", "unusual_site_hours",
 ]
 
 # every passage site of the medium tables has a lookup row
@@ -37,7 +37,7 @@ def test_site_speed_quantiles_rank_within_tolerance(spark, medium):
     got = {(r.site_id, r.direction_name): r for r in df.collect()}
     _, rows = duck_rows(medium, """
         SELECT regexp_replace(site_id, '^''?0*', '') AS s, direction_name, speed FROM passages
-        WHERE speed IS NOT NULL""")
+        WHERE speed IS NOT NULL""")  # these tables hold no NaN
     groups = {}
     for s, d, v in rows:
         groups.setdefault((s, d), []).append(v)
@@ -61,3 +61,10 @@ def test_speed_bands_leave_out_negative_and_null_speeds(spark):
     joined = df.join(F.broadcast(bands), (df.speed >= bands.lo) & (bands.hi.isNull() | (df.speed < bands.hi)))
     got = sorted((r.band, r["count"]) for r in joined.groupBy("band").count().collect())
     assert got == [("0-20", 2), ("20-30", 1), ("60+", 2)]
+
+
+def test_site_speed_quantiles_count_every_speed(spark, scratch):
+    # made-up passages, one with a NaN speed and one without any
+    rows = spark.createDataFrame([("1", "North", 30.0), ("1", "North", float("nan")), ("1", "North", None)], "site_id string, direction_name string, speed float")
+    rows.write.parquet(f"{scratch}/passages.parquet")
+    assert [r.rows for r in traffic.site_speed_quantiles(spark, scratch).collect()] == [2]
