@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm.tables import given_ids, stored, unique_ids
+from kerbside.llm.tables import given_ids, join_spread, spans_for, stored, unique_ids
 from kerbside.sources.tables import read_table
 
 # Space, tab, line feed, vertical tab, form feed and carriage return do not count
@@ -113,12 +113,12 @@ def _groups(documents: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     source = documents.select(F.col("doc_id").cast("long"), text.cast("binary").alias("text"), F.char_length(text).cast("long").alias("points"))
     measured = stored(source.mapInArrow(_measure, "doc_id long, points long, print long, length long, text_sha256 string"), "fingerprints")
-    key = ["print", "length"]
+    key, spans = ["print", "length"], spans_for(measured.count())
     first = F.min(F.struct((-F.col("points")).alias("points"), "doc_id"))
     groups = measured.groupBy(*key).agg(first["doc_id"].alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1")
 
     shares = F.ceil(F.col("group_size") / GROUP_SHARE)
-    members = measured.join(groups, key).select(
+    members = join_spread(measured, groups, key, "doc_id", spans).select(
         "doc_id", *key, (F.col("doc_id") != F.col("keep_id")).alias("later"),
         F.explode(F.when(F.col("doc_id") == F.col("keep_id"), F.sequence(F.lit(0), shares - 1))
                   .otherwise(F.array(F.pmod(F.xxhash64("doc_id"), shares)))).alias("share"))
@@ -131,7 +131,7 @@ def _groups(documents: DataFrame) -> DataFrame:
     clash = F.when(F.col("differs"), F.col("text_sha256")).otherwise("").alias("clash")
     told = measured.join(differing.withColumn("differs", F.lit(True)), "doc_id", "left").select(*measured.columns, clash)
     final = told.groupBy(*key, "clash").agg(first["doc_id"].alias("keep_id"), F.count("*").alias("group_size"))
-    return told.join(final, [*key, "clash"]).select(
+    return join_spread(told, final, [*key, "clash"], "doc_id", spans).select(
         "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.llm.tables import given_ids, spans_for, stored, unique_ids, with_running_total
+from kerbside.llm.tables import given_ids, in_order, running_sums, spans_for, stored, unique_ids, with_running_total
 from kerbside.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -80,10 +80,13 @@ def _slots(sources: DataFrame, block: int) -> DataFrame:
     cells = shares.where("slots > 0").withColumn(
         "cell", F.explode(F.sequence(F.floor(F.col("since") / width), F.floor((F.col("upto") - 1) / width))))
     drawn = points.withColumn("cell", F.floor(F.col("point") / width)).join(cells, "cell").where("point >= since AND point < upto")
-    number = F.col("point") - F.col("since")
+    # a source's slots take its blocks in the order of the schedule
+    order = [F.col("position")]
+    ranked = running_sums(in_order(drawn, "source_no", order, "mix-slots"), "source_no", order, {"rank": F.lit(1)})
+    number = F.col("rank") - 1
     first = F.pmod(number, "blocks") * block
     done = F.floor(number / F.col("blocks")) * F.col("source_size")
-    return drawn.select(
+    return ranked.select(
         "position", "source_no", F.pmod(number, "blocks").alias("block"), first.alias("first"),
         F.least(F.lit(block), F.col("source_size") - first, F.col("goal") - done - first).alias("words"))
 
@@ -123,9 +126,13 @@ def _slices(documents: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
 
 
 def mixed_words(documents: DataFrame) -> DataFrame:
-    """Words the mix takes of every document, repeats counted: ``doc_id, size, source_size, target, taken``."""
+    """Words the mix takes of every document, repeats counted, and where it first appears.
+
+    Columns: ``doc_id, size, source_size, target, taken, first_slot`` (of the
+    schedule; null for a document that the mix leaves out).
+    """
     rows, replaced = unique_ids(documents)
-    taken = _slices(rows).groupBy("doc_id", "size", "source_size", "target").agg(F.sum("words").alias("taken"))
+    taken = _slices(rows).groupBy("doc_id", "size", "source_size", "target").agg(F.sum("words").alias("taken"), F.min("position").alias("first_slot"))
     return given_ids(taken, replaced)
 
 
@@ -137,9 +144,9 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     Documents without words are left out.
     """
     rows, replaced = unique_ids(documents)
-    copies = _slices(rows).where("from_word = 0 AND words > 0").groupBy("doc_id").agg(F.count("*").alias("_copies"))
-    repeated = rows.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-    return given_ids(repeated.select(*documents.columns), replaced)
+    copies = _slices(rows).where("from_word = 0 AND words > 0").groupBy("doc_id").agg(F.count("*").cast("int").alias("copies"))
+    repeated = rows.select("doc_id", F.struct("*").alias("row")).join(copies, "doc_id").select(F.explode(F.array_repeat("row", F.col("copies"))).alias("row"))
+    return given_ids(repeated.select("row.*"), replaced)
 
 
 def mix_corpus(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from kerbside.llm.components import components
 from kerbside.llm.rare_shingles import links_between
 from kerbside.llm.shingles import DEPTH, TREES, Shingler, set_print, signature
-from kerbside.llm.tables import given_ids, stored, unique_ids
+from kerbside.llm.tables import given_ids, join_spread, spans_for, stored, unique_ids
 from kerbside.sources.tables import read_table
 
 # Documents are linked when shared shingles are this share, in per cent, of all their shingles
@@ -255,7 +255,7 @@ def _groups(documents: DataFrame, similarity: int) -> DataFrame:
         linked = components(linked.toDF("a", "b").unionAll(links_between(rest, similarity)), "all-links")
 
     named = classes.drop("minima").join(linked, F.col("doc_id") == F.col("node"), "left").select(*key, F.coalesce("component", "doc_id").alias("component_id"))
-    shingled = measured.where("n_shingles > 0").join(named, key).select("doc_id", "n_shingles", "component_id")
+    shingled = join_spread(measured.where("n_shingles > 0"), named, key, "doc_id", spans_for(measured.count())).select("doc_id", "n_shingles", "component_id")
     alone = measured.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return shingled.unionAll(alone).withColumn("kept", F.col("doc_id") == F.col("component_id"))
 

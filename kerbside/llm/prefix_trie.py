@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.tables import in_order, running_sums, spans_for, stored
+from kerbside.llm.tables import in_order, join_spread, running_sums, spans_for, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 BAND_HEIGHT = 8
@@ -173,12 +173,11 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, height
     rows, deepest = nodes.agg(F.count("*"), F.max("depth")).first()
     own = nodes.select("node", "depth", (F.col("n_children") == 0).cast("long").alias("n_leaves"), ((F.col("n_convs") - 1) * F.col("words")).alias("saved_tokens"))
     totals = subtree_totals(own, paths, deepest or 0, height).drop("depth")
-    # a node with very many children meets them in spans, each with a copy of its id
-    spread = nodes.withColumn("_span", F.pmod(F.xxhash64("node"), F.lit(spans_for(rows))))
-    parents = spread.select("parent", "_span").distinct().join(
-        nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id")), "parent")
+    ids = nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
+    top = nodes.where("depth = 0").withColumn("parent_conv_id", F.lit(None).cast("long"))
+    below = join_spread(nodes.where("depth > 0"), ids, ["parent"], "node", spans_for(rows))
     return (
-        spread.join(parents, ["parent", "_span"], "left").join(totals, "node").join(member_hashes(whole), "node", "left")
+        below.unionByName(top).join(totals, "node").join(member_hashes(whole), "node", "left")
         .select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", *TOTALS,
                 F.coalesce("ends_sha256", F.lit(sha256(b"").hexdigest())).alias("ends_sha256"))
     )

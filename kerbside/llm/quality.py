@@ -23,8 +23,10 @@ from kerbside.sources.tables import read_table
 
 # Labelled documents of each class that the model learns from; half train the dictionaries, half calibrate
 SAMPLE_ROWS = 8000
-# Characters of each that go into a dictionary, and the dictionaries' size in bytes
+# Texts are cut into examples of this many characters; so many of each class, drawn from all over the texts, train its dictionary
 EXAMPLE_CHARS = 2000
+EXAMPLES = 6000
+# The dictionaries' size in bytes
 DICTIONARY_BYTES = 110_000
 LEVEL = 3
 FOLDS = 5
@@ -81,8 +83,11 @@ def train(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Q
     counts = dict(labels.where("quality IS NOT NULL").groupBy("quality").count().collect())
     share = counts.get(1, 0) / max(1, sum(counts.values()))
     sample = with_texts(sample_per_label(labels, "quality", rows), documents, "quality-sample").withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)))
-    examples = sample.where("half = 0").orderBy("doc_id").select("label", F.substring("text", 1, EXAMPLE_CHARS).alias("text")).collect()
-    good, bad = (train_dictionary([r["text"].encode() for r in examples if r["label"] == label]) for label in (1, 0))
+    starts = F.explode(F.sequence(F.lit(1), F.greatest(F.char_length("text"), F.lit(1)), F.lit(EXAMPLE_CHARS)))
+    examples = sample.where("half = 0").select("label", "doc_id", "text", starts.alias("at")).select(
+        "label", F.substring("text", F.col("at"), F.lit(EXAMPLE_CHARS)).alias("example"), F.xxhash64("doc_id", "at").alias("draw"))
+    good, bad = (train_dictionary([r["example"].encode() for r in examples.where(F.col("label") == label).orderBy("draw", "example").limit(EXAMPLES).collect()])
+                 for label in (1, 0))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = _compressor(good), _compressor(bad)
@@ -90,8 +95,9 @@ def train(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Q
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(features(batch.column(1).to_pylist(), *pair)), pa.list_(pa.float64()))], ["label", "x"])
 
     seen = sample.where("half = 1").select(F.col("label").cast("int"), F.col("text").cast("binary")).mapInArrow(measure, "label int, x array<double>").collect()
-    x, y = np.array([r["x"] for r in seen]).reshape(len(seen), -1), np.array([r["label"] for r in seen])
-    return QualityModel(good, bad, calibrate(x, y, share).tolist() if len(seen) else [4 * (share - 0.5)] + [0.0] * 5)
+    if not seen:  # nothing to calibrate on: every text gets about the share of good labels
+        return QualityModel(good, bad, [4 * (share - 0.5)] + [0.0] * 5)
+    return QualityModel(good, bad, calibrate(np.array([r["x"] for r in seen]), np.array([r["label"] for r in seen]), share).tolist())
 
 
 def score(documents: DataFrame, model: QualityModel) -> DataFrame:

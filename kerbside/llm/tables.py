@@ -36,23 +36,35 @@ def unique_ids(documents: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     rows, ids, top = documents.agg(F.count("*"), F.count_distinct("doc_id"), F.coalesce(F.max("doc_id"), F.lit(0)).cast("long")).first()
     if rows == ids:
         return documents, None
-    numbered = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    # the caller's columns stay packed up, so that their names cannot clash
+    numbered = stored(documents.select("doc_id", F.struct("*").alias("given"), F.monotonically_increasing_id().alias("row")), "numbered-rows")
     repeated = stored(
-        numbered.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_id")).agg(F.min("_row").alias("_first"), F.count("*").alias("_rows"))
-        .where("_rows > 1").select("_id", "_first"), "repeated-ids")
-    new = F.col("doc_id").isNull() | F.coalesce(F.col("_row") > F.col("_first"), F.lit(False))
-    marked = numbered.join(repeated, F.col("doc_id") == F.col("_id"), "left").withColumn(
-        "_unique", F.when(new, F.lit(max(top, 0) + 1) + F.col("_row")).otherwise(F.col("doc_id").cast("long")))
-    replaced = stored(marked.where(new).select("_unique", F.col("doc_id").alias("_given")), "replaced-ids")
-    return marked.withColumn("doc_id", F.col("_unique")).select(*documents.columns), replaced
+        numbered.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("row").alias("first"), F.count("*").alias("rows")).where("rows > 1").drop("rows"), "repeated-ids")
+    new = F.col("doc_id").isNull() | F.coalesce(F.col("row") > F.col("first"), F.lit(False))
+    marked = numbered.join(repeated, "doc_id", "left").withColumn(
+        "unique", F.when(new, F.lit(max(top, 0) + 1) + F.col("row")).otherwise(F.col("doc_id").cast("long")))
+    replaced = stored(marked.where(new).select("unique", F.col("doc_id").alias("original")), "replaced-ids")
+    return marked.select(F.col("given").withField("doc_id", F.col("unique")).alias("given")).select("given.*"), replaced
 
 
 def given_ids(df: DataFrame, replaced: DataFrame | None) -> DataFrame:
     """``df`` with the ids that ``unique_ids`` replaced put back in ``doc_id``."""
     if replaced is None:
         return df
-    given = F.when(F.col("_unique").isNotNull(), F.col("_given")).otherwise(F.col("doc_id"))
-    return df.join(replaced, F.col("doc_id") == F.col("_unique"), "left").withColumn("doc_id", given).select(*df.columns)
+    packed = df.select(F.col("doc_id").alias("unique"), F.struct("*").alias("row")).join(replaced.withColumn("found", F.lit(True)), "unique", "left")
+    return packed.select(F.col("row").withField("doc_id", F.when(F.col("found"), F.col("original")).otherwise(F.col("unique"))).alias("row")).select("row.*")
+
+
+def join_spread(df: DataFrame, lookup: DataFrame, keys: list[str], by: str, spans: int) -> DataFrame:
+    """``df`` joined to the one row that ``lookup`` has for each of its ``keys``.
+
+    The rows of a key are dealt to spans by their unique column ``by``, and the
+    lookup row is copied to those spans alone, so a very common key is no
+    burden for one task.
+    """
+    spread = df.withColumn("_span", F.pmod(F.xxhash64(by), F.lit(spans)))
+    copies = spread.select(*keys, "_span").distinct().join(lookup, keys)
+    return spread.join(copies, [*keys, "_span"]).drop("_span")
 
 
 def spans_for(rows: int) -> int:

@@ -9,22 +9,23 @@ than any other.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm.wordpieces import piece_table, tokenizer_path
+from kerbside.llm.wordpieces import piece_counts, tokenizer_path
 from kerbside.sources.tables import read_table
 
 CONTEXT = 2048
 
 
 def count_tokens(texts: list[bytes], path: str) -> list[int]:
-    """Tokens of each UTF-8 text."""
-    pieces = piece_table(path).__getitem__
-    return [sum(map(len, map(pieces, text.split()))) // 4 for text in texts]
+    """Tokens of each UTF-8 text: how often each pre-token occurs in it, times the pre-token's own tokens."""
+    known = piece_counts(path)
+    return [sum(times * known[pretoken] for pretoken, times in Counter(text.split()).items()) for text in texts]
 
 
 def token_counts(documents: DataFrame, path: str | None = None, limit: int = CONTEXT) -> DataFrame:

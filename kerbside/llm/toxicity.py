@@ -25,9 +25,8 @@ from kerbside.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (4, 5, 6)
-# Labelled documents of each class that the model learns from, and the features it may use
+# Labelled documents of each class that the model learns from
 SAMPLE_ROWS = 6000
-MOST_FEATURES = 5000
 # A feature marks toxic documents when it is in so many of them and this much likelier there
 LEAST_DOCUMENTS = 4
 LEAST_LIFT = 50.0
@@ -50,15 +49,23 @@ def cumulative(score: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(score[:, None] - thresholds, -30, 30)))
 
 
-def fit(x: np.ndarray, grades: np.ndarray, steps: int = 400, rate: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
-    """Weights (never negative, as every feature marks toxicity) and ordered thresholds by gradient ascent."""
+def fit(found: list[list[int]], names: int, grades: np.ndarray, steps: int = 400, rate: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
+    """Weights (never negative, as every feature marks toxicity) and ordered thresholds by gradient ascent.
+
+    ``found`` lists the features of each text, numbered below ``names``.
+    """
     levels = int(grades.max()) if len(grades) else 0
-    weights, thresholds = np.full(x.shape[1], 1.5), np.arange(1.0, levels + 1)
+    weights, thresholds = np.full(names, 1.5), np.arange(1.0, levels + 1)
+    if not levels:
+        return weights, thresholds
     above = grades[:, None] > np.arange(levels)
+    text = np.repeat(np.arange(len(found)), [len(x) for x in found])
+    feature = np.array([x for each in found for x in each], int)
     speed_w, speed_t = np.zeros_like(weights), np.zeros_like(thresholds)
     for _ in range(steps):
-        error = above - cumulative(x @ weights, thresholds)
-        slope_w, slope_t = x.T @ error.sum(1) / len(x) - 1e-5 * weights, -error.mean(0)
+        error = above - cumulative(np.bincount(text, weights[feature], len(found)), thresholds)
+        slope_w = np.bincount(feature, error.sum(1)[text], names) / len(found) - 1e-5 * weights
+        slope_t = -error.mean(0)
         speed_w, speed_t = 0.95 * speed_w + 0.05 * slope_w ** 2, 0.95 * speed_t + 0.05 * slope_t ** 2
         weights = np.maximum(0, weights + rate * slope_w / (np.sqrt(speed_w) + 1e-6))
         thresholds = np.sort(thresholds + rate * slope_t / (np.sqrt(speed_t) + 1e-6))
@@ -82,7 +89,7 @@ def marking_features(sample: DataFrame) -> list[str]:
         sample.select(F.col("label").cast("int"), "text").mapInArrow(count, "feature string, clean long, toxic long")
         .groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .where((F.col("toxic") >= LEAST_DOCUMENTS) & (lift >= LEAST_LIFT))
-        .orderBy(F.desc(lift), "feature").limit(MOST_FEATURES).select("feature").collect()
+        .orderBy(F.desc(lift), "feature").select("feature").collect()
     )
     return [row["feature"] for row in rows]
 
@@ -119,11 +126,8 @@ def train(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> T
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([list(found) for found, _ in seen], pa.list_(pa.int32())), pa.array([n for _, n in seen], pa.int64())], ["label", "found", "marked"])
 
     seen = sample.select(F.col("label").cast("int"), "text").mapInArrow(measure, "label int, found array<int>, marked long").collect()
-    x, grades = np.zeros((len(seen), len(names)), np.float32), np.zeros(len(seen), int)
-    for i, row in enumerate(seen):
-        x[i, row["found"]] = 1
-        grades[i] = row["label"] * (1 + sum(row["marked"] > most for most in GRADES))
-    weights, thresholds = fit(x, grades)
+    grades = np.array([row["label"] * (1 + sum(row["marked"] > most for most in GRADES)) for row in seen], int)
+    weights, thresholds = fit([row["found"] for row in seen], len(names), grades)
     return ToxicityModel({name: float(w) for name, w in zip(names, weights) if w > 0}, thresholds.tolist())
 
 

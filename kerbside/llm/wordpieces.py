@@ -10,12 +10,14 @@ tokens is refused.
 from __future__ import annotations
 
 import os
+import unicodedata
 from array import array
 from functools import lru_cache
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # Bytes of pre-tokens remembered by one worker; each also costs about 150 bytes of its own
 REMEMBERED_BYTES = 6_000_000
+REMEMBERED_COUNTS = 400_000
 MARKS = b".,;:!?"
 
 
@@ -53,19 +55,42 @@ class PieceTable(dict):
         if self.size > REMEMBERED_BYTES:
             self.clear()
             self.size = 0
-        if self.plain and pretoken.isalpha():
-            lower = pretoken.lower()
-            ids = self._from_model(lower.decode()) if lower == pretoken else self[lower]
-        else:
-            word = pretoken.rstrip(MARKS)
-            if self.marked and word != pretoken and word[-4:].decode("utf-8", "ignore")[-1:].isalpha():
-                ids = self[word] + self[pretoken[len(word):]]
-            else:
-                ids = self.encode(pretoken.decode("utf-8", "replace"))
-        self[pretoken] = ids
+        ids = self[pretoken] = self.ids_of(pretoken)
         self.size += len(pretoken)
         return ids
 
+    def ids_of(self, pretoken: bytes) -> bytes:
+        """The ids of a pre-token, from those of its parts where it has any that stand apart."""
+        if self.plain and pretoken.isalpha():
+            lower = pretoken.lower()
+            return self._from_model(lower.decode()) if lower == pretoken else self[lower]
+        word = pretoken.rstrip(MARKS)
+        # the last letter as the tokenizer sees it: some end in a combining mark once they are normalised and in lower case
+        last = unicodedata.normalize("NFC", word[-4:].decode("utf-8", "ignore")[-1:].lower())
+        if self.marked and word != pretoken and last[-1:].isalpha():
+            return self[word] + self[pretoken[len(word):]]
+        return self.encode(pretoken.decode("utf-8", "replace"))
+
+
+class PieceCounts(dict):
+    """UTF-8 pre-tokens to their number of tokens, found once for each; the ids themselves are not kept."""
+
+    def __init__(self, path: str):
+        super().__init__()
+        self.pieces = PieceTable(path)
+
+    def __missing__(self, pretoken: bytes) -> int:
+        if len(self) > REMEMBERED_COUNTS:
+            self.clear()
+        count = self[pretoken] = len(self.pieces.ids_of(pretoken)) // 4
+        return count
+
+
+@lru_cache(maxsize=2)
+def piece_counts(path: str) -> PieceCounts:
+    """The worker's counts for one tokenizer file, kept from task to task."""
+    return PieceCounts(path)
+
 
 @lru_cache(maxsize=2)
 def piece_table(path: str) -> PieceTable:

@@ -13,7 +13,7 @@ from kerbside.llm import (exact_dedup, language, main_text, mixing, near_dedup,
 from kerbside.llm.components import components
 from kerbside.llm.token_counts import token_counts
 from kerbside.llm.wordpieces import tokenizer_path
-from kerbside.llm.wrappers import from_json, merge, page_wrapper, pattern, to_json
+from kerbside.llm.wrappers import Matcher, from_json, merge, page_wrapper, pattern, to_json
 
 SCHEMA = "doc_id long, text string, lang string, source string, note int"
 EMPTY = [(900, None, None, None, 1), (901, "", "en", "a", None), (902, " \n", "en", None, 1)]
@@ -183,6 +183,19 @@ def test_mix_meets_its_targets_and_repeats_itself(documents, texts):
     assert sorted(map(tuple, mixing.mixed_words(documents).collect())) == sorted(map(tuple, rows))
 
 
+def test_every_stretch_of_the_mix_is_near_its_shares(spark):
+    # made-up documents of three sources, one of which holds most of the words
+    rows = [(i, "w " * (50 + i % 40), "en", "a" if i % 8 else "bc"[i % 16 == 0], 0) for i in range(1600)]
+    slots = mixing.mix(spark.createDataFrame(rows, SCHEMA), block=100).where("position IS NOT NULL").select("doc_id", "position", "words").collect()
+    sources = {i: source for i, _, _, source, _ in rows}
+    total, last = sum(r.words for r in slots), max(r.position for r in slots) + 1
+    for source in "abc":
+        share = sum(r.words for r in slots if sources[r.doc_id] == source) / total
+        for stretch in range(10):
+            part = [r for r in slots if 10 * r.position // last == stretch]
+            assert abs(sum(r.words for r in part if sources[r.doc_id] == source) / sum(r.words for r in part) - share) < 0.05
+
+
 def test_neighbours_find_nine_in_ten(spark):
     random_rows = np.random.default_rng(3).standard_normal((600, 16)).astype(np.float32)
     random_rows[50:80] = random_rows[50]  # a common vector
@@ -248,8 +261,43 @@ def test_main_text_of_every_layout_of_a_host(spark):
 
 
 def test_wrappers_fold_repeats_and_optional_parts():
-    one = page_wrapper([("h", "a"), ("p", "b"), ("p", "c"), ("f", "x")], {})
-    two = page_wrapper([("h", "d"), ("ad", "e"), ("p", "f"), ("f", "x")], {})
+    one = page_wrapper([("h", "a"), ("p", "b"), ("p", "c"), ("f", "x")])
+    two = page_wrapper([("h", "d"), ("ad", "e"), ("p", "f"), ("f", "x")])
     both = merge(one, two)
-    assert pattern(both) == "h ad? p+ f" and both.slots["f"].same is not None and both.slots["h"].same is None
+    slots = {item.what: item.slot for item in both}
+    assert pattern(both) == "h ad? p+ f" and slots["f"].same is not None and slots["h"].same is None
     assert from_json(to_json(both)) == both
+
+
+def test_pages_fill_the_slots_of_their_wrapper():
+    rows = ["h p f p", "h p p p f ad p", "h f p", "h x y x y f p"]
+    wrapper = page_wrapper([(x, str(i)) for i, x in enumerate(rows[0].split())])
+    for row in rows[1:]:
+        wrapper = merge(wrapper, page_wrapper([(x, str(i)) for i, x in enumerate(row.split())]))
+    matcher = Matcher(wrapper)
+    for row in rows:
+        slots = matcher.match(row.split())
+        assert None not in slots and [matcher.labels[slot] for slot in slots] == row.split(), pattern(wrapper)
+    before, after = matcher.match("h p f p".split())[1::2]
+    assert before != after and matcher.match(["h", "new", "f"])[1] is None
+
+
+@pytest.mark.parametrize("page, story", [
+    ('<div class="content no-sidebar"><article><p>The story</p></article></div>', "The story"),
+    ('<main class="has-share"><p>The story</p></main>', "The story"),
+    ('<div id="content-sidebar-wrap"><h1>Title</h1><p>The story</p></div><div class="sidebar"><p>Links</p></div>', "Title The story"),
+    ('<form id="page"><h1>Title</h1><p>The story</p></form><form class="login">Name</form>', "Title The story"),
+    ('<article class="card"><p>Teaser</p></article><div class="text"><p>' + "The story goes on " * 5 + "</p></div>", "The story goes on " * 5),
+    ("<article><p>The story</p><figure><img><figcaption>A caption</figcaption></figure></article>", "The story A caption"),
+    ('<div class="cookie-notice">We use cookies</div>', "")])
+def test_main_text_drops_no_story_for_the_names_around_it(spark, page, story):
+    table = spark.createDataFrame([(1, "http://a.example/", page)], "page_id long, url string, html string")
+    assert main_text.main_texts(table).first().text == story.strip()
+
+
+def test_the_wrapper_tells_blocks_with_one_label_apart(spark):
+    # made-up pages without article elements: the same paragraphs before the heading and at the end on every page
+    page = "<html><body><p>Your daily paper</p><h2>News {0}</h2>{1}<hr><ul><li>More</ul><p>Call us</p></body></html>"
+    pages = [(n, f"http://a.example/{n}", page.format(n, f"<p>Paragraph {n} of the story</p>" * (1 + n % 3))) for n in range(9)]
+    got = {r.page_id: r.text for r in main_text.main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {n: " ".join([f"News {n}", *[f"Paragraph {n} of the story"] * (1 + n % 3)]) for n in range(9)}
