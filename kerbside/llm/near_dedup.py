@@ -1,11 +1,9 @@
 """Near-duplicate documents by an LSH forest over MinHash signatures.
 
 Each tree of the forest sorts the documents by its own part of their
-signatures, so similar documents come to share long prefixes.  Documents whose
-prefixes agree to a certain depth are compared; where a region of a tree is
-crowded, the depth grows until the region is small.  Comparing signature bits
-joins the candidates to loose groups, and every group is then settled on the
-full shingle sets.  Only links that connect something new are written down.
+signatures, and neighbours with a long common prefix are candidates.  Comparing
+signature bits joins them to loose groups, and every group is then settled on
+the full shingle sets.  Only links that connect something new are written down.
 Documents from crowded regions and large groups did not all meet this way; an
 exact search by rare shingles finds the links that are left between them.
 """
@@ -21,58 +19,19 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.components import components
 from kerbside.llm.rare_shingles import links_between
-from kerbside.llm.shingles import DEPTH, TREES, Shingler, set_print, signature
+from kerbside.llm.shingles import Shingler, set_print, signature
+from kerbside.llm.signature_forest import similar_neighbours, spread, with_end
 from kerbside.llm.tables import given_ids, join_spread, spans_for, stored, unique_ids
 from kerbside.sources.tables import read_table
 
 # Documents are linked when shared shingles are this share, in per cent, of all their shingles
 SIMILARITY = 85
-# Depths at which a region of a tree is compared; the next one counts where more documents than CROWD agree
-DEPTHS = (4, 6, 8)
+# Regions of a sorted order with more documents than this are cut
 CROWD = 2048
-# Loose groups with more shingles than this are settled region by region, then by rare shingles
+# Loose groups with more shingles than this are settled region by region, then by rare shingles; no task holds many more
 GROUP_SHINGLES = 4_000_000
 
 
-def most_different_bits(similarity: int) -> int:
-    """Signature bits in which linked documents may differ: the mean at ``similarity`` and 5.5 deviations."""
-    bits, chance = TREES * DEPTH, (1 - similarity / 100) / 2
-    return round(bits * chance + 5.5 * (bits * chance * (1 - chance)) ** 0.5)
-
-
-def spread(count: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
-    """For items 0 to ``count`` - 1, the first item each is connected with.
-
-    ``linked(i, others)`` says which of ``others`` are linked with ``i``.  It is
-    asked only for items not reached yet, so a dense group costs little more
-    than one comparison each.
-    """
-    root, left = np.arange(count), np.arange(count)
-    while len(left) > 1:
-        start, left = left[0], left[1:]
-        waiting = [start]
-        while waiting and len(left):
-            hit = linked(waiting.pop(), left)
-            root[left[hit]] = start
-            waiting.extend(left[hit])
-            left = left[~hit]
-    return root
-
-
-def loose_links(ids: np.ndarray, sizes: np.ndarray, bits: np.ndarray, similarity: int = SIMILARITY) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect the documents of one region whose signatures look similar enough."""
-    order = np.argsort(ids)
-    ids, sizes, bits, most = ids[order], sizes[order], bits[order], most_different_bits(similarity)
-
-    def linked(i: int, others: np.ndarray) -> np.ndarray:
-        different = np.bitwise_count(bits[others] ^ bits[i]).sum(1)
-        return (different <= most) & (100 * np.minimum(sizes[others], sizes[i]) >= similarity * np.maximum(sizes[others], sizes[i]))
-
-    root = spread(len(ids), linked)
-    new = root != np.arange(len(ids))
-    return ids[new], ids[root[new]]
-
-
 def exact_links(ids: list[int], sets: list[np.ndarray], similarity: int = SIMILARITY) -> tuple[list[int], list[int]]:
     """Links that connect the documents of one group whose full shingle sets are similar enough."""
     order = np.argsort(ids, kind="stable")
@@ -112,99 +71,21 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_shingles", "print_a", "print_b", "minima"])
 
 
-def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per document and tree: keys of its prefixes at all DEPTHS, and the lowest bits of its whole signature."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        minima = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint32).reshape(-1, TREES, DEPTH).astype(np.uint64)
-        bits = np.packbits((minima & np.uint64(1)).astype(np.uint8).reshape(len(minima), -1), axis=1).view(np.int64)
-        key = np.broadcast_to(np.arange(1, TREES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15), minima.shape[:2])
-        keys = []
-        for place in range(DEPTH):
-            key = (key ^ (key >> np.uint64(29)) ^ minima[:, :, place]) * np.uint64(0xD6E8FEB86659FD93)
-            if place + 1 in DEPTHS:
-                keys.append((key ^ (key >> np.uint64(32))).astype(np.int64).ravel())
-        each = [np.repeat(batch.column(i).to_numpy(), TREES) for i in (0, 1)]
-        yield pa.RecordBatch.from_arrays(
-            [*map(pa.array, each), *(pa.array(np.repeat(bits[:, i], TREES)) for i in (0, 1)), *map(pa.array, keys)],
-            ["doc_id", "n_shingles", "bits_a", "bits_b", *(f"key_{d}" for d in DEPTHS)])
-
-
-def regions(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Documents that share a prefix with others, by region of the forest: ``region, doc_id, n_shingles, bits_a, bits_b``.
-
-    A region holds about CROWD documents at most.  Documents that still agree
-    at full depth are dealt to regions by a hash that differs from tree to tree.
-    The second table has the ``doc_id`` of all documents whose first region was
-    crowded, so that they did not meet everyone in it.
-    """
-    keys = ", ".join(f"key_{d} long" for d in DEPTHS)
-    left = documents.select("doc_id", "n_shingles", "minima").mapInArrow(_forest, f"doc_id long, n_shingles long, bits_a long, bits_b long, {keys}")
-    found, parted = [], documents.select("doc_id").where("false")
-    for depth in DEPTHS:
-        name, last = f"key_{depth}", depth == DEPTHS[-1]
-        sizes = stored(left.groupBy(name).count().where("count > 1"), "forest-regions")
-        parts = F.pmod(F.xxhash64(name, "doc_id"), F.ceil(F.col("count") / CROWD))
-        fit = left.join(sizes if last else sizes.where(F.col("count") <= CROWD), name)
-        found.append(fit.select(F.xxhash64(name, parts).alias("region"), "doc_id", "n_shingles", "bits_a", "bits_b"))
-        crowded = sizes.where(F.col("count") > CROWD)
-        if last or crowded.isEmpty():
-            break
-        left = left.join(crowded.select(name), name, "left_semi")
-        if depth == DEPTHS[0]:
-            parted = left.select("doc_id").distinct()
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionAll(more)
-    return out, parted
-
-
-def _compare(similarity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Loose links within each region; rows arrive region by region."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in _with_end(batches):
-            columns = [batch.column(i).to_numpy() for i in range(5)] if batch is not None else [np.zeros(0, np.int64)] * 5
-            if rest is not None:
-                columns = [np.concatenate(pair) for pair in zip(rest, columns)]
-            region = columns[0]
-            if not len(region):
-                continue
-            starts = np.flatnonzero(np.append(True, region[1:] != region[:-1]))
-            ends = np.append(starts[1:], len(region))
-            if batch is not None:  # the last region may go on in the next batch
-                rest = [column[starts[-1]:] for column in columns]
-                starts, ends = starts[:-1], ends[:-1]
-            _, ids, sizes, bits_a, bits_b = columns
-            bits = np.stack([bits_a, bits_b], 1).view(np.uint64)
-            links = [loose_links(ids[a:b], sizes[a:b], bits[a:b], similarity) for a, b in zip(starts, ends) if b - a > 1]
-            if links:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(side)) for side in zip(*links)], ["a", "b"])
-
-    return compare
-
-
-def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    yield from batches
-    yield None
-
-
-def _settle(similarity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Exact links within each group of texts; rows arrive group by group."""
+def _settle(similarity: int, most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Exact links within each group of texts; rows arrive group by group, and groups over ``most`` shingles are settled in parts."""
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler, group, ids, sets = Shingler(), None, [], []
-        for batch in _with_end(batches):
+        shingler, group, ids, sets, held = Shingler(), None, [], [], 0
+        for batch in with_end(batches):
             rows = zip(*(batch.column(i).to_pylist() for i in range(3))) if batch is not None else [(None, 0, b"")]
             for key, doc_id, text in rows:
-                if key != group:
+                if key != group or held > most and len(ids) > 1:
                     if len(ids) > 1:
                         yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in exact_links(ids, sets, similarity)], ["a", "b"])
-                    group, ids, sets = key, [], []
+                    group, ids, sets, held = key, [], [], 0
                 ids.append(doc_id)
                 sets.append(shingler.shingles(text))
+                held += len(sets[-1])
 
     return settle
 
@@ -234,21 +115,19 @@ def _groups(documents: DataFrame, similarity: int) -> DataFrame:
         measured.where("n_shingles > 0").groupBy(*key).agg(F.min(F.struct("doc_id", "minima")).alias("first"))
         .select(*key, "first.doc_id", "first.minima"), "distinct-sets")
 
-    near, parted = regions(classes)
-    near = stored(near, "forest")
-    loose = components(
-        near.repartition("region").sortWithinPartitions("region").mapInArrow(_compare(similarity), "a long, b long"), "loose-links")
+    near = similar_neighbours(classes, similarity, CROWD)
+    loose = components(near.where("doc_id != root").select(F.col("doc_id").alias("a"), F.col("root").alias("b")), "loose-links")
     members = loose.unionAll(loose.select(F.col("component").alias("node"), "component").distinct())
     sized = members.join(classes.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
     totals = sized.groupBy("component").agg(F.sum("n_shingles").alias("total"))
     grouped = stored(sized.join(totals, "component").select(F.col("node").alias("doc_id"), "component", "total"), "loose-groups")
     small = grouped.where(F.col("total") <= GROUP_SHINGLES).select("doc_id", F.col("component").alias("group"))
-    large = grouped.where(F.col("total") > GROUP_SHINGLES).select("doc_id", "component").join(near.select("doc_id", "region"), "doc_id").select(
-        "doc_id", F.xxhash64("component", "region").alias("group"))
+    large = grouped.where(F.col("total") > GROUP_SHINGLES).select("doc_id", "component").join(near.select("doc_id", "tree", "root"), "doc_id").select(
+        "doc_id", F.xxhash64("tree", "root").alias("group"))
     texts = small.unionAll(large).join(source, "doc_id").select("group", "doc_id", "text")
-    linked = components(texts.repartition("group").sortWithinPartitions("group").mapInArrow(_settle(similarity), "a long, b long"), "links")
+    linked = components(texts.repartition("group").sortWithinPartitions("group").mapInArrow(_settle(similarity, GROUP_SHINGLES), "a long, b long"), "links")
 
-    unmet = stored(parted.unionAll(grouped.where(F.col("total") > GROUP_SHINGLES).select("doc_id")).distinct(), "unmet")
+    unmet = stored(near.where("cut").select("doc_id").unionAll(grouped.where(F.col("total") > GROUP_SHINGLES).select("doc_id")).distinct(), "unmet")
     if not unmet.isEmpty():
         rest = stored(unmet.join(linked, F.col("doc_id") == F.col("node"), "left").select("doc_id", F.coalesce("component", "doc_id").alias("component"))
                       .join(source, "doc_id"), "unmet-texts")
