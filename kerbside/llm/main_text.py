@@ -1,11 +1,12 @@
 """Main text of web pages, found with one wrapper per site.
 
-A page whose text lies mostly in article elements is read by them.  All other
-pages of a host are folded into its wrapper: tasks fold what they read, and
-only one wrapper per task and host is shuffled.  Each of these pages is then
-matched against the wrapper, and its text is read from the slots that hold the
-article.  A page of another layout, without these slots, keeps all its text
-that is neither template nor aside.
+All pages of a host are folded into its wrapper: tasks fold what they read, and
+only one wrapper per task and host is shuffled.  Each page is then matched
+against the wrapper, which tells its own text from the site's template, and its
+text is read from the slots that hold the article.  These are the slots in
+article elements if they hold a good part of the page's own text, or else those
+in the element where most of such pages' text lies.  A page of another layout,
+without these slots, keeps all its text that is neither template nor aside.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ ASIDE_WORDS = frozenset(
 # With one of these words a name tells how a part looks, not what it is: "no-sidebar", "has-share"
 STATE_WORDS = frozenset("no not non has have with without is hide show enable enabled disable disabled layout".split())
 ARTICLE_ELEMENTS = frozenset(["article", "main"])
-# An article element with less than one in so many characters of a page is a teaser
+# An article element with less than one in so many characters of a page's own text is a teaser
 TEASER = 4
 
 
@@ -70,8 +71,12 @@ def is_marked(path: str) -> bool:
     return any(x.partition(".")[0] in ARTICLE_ELEMENTS for x in path.split("/"))
 
 
-def open_blocks(page: str) -> tuple[list[tuple[str, str]], bool]:
-    """The blocks of a page that are not aside, and whether they are those of its article elements alone.
+def length(blocks: list[tuple[str, str]]) -> int:
+    return sum(len(text) for _, text in blocks)
+
+
+def open_blocks(page: str) -> list[tuple[str, str]]:
+    """The blocks of a page that are not aside.
 
     A part that holds most of the page's text, its heading or article included,
     is no aside whatever its names say.
@@ -85,18 +90,19 @@ def open_blocks(page: str) -> tuple[list[tuple[str, str]], bool]:
             if holds_story(path, part):
                 story.add(part)
     most = sum(len(text) for _, text, _ in blocks) / 2
-    kept = [(path, text) for path, text, parts in blocks if all(part in story and held[part] > most for part in parts)]
-    marked = [block for block in kept if is_marked(block[0])]
-    if TEASER * sum(len(text) for _, text in marked) < sum(len(text) for _, text in kept):
-        return kept, False
-    return marked, bool(marked)
+    return [(path, text) for path, text, parts in blocks if all(part in story and held[part] > most for part in parts)]
+
+
+def folded(blocks: list[tuple[str, str]]) -> tuple[Item, ...]:
+    """The wrapper of one page.  Its characters count towards the site's story element only if article elements do not hold its text."""
+    return page_wrapper(blocks, counted=TEASER * length([block for block in blocks if is_marked(block[0])]) < length(blocks))
 
 
-def article_slots(matcher: Matcher) -> set[int]:
-    """The slots of a site's wrapper that belong to the article.
+def story_slots(matcher: Matcher) -> set[int]:
+    """The slots of a site's wrapper that belong to the article on pages whose article elements do not hold it.
 
     They are the slots in the element that holds most of the text that differs
-    between pages, less what is the same on every page.
+    between these pages, less what is the same on every page.
     """
     own = {at: slot.chars for at, slot in enumerate(matcher.slots) if not slot.is_template()}
     where, total = "", sum(own.values())
@@ -114,30 +120,33 @@ def article_slots(matcher: Matcher) -> set[int]:
 
 
 @lru_cache(maxsize=200)
-def site_reader(wrapper: str) -> tuple[Matcher, set[int]]:
-    """A site's wrapper, ready to match pages, and its article slots."""
+def site_reader(wrapper: str) -> tuple[Matcher, set[int], set[int], set[int]]:
+    """A site's wrapper, ready to match pages, and its slots of template text, in article elements and in the story element."""
     matcher = Matcher(from_json(wrapper))
-    return matcher, article_slots(matcher)
+    template = {at for at, slot in enumerate(matcher.slots) if slot.is_template()}
+    return matcher, template, {at for at, name in enumerate(matcher.labels) if is_marked(name)}, story_slots(matcher)
 
 
 def read_by_wrapper(blocks: list[tuple[str, str]], wrapper: str) -> list[tuple[str, str]]:
     """The blocks of a page that fill the article slots of its site's wrapper; of another layout, all that is no template."""
-    matcher, wanted = site_reader(wrapper)
-    filled = matcher.match([name for name, _ in blocks])
-    return ([block for block, slot in zip(blocks, filled) if slot in wanted]
-            or [block for block, slot in zip(blocks, filled) if slot is None or not matcher.slots[slot].is_template()] or blocks)
+    matcher, template, marked, story = site_reader(wrapper)
+    filled = list(zip(blocks, matcher.match([name for name, _ in blocks])))
+    own = [block for block, slot in filled if slot not in template]
+    article = [block for block, slot in filled if slot in marked]
+    if article and TEASER * length(article) >= length(own):
+        return article
+    return [block for block, slot in filled if slot in story] or own or blocks
 
 
 def site_wrappers(pages: DataFrame) -> DataFrame:
-    """``host`` and ``wrapper`` for each host of ``pages`` (``host``, ``html``), from its pages that article elements do not explain."""
+    """``host`` and ``wrapper`` for each host of ``pages`` (``host``, ``html``), from all its pages that have text."""
 
     def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sites: dict[str, tuple[Item, ...]] = {}
         for batch in batches:
             for site, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                blocks, marked = open_blocks(page)
-                if blocks and not marked:
-                    sites[site] = merge(sites[site], page_wrapper(blocks)) if site in sites else page_wrapper(blocks)
+                if blocks := open_blocks(page):
+                    sites[site] = merge(sites[site], folded(blocks)) if site in sites else folded(blocks)
         yield _batch(sites)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,8 +178,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
         for batch in batches:
             texts = []
             for page, wrapper in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                blocks, marked = open_blocks(page)
-                if wrapper and not marked:
+                blocks = open_blocks(page)
+                if wrapper:
                     blocks = read_by_wrapper(blocks, wrapper)
                 texts.append(" ".join(text for _, text in blocks))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])

@@ -7,13 +7,20 @@ the wrapper so far: what only one side has becomes optional, and what the
 alignment puts side by side becomes a repeat.  Every label in the expression is
 a slot with what is known of its texts, so two blocks with the same label but
 another place on the page are told apart.
+
+A site whose pages differ a lot would need an ever longer expression.  One that
+grows too long is loosened: parts that keep coming back become a repeated group
+in any order, and labels lose their class names if that is not enough.  It still
+matches every page.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import zlib
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
 from difflib import SequenceMatcher
 from typing import NamedTuple
 
@@ -21,6 +28,8 @@ from typing import NamedTuple
 LONGEST_GROUP = 8
 # Different pages from which on a text that is the same on all of them counts as template
 TEMPLATE_PAGES = 3
+# Slots from which on a wrapper is loosened
+MOST_SLOTS = 200
 
 
 class Slot(NamedTuple):
@@ -92,73 +101,133 @@ def fold(items: list[Item], join: Join) -> list[Item]:
     return items
 
 
-def page_wrapper(blocks: list[tuple[str, str]]) -> tuple[Item, ...]:
-    """The wrapper of a single page, given as labels and texts."""
+def held(item: Item) -> Iterator[Item]:
+    """The single labels in an item."""
+    if isinstance(item.what, str):
+        yield item
+    else:
+        for part in item.what:
+            yield from held(part)
+
+
+def in_any_order(items: list[Item]) -> Item:
+    """A repeated group that matches the labels of ``items`` in any order, with one slot for each label."""
+    slots: dict[str, Slot] = {}
+    for item in items:
+        for part in held(item):
+            slots[part.what] = on_other_page(slots[part.what], part.slot) if part.what in slots else part.slot
+    return Item(tuple(Item(name, True, False, slots[name]) for name in sorted(slots)), True, True)
+
+
+def bare(label: str) -> str:
+    """A label path without class names; it starts with a slash, so that it is told from other labels."""
+    return label if label.startswith("/") else "/" + re.sub(r"\.[^/]*", "", label)
+
+
+def is_bare(items: tuple[Item, ...] | list[Item]) -> bool:
+    return any(part.what.startswith("/") for item in items[:1] for part in held(item))
+
+
+def without_names(item: Item) -> Item:
+    return item._replace(what=bare(item.what) if isinstance(item.what, str) else tuple(map(without_names, item.what)))
+
+
+def loosen(items: list[Item]) -> tuple[Item, ...]:
+    """The same wrapper, or a looser one if it has more than MOST_SLOTS slots."""
+    while sum(1 for item in items for _ in held(item)) > MOST_SLOTS:
+        names = [{part.what for part in held(item)} for item in items]
+        name, times = max(Counter(name for each in names for name in each).items(), key=lambda x: (x[1], x[0]))
+        if times > 1:
+            at = [place for place, each in enumerate(names) if name in each]
+            items = [*items[:at[0]], in_any_order(items[at[0]:at[-1] + 1]), *items[at[-1] + 1:]]
+        elif not is_bare(items):
+            items = [without_names(item) for item in items]
+        else:
+            return (in_any_order(items),)
+    return tuple(items)
+
+
+def page_wrapper(blocks: list[tuple[str, str]], counted: bool = True) -> tuple[Item, ...]:
+    """The wrapper of a single page, given as labels and texts; its slots have no characters unless ``counted``."""
     page = (zlib.crc32("\n".join(text for _, text in blocks).encode("utf-8", "replace")),)
-    return tuple(fold([Item(name, slot=Slot(page, len(text), zlib.crc32(text.encode("utf-8", "replace")))) for name, text in blocks], next_on_page))
+    return loosen(fold([Item(name, slot=Slot(page, len(text) if counted else 0, zlib.crc32(text.encode("utf-8", "replace"))))
+                        for name, text in blocks], next_on_page))
 
 
 def merge(left: tuple[Item, ...], right: tuple[Item, ...]) -> tuple[Item, ...]:
     """One wrapper for the pages of both: the items that match what either side matches."""
+    if is_bare(left) != is_bare(right):
+        left, right = tuple(map(without_names, left)), tuple(map(without_names, right))
     out: list[Item] = []
     for kind, a, b, c, d in SequenceMatcher(None, [key(x) for x in left], [key(x) for x in right], autojunk=False).get_opcodes():
         if kind == "equal":
             out.extend(join_items(x, y, on_other_page) for x, y in zip(left[a:b], right[c:d]))
         else:
             out.extend(x._replace(optional=True) for x in (*left[a:b], *right[c:d]))
-    return tuple(fold(out, on_other_page))
+    return loosen(fold(out, on_other_page))
+
+
+def places(bits: int) -> Iterator[int]:
+    """The places of the ones in a number, from the lowest."""
+    while bits:
+        yield (bits & -bits).bit_length() - 1
+        bits &= bits - 1
 
 
 class Matcher:
-    """Finds which slot of a wrapper each block of a page fills."""
+    """Finds which slot of a wrapper each block of a page fills.  Sets of slots are numbers with one bit for each slot."""
 
     def __init__(self, wrapper: tuple[Item, ...]):
         self.labels: list[str] = []
         self.slots: list[Slot] = []
-        self.follow: list[set[int]] = []
+        self.follow: list[int] = []
         self.first, _, _ = self._row(wrapper)
+        self.bare = is_bare(wrapper)
+        self.named: dict[str, int] = {}
+        for slot, name in enumerate(self.labels):
+            self.named[name] = self.named.get(name, 0) | 1 << slot
 
-    def _row(self, items: tuple[Item, ...]) -> tuple[set[int], set[int], bool]:
+    def _row(self, items: tuple[Item, ...]) -> tuple[int, int, bool]:
         """Slots that can come first and last in a row of items, and whether the row can be empty."""
-        first, last, empty = set(), set(), True
+        first, last, empty = 0, 0, True
         for item in items:
             begins, ends, missing = self._one(item)
-            for slot in last:
+            for slot in places(last):
                 self.follow[slot] |= begins
-            first |= begins if empty else set()
+            first |= begins if empty else 0
             last = last | ends if missing else ends
             empty &= missing
         return first, last, empty
 
-    def _one(self, item: Item) -> tuple[set[int], set[int], bool]:
+    def _one(self, item: Item) -> tuple[int, int, bool]:
         if isinstance(item.what, str):
+            first = last = 1 << len(self.labels)
+            empty = False
             self.labels.append(item.what)
             self.slots.append(item.slot)
-            self.follow.append(set())
-            first, last, empty = {len(self.labels) - 1}, {len(self.labels) - 1}, False
+            self.follow.append(0)
         else:
             first, last, empty = self._row(item.what)
         if item.repeated:
-            for slot in last:
+            for slot in places(last):
                 self.follow[slot] |= first
         return first, last, empty or item.optional
 
     def match(self, labels: list[str]) -> list[int | None]:
         """The slot of each block; None for one that the expression has no place for."""
         steps: list[dict[int, int | None]] = []  # for each block: a slot that it can fill, and the slot before it
-        start: set[int] | None = self.first
+        start = self.first
         before: dict[int, int | None] = {}
-        for label in labels:
-            found: dict[int, int | None] = {}
-            if start is not None:
-                found = {slot: None for slot in start if self.labels[slot] == label}
+        for label in map(bare, labels) if self.bare else labels:
+            named = self.named.get(label, 0)
+            found: dict[int, int | None] = dict.fromkeys(places(start & named))
             for earlier in sorted(before):
-                for slot in self.follow[earlier]:
-                    if self.labels[slot] == label:
-                        found.setdefault(slot, earlier)
+                if reached := self.follow[earlier] & named:
+                    found.update(dict.fromkeys(places(reached), earlier))
+                    named &= ~reached
             steps.append(found)
             if found:
-                before, start = found, None
+                before, start = found, 0
         filled: list[int | None] = []
         wanted: int | None = None
         for found in reversed(steps):

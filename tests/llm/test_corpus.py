@@ -13,7 +13,7 @@ from kerbside.llm import (exact_dedup, language, main_text, mixing, near_dedup,
 from kerbside.llm.components import components
 from kerbside.llm.token_counts import token_counts
 from kerbside.llm.wordpieces import tokenizer_path
-from kerbside.llm.wrappers import Matcher, from_json, merge, page_wrapper, pattern, to_json
+from kerbside.llm.wrappers import MOST_SLOTS, Matcher, from_json, merge, page_wrapper, pattern, to_json
 
 SCHEMA = "doc_id long, text string, lang string, source string, note int"
 EMPTY = [(900, None, None, None, 1), (901, "", "en", "a", None), (902, " \n", "en", None, 1)]
@@ -301,3 +301,29 @@ def test_the_wrapper_tells_blocks_with_one_label_apart(spark):
     pages = [(n, f"http://a.example/{n}", page.format(n, f"<p>Paragraph {n} of the story</p>" * (1 + n % 3))) for n in range(9)]
     got = {r.page_id: r.text for r in main_text.main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert got == {n: " ".join([f"News {n}", *[f"Paragraph {n} of the story"] * (1 + n % 3)]) for n in range(9)}
+
+
+def test_a_short_article_is_told_from_the_template_around_it(spark):
+    # made-up pages: a long text that is the same on every page lies outside the article element, and one article is short
+    page = "<html><body><article><p>{}</p></article><div class=box><p>" + "Our paper has been printed every day " * 5 + "</p></div></body></html>"
+    stories = ["Rain"] + [f"Long story number {n} told at length " * 9 for n in range(1, 9)]
+    table = spark.createDataFrame([(n, f"http://a.example/{n}", page.format(story)) for n, story in enumerate(stories)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in main_text.main_texts(table).collect()} == {n: story.strip() for n, story in enumerate(stories)}
+    wrapper = main_text.site_wrappers(table.select(main_text.host(table.url).alias("host"), "html")).first().wrapper
+    assert pattern(from_json(wrapper)) == "html/body/article/p html/body/div.box/p"
+
+
+@pytest.mark.parametrize("own_names", [False, True])
+def test_the_wrapper_of_pages_that_differ_a_lot_stays_short(own_names):
+    random = np.random.default_rng(5)
+    pages = []
+    for n in range(150):
+        story = "html/article" + (f".{'abcdefghij'[n % 10]}{'abcdefghijklmno'[n // 10]}" if own_names else "")
+        pages.append(["html/h1", *[f"{story}/{name}" for name in random.choice(["p", "h2", "ul/li", "pre", "table/tr/td"], 40)], "html/p"])
+    # pages fold into two wrappers, which are joined at the end
+    halves = [page_wrapper([(name, str(n)) for name in pages[n]]) for n in (0, 1)]
+    for n, page in enumerate(pages[2:]):
+        halves[n % 2] = merge(halves[n % 2], page_wrapper([(name, str(n)) for name in page]))
+    matcher = Matcher(from_json(to_json(merge(*halves))))
+    assert len(matcher.labels) <= MOST_SLOTS
+    assert all(None not in matcher.match(page) for page in pages)
